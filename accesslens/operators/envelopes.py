@@ -12,15 +12,21 @@ no shuffle: a partition of N rows becomes ceil(N / chunk) requests.
 from __future__ import annotations
 
 import json
+import sys
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.wire import access_row_json, ip_count_json
 from accesslens.schema import ACCESS_COLUMNS
 
+# The functions below run in Python workers, which need not have this package
+# installed: their code travels with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CREATE_MODE = "auto"
 
 ENVELOPE_SCHEMA = "target_table string, rows int, envelope string"

@@ -41,7 +41,12 @@ def messages(spark: SparkSession, tables: str) -> DataFrame:
 def stored_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The stored topic as a stream that delivers all of it in one micro-batch."""
     # A file source lists a folder; the one-name glob selects the topic's file.
-    return stream_messages(spark, f"{tables}/{{log_messages.parquet}}", base_path=tables)
+    return stream_messages(
+        spark,
+        f"{tables}/{{log_messages.parquet}}",
+        base_path=tables,
+        min_partitions=spark.sparkContext.defaultParallelism,
+    )
 
 
 def access_archive(spark: SparkSession, tables: str) -> DataFrame:

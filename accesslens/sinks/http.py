@@ -19,16 +19,22 @@ column.
 from __future__ import annotations
 
 import json
+import sys
 import time
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators.receipts import ACCEPTED, HTTP_ERROR, NO_REPLY, REFUSED, UNREADABLE
 
+# The functions below run in Python workers, which need not have this package
+# installed: their code travels with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECEIPT_SCHEMA = "target_table string, rows int, http_status int, attempts int, elapsed_ms int, outcome string"
 
 

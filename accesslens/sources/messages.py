@@ -16,9 +16,24 @@ from accesslens.schema import MESSAGE_SCHEMA
 MESSAGE_COLUMNS = [field.name for field in MESSAGE_SCHEMA.fields]
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread rows over ``min_partitions`` (by hash of ``seq``) when the input has fewer.
+
+    Decoding is CPU-bound. A topic stored as a few large Parquet row groups
+    would otherwise be decoded by a few tasks while the other cores idle; a
+    large input already has plenty of splits and is left alone. Hashing the
+    unique arrival key spreads evenly and, unlike a round-robin split, puts
+    every row in the same place when a task is retried.
+    """
+    if df.isStreaming or df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions, "seq")
+    return df
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """A stored topic (Parquet) as a batch DataFrame."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_COLUMNS)
+    """A stored topic (Parquet) as a batch DataFrame, spread over the cluster's cores."""
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_COLUMNS)
+    return spread(messages, spark.sparkContext.defaultParallelism)
 
 
 def stream_messages(
@@ -26,19 +41,23 @@ def stream_messages(
     path: str,
     base_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """A folder of Parquet message files as a stream, oldest file first.
 
     New files that appear in the folder become new micro-batches. ``path``
     may be a glob; a glob naming one file (``folder/{name.parquet}``) with
-    ``base_path`` set to its folder streams that file alone.
+    ``base_path`` set to its folder streams that file alone. With
+    ``min_partitions``, each micro-batch is spread by ``seq`` over that many
+    partitions before decoding (for topics stored as few large files).
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
     if base_path:
         reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*MESSAGE_COLUMNS)
+    messages = reader.parquet(path).select(*MESSAGE_COLUMNS)
+    return spread(messages, min_partitions) if min_partitions else messages
 
 
 def kafka_options(
