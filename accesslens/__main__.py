@@ -25,7 +25,7 @@ from accesslens.schema import ARCHIVE_REJECTS_TABLE, ARCHIVE_TABLE, COUNT_REJECT
 from accesslens.session import build_session, shared_dir
 from accesslens.sinks.tables import Target
 from accesslens.sources.messages import read_kafka, read_messages, stream_messages
-from accesslens.streaming.jobs import await_all, start_archive_job, start_count_job
+from accesslens.streaming.jobs import LateRowsReporter, await_all, start_archive_job, start_count_job
 
 DEFAULTS = {
     "count": (COUNT_TABLE, COUNT_REJECTS_TABLE),
@@ -76,6 +76,7 @@ def main(argv=None) -> None:
     else:
         source = stream_messages(spark, args.messages)
     checkpoint = args.checkpoint or f"{shared_dir(spark)}/accesslens-{args.job}-job"
+    spark.streams.addListener(LateRowsReporter())
     await_all(start_stream(source, checkpoint, settings))
 
 

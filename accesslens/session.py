@@ -7,9 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are read and shown in UTC, adaptive
-# execution re-plans joins and shuffle sizes from runtime statistics, and skewed
-# shuffle partitions are split.
+# execution re-plans joins and shuffle sizes from runtime statistics, skewed
+# shuffle partitions are split, and streaming window state lives in RocksDB
+# (off the JVM heap) rather than in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

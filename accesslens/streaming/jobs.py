@@ -21,7 +21,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+import logging
+
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from accesslens.functions.client_ip import client_ip, usable_xff
 from accesslens.operators.decode import (
@@ -131,3 +133,28 @@ def dropped_late_rows(query: StreamingQuery) -> int:
         for op in progress["stateOperators"]:
             total += op["numRowsDroppedByWatermark"] or 0
     return total
+
+
+class LateRowsReporter(StreamingQueryListener):
+    """Logs, per micro-batch, the rows a query dropped because their window had closed.
+
+    Register with ``spark.streams.addListener(LateRowsReporter())``.
+    """
+
+    def __init__(self, logger: logging.Logger | None = None):
+        self.log = logger or logging.getLogger("accesslens.late_rows")
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        progress = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark or 0 for op in progress.stateOperators)
+        if dropped:
+            self.log.warning("query %s batch %s dropped %d late rows", progress.name or progress.id, progress.batchId, dropped)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass

@@ -50,3 +50,37 @@ def test_kafka_options():
     assert kafka_options("b:9092", "t")["startingOffsets"] == "latest"
     explicit = kafka_options("b:9092", "t", {0: 5, 1: 9})
     assert explicit["subscribe"] == "t" and explicit["startingOffsets"] == '{"t": {"0": 5, "1": 9}}'
+
+
+def test_command_line_runs_a_job_by_name(spark, scratch, test_data_dir):
+    from accesslens.__main__ import main
+
+    messages = f"{test_data_dir}/sf0.001/log_messages.parquet"
+    main(["archive", "--messages", messages, "--output", f"{scratch}/archive", "--rejects", f"{scratch}/rejects"])
+    archived = spark.read.parquet(f"{scratch}/archive").count()
+    rejected = spark.read.parquet(f"{scratch}/rejects").count()
+    decoded = spark.read.parquet(messages).filter("value IS NOT NULL AND value <> ''").count()
+    assert archived + rejected == decoded
+
+
+def test_late_rows_reporter_logs_drops(spark, scratch, caplog):
+    from accesslens.streaming.jobs import LateRowsReporter
+    from tests.test_streaming import FILES, _count_settings, _write_file
+    from accesslens.sources.messages import stream_messages
+    from accesslens.streaming.jobs import await_all, start_count_job
+
+    reporter = LateRowsReporter()
+    spark.streams.addListener(reporter)
+    try:
+        topic, settings, seq = f"{scratch}/topic", _count_settings(scratch), 0
+        for evs in FILES:
+            seq = _write_file(spark, topic, seq, evs)
+        with caplog.at_level("WARNING", logger="accesslens.late_rows"):
+            source = stream_messages(spark, topic, max_files_per_trigger=1)
+            await_all(start_count_job(source, f"{scratch}/cp", settings, available_now=True))
+            import time
+
+            time.sleep(2)
+        assert any("dropped 1 late rows" in m for m in caplog.messages)
+    finally:
+        spark.streams.removeListener(reporter)
