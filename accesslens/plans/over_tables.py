@@ -146,6 +146,11 @@ def ip_count_from_archive(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.count_from_archive(access_archive(spark, tables))
 
 
+def top_clients(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest clients of every UTC hour, from the count job's windows."""
+    return traffic.top_clients(ip_count_job(spark, tables), k)
+
+
 # Arrival-order clock.
 
 

@@ -292,3 +292,19 @@ WITH {REPLY_OUTCOMES}
 SELECT target_table, outcome, count(*) AS requests, sum(rows_in_request)::BIGINT AS "rows"
 FROM outcomes GROUP BY 1, 2
 """
+
+TOP_CLIENTS = f"""
+WITH {DECODED_MESSAGES}, {ELIGIBLE_HITS},
+minutes AS ({COUNTS_BY_SEQ}),
+per_hour AS (
+  SELECT date_trunc('hour', start) AS hour, remote_ip, sum("count")::BIGINT AS requests,
+         max("count") AS peak_per_window, count(*) AS active_windows
+  FROM minutes GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY requests DESC, remote_ip ASC NULLS LAST) AS rank
+  FROM per_hour
+)
+SELECT hour, rank::INTEGER AS rank, remote_ip, requests, peak_per_window, active_windows
+FROM ranked WHERE rank <= 10
+"""

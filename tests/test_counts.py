@@ -105,3 +105,30 @@ def test_archive_backfill_and_projections(spark):
     assert "xff" not in entity.columns and entity.count() == 6
     assert entity.filter("count = 0 AND start = 0 AND `end` = 0").count() == 6
     assert [r.client_ip for r in with_client_ip(archive).collect()] == ["a", "a", "a", "a", None, None]
+
+
+def test_top_clients_is_exact_with_few_salts(spark):
+    import random
+
+    from accesslens.operators.traffic import top_clients
+
+    rng = random.Random(3)
+    rows = []
+    for hour in range(3):
+        for client in range(40):
+            for minute in rng.sample(range(60), rng.randint(1, 5)):
+                rows.append((f"10.0.0.{client}", dt.datetime(2024, 1, 1, hour, minute), rng.choice([1, 2, 2, 5])))
+    counts = spark.createDataFrame(rows, "remote_ip string, start timestamp, count bigint").withColumn("end", F.col("start"))
+    got = [
+        (r.hour.hour, r["rank"], r.remote_ip, r.requests)
+        for r in top_clients(counts, k=3, salts=2).orderBy("hour", "rank").collect()
+    ]
+    expected = []
+    for hour in range(3):
+        totals = {}
+        for ip, start, n in rows:
+            if start.hour == hour:
+                totals[ip] = totals.get(ip, 0) + n
+        best = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        expected += [(hour, i + 1, ip, n) for i, (ip, n) in enumerate(best)]
+    assert got == expected

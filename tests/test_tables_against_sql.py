@@ -37,6 +37,7 @@ PAIRS = {
     "group_lag": sql.GROUP_LAG,
     "insert_receipts": sql.INSERT_RECEIPTS,
     "insert_outcome_summary": sql.INSERT_OUTCOME_SUMMARY,
+    "top_clients": sql.TOP_CLIENTS,
 }
 
 
