@@ -25,6 +25,8 @@ from accesslens.schema import ARCHIVE_REJECTS_TABLE, ARCHIVE_TABLE, COUNT_REJECT
 from accesslens.session import build_session, shared_dir
 from accesslens.sinks.tables import Target
 from accesslens.sources.messages import read_kafka, read_messages, stream_messages
+from accesslens.operators.envelopes import encode_access_rows, encode_ip_counts
+from accesslens.sinks.http import HttpSettings, HttpTarget
 from accesslens.streaming.jobs import LateRowsReporter, await_all, start_archive_job, start_count_job
 
 DEFAULTS = {
@@ -52,14 +54,33 @@ def parse_args(argv=None):
     parser.add_argument("--delay", default="0 seconds")
     parser.add_argument("--trigger", default="5 seconds")
     parser.add_argument("--checkpoint", help="checkpoint folder of the streaming job")
+    parser.add_argument("--http-url", help="deliver the output to this HTTP insert endpoint instead of a table")
+    parser.add_argument("--database", default="default", help="database named in each insert request")
+    parser.add_argument("--chunk", type=int, default=1, help="rows per insert request")
+    parser.add_argument("--token-env", default="ACCESSLENS_TOKEN", help="environment variable holding the bearer token")
+    parser.add_argument("--account-env", default="ACCESSLENS_ACCOUNT", help="environment variable holding the account")
+    parser.add_argument("--password-env", default="ACCESSLENS_PASSWORD", help="environment variable holding the password")
     return parser.parse_args(argv)
 
 
+def _http_target(args, table: str) -> HttpTarget:
+    import os
+
+    settings = HttpSettings(
+        url=args.http_url,
+        token=os.environ.get(args.token_env),
+        account=os.environ.get(args.account_env),
+        password=os.environ.get(args.password_env),
+    )
+    encode = encode_ip_counts if args.job == "count" else encode_access_rows
+    return HttpTarget(settings, table, args.database, encode, args.chunk)
+
+
 def main(argv=None) -> None:
     args = parse_args(argv)
     spark = build_session(app_name=f"accesslens-{args.job}")
     output_name, rejects_name = DEFAULTS[args.job]
-    output = _target(args.output or output_name)
+    output = _http_target(args, args.output or output_name) if args.http_url else _target(args.output or output_name)
     rejects = _target(args.rejects or rejects_name)
     if args.job == "count":
         settings = CountJobSettings(args.window, args.delay, output, rejects, args.on_error, args.trigger)

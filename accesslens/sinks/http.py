@@ -185,3 +185,35 @@ def deliver(envelopes: DataFrame, settings: HttpSettings, connect=HttpConnection
     if failed:
         raise DeliveryError(f"insert requests not accepted: {failed}")
     return result
+
+
+@dataclass(frozen=True)
+class HttpTarget:
+    """A job output that delivers rows to the HTTP insert endpoint.
+
+    ``encode`` turns the job's rows into a DataFrame with a ``json`` column
+    (``encode_ip_counts`` for counts, ``encode_access_rows`` for the archive).
+    As a streaming output it delivers each micro-batch with ``foreachBatch``
+    and fails the batch (and so the query) when any request is refused; a
+    restarted query replays that batch, so delivery is at-least-once.
+    """
+
+    settings: HttpSettings
+    table: str
+    database: str
+    encode: object
+    chunk: int = 1
+    connect: object = HttpConnection
+
+    @property
+    def name(self) -> str:
+        return self.table
+
+    def append(self, df: DataFrame) -> dict:
+        from accesslens.operators.envelopes import insert_envelopes
+
+        envelopes = insert_envelopes(self.encode(df), self.table, self.database, self.chunk)
+        return deliver(envelopes, self.settings, self.connect)
+
+    def start_stream(self, writer):
+        return writer.foreachBatch(lambda batch, batch_id: self.append(batch)).start()

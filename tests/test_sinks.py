@@ -126,3 +126,48 @@ def test_refused_inserts_fail_the_batch(spark):
 
 def test_settings_hide_secrets():
     assert "test-token" not in repr(SETTINGS) and "test-password" not in repr(SETTINGS)
+
+
+class _CollectingEndpoint(_Endpoint):
+    """Stand-in that records received rows in a file named by the URL path."""
+
+    def __init__(self, settings):
+        super().__init__(settings)
+        from urllib.parse import urlsplit
+        import os
+        import uuid
+
+        folder = urlsplit(settings.url).path
+        os.makedirs(folder, exist_ok=True)
+        self._out = open(os.path.join(folder, uuid.uuid4().hex), "w")
+
+    def post(self, body, headers):
+        reply = super().post(body, headers)
+        for row in json.loads(body)["data"]:
+            self._out.write(json.dumps(row) + "\n")
+        return reply
+
+    def close(self):
+        self._out.close()
+
+
+def test_streaming_count_job_delivers_over_http(spark, scratch):
+    from dataclasses import replace
+
+    from accesslens.plans.jobs import CountJobSettings
+    from accesslens.sinks.http import HttpTarget
+    from accesslens.sources.messages import stream_messages
+    from accesslens.streaming.jobs import await_all, start_count_job
+    from tests.test_streaming import FILES, _write_file
+
+    topic, seq = f"{scratch}/topic", 0
+    for evs in FILES:
+        seq = _write_file(spark, topic, seq, evs)
+    target = HttpTarget(replace(SETTINGS, url=f"file://{scratch}/received"), "log_ip_count_reduce", "logs",
+                        encode_ip_counts, chunk=2, connect=_CollectingEndpoint)
+    settings = CountJobSettings(output=target, rejects=Target.at(f"{scratch}/rejects"))
+    source = stream_messages(spark, topic, max_files_per_trigger=1)
+    await_all(start_count_job(source, f"{scratch}/cp", settings, available_now=True))
+    received = spark.read.json(f"{scratch}/received")
+    got = sorted((r.remoteIp, r["count"], r.start % 60000 // 1000, r.end % 60000 // 1000) for r in received.collect())
+    assert got == [("a", 1, 0, 0), ("a", 4, 30, 40), ("b", 1, 20, 20)]
