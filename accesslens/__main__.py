@@ -90,7 +90,7 @@ def main(argv=None) -> None:
         run_batch, start_stream = run_archive_job, start_archive_job
 
     if not args.stream:
-        run_batch(read_messages(spark, args.messages), settings)
+        run_batch(read_messages(spark, args.messages, spark.sparkContext.defaultParallelism), settings)
         return
     if args.kafka_servers:
         source = read_kafka(spark, args.kafka_servers, args.topic, args.starting_offsets)

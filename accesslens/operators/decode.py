@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.decode import CORRUPT_FIELD, event_time, parse_message, status_code
-from accesslens.sources.messages import spread
 from accesslens.schema import (
     ACCESS_COLUMNS,
     BAD_STATUS,
@@ -36,11 +35,10 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     The message is parsed exactly once: the parsed struct is produced by a
     generator, which later filters on its fields cannot be pushed through, so
     the optimizer cannot copy the parser (or the event-time parsing) into
-    every predicate. A batch input with fewer splits than the cluster has
-    cores is spread first, since decoding is CPU-bound.
+    every predicate. Decoding is CPU-bound: read stored topics with
+    ``read_messages(..., spread_to=...)`` so that a topic with few splits is
+    decoded by all cores.
     """
-    if not messages.isStreaming:
-        messages = spread(messages, messages.sparkSession.sparkContext.defaultParallelism)
     parsed = drop_empty(messages).select(
         "seq", "value", F.explode(F.array(parse_message(F.col("value")))).alias("j")
     )

@@ -38,6 +38,11 @@ def messages(spark: SparkSession, tables: str) -> DataFrame:
     return read_messages(spark, f"{tables}/log_messages.parquet")
 
 
+def messages_to_decode(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored topic, spread over all cores when it has fewer splits (decoding is CPU-bound)."""
+    return read_messages(spark, f"{tables}/log_messages.parquet", spark.sparkContext.defaultParallelism)
+
+
 def stored_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The stored topic as a stream that delivers all of it in one micro-batch."""
     # A file source lists a folder; the one-name glob selects the topic's file.
@@ -68,12 +73,12 @@ def drop_empty(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_access_log(spark: SparkSession, tables: str) -> DataFrame:
     """Every non-empty message decoded, with its error code."""
-    return dec.decode_messages(messages(spark, tables)).select(*dec.DECODED_COLUMNS)
+    return dec.decode_messages(messages_to_decode(spark, tables)).select(*dec.DECODED_COLUMNS)
 
 
 def client_ip(spark: SparkSession, tables: str) -> DataFrame:
     """Client IP of every decoded request whose X-Forwarded-For names one."""
-    return traffic.client_ips(dec.decode_messages(messages(spark, tables)))
+    return traffic.client_ips(dec.decode_messages(messages_to_decode(spark, tables)))
 
 
 # The archive job.
@@ -81,17 +86,17 @@ def client_ip(spark: SparkSession, tables: str) -> DataFrame:
 
 def archive_job(spark: SparkSession, tables: str) -> DataFrame:
     """Typed rows of every message that decodes."""
-    return archive(messages(spark, tables))
+    return archive(messages_to_decode(spark, tables))
 
 
 def archive_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Messages the archive job cannot decode, with reason and raw text."""
-    return dec.archive_rejects(dec.decode_messages(messages(spark, tables), keep_value=True))
+    return dec.archive_rejects(dec.decode_messages(messages_to_decode(spark, tables), keep_value=True))
 
 
 def archive_from_group_offsets(spark: SparkSession, tables: str, group: str = ARCHIVE_GROUP) -> DataFrame:
     """The archive job over what the archive consumer group has not read yet."""
-    return archive(resume_from_group_offsets(spark, tables, group))
+    return archive(_unread(spark, tables, group, messages_to_decode(spark, tables)))
 
 
 def archive_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,12 +115,12 @@ def archive_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 def ip_count_job(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per client IP per event-time minute."""
-    return ip_counts(messages(spark, tables))
+    return ip_counts(messages_to_decode(spark, tables))
 
 
 def ip_count_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Messages the count job cannot use, with reason and raw text."""
-    return dec.count_rejects(dec.decode_messages(messages(spark, tables), keep_value=True))
+    return dec.count_rejects(dec.decode_messages(messages_to_decode(spark, tables), keep_value=True))
 
 
 def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,7 +130,7 @@ def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def ip_count_from_group_offsets(spark: SparkSession, tables: str, group: str = COUNT_GROUP) -> DataFrame:
     """The count job over what the count consumer group has not read yet."""
-    return ip_counts(resume_from_group_offsets(spark, tables, group))
+    return ip_counts(_unread(spark, tables, group, messages_to_decode(spark, tables)))
 
 
 def ip_count_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -155,8 +160,7 @@ def top_clients(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
 
 
 def _decoded_and_buckets(spark: SparkSession, tables: str):
-    raw = messages(spark, tables)
-    return dec.decode_messages(raw), wm.seq_buckets(raw)
+    return dec.decode_messages(messages_to_decode(spark, tables)), wm.seq_buckets(messages(spark, tables))
 
 
 def event_time_watermark(spark: SparkSession, tables: str, delay: str = "0 seconds") -> DataFrame:
@@ -195,11 +199,12 @@ def archive_client_ip(spark: SparkSession, tables: str) -> DataFrame:
 
 def resume_from_group_offsets(spark: SparkSession, tables: str, group: str = COUNT_GROUP) -> DataFrame:
     """Messages the group has not read yet, from its newest commits."""
+    return _unread(spark, tables, group, messages(spark, tables))
+
+
+def _unread(spark: SparkSession, tables: str, group: str, topic: DataFrame) -> DataFrame:
     return offsets.unread_messages(
-        messages(spark, tables),
-        table(spark, tables, "group_offsets"),
-        table(spark, tables, "consumer_groups"),
-        group,
+        topic, table(spark, tables, "group_offsets"), table(spark, tables, "consumer_groups"), group
     )
 
 

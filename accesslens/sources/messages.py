@@ -30,9 +30,14 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     return df
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """A stored topic (Parquet) as a batch DataFrame."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_COLUMNS)
+def read_messages(spark: SparkSession, path: str, spread_to: int | None = None) -> DataFrame:
+    """A stored topic (Parquet) as a batch DataFrame.
+
+    With ``spread_to`` (for jobs that decode), a scan with fewer splits is
+    spread over that many partitions.
+    """
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*MESSAGE_COLUMNS)
+    return spread(messages, spread_to) if spread_to else messages
 
 
 def stream_messages(
