@@ -13,7 +13,7 @@ the single shuffle on (window, client).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.client_ip import client_ip, usable_xff
@@ -117,8 +117,6 @@ def top_clients(counts: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
     the final ranking sees at most ``k * salts`` rows per hour. The result is
     exact: a client in the hour's top ``k`` is in its group's top ``k``.
     """
-    from pyspark.sql import Window
-
     per_hour = counts.groupBy(F.date_trunc("hour", "start").alias("hour"), "remote_ip").agg(
         F.sum("count").alias("requests"),
         F.max("count").alias("peak_per_window"),
