@@ -30,7 +30,7 @@ def ip_count_json(remote_ip: Column, count: Column, start: Column, end: Column)
 
 
 def access_row_json(*columns: Column) -> Column:
-    """One access record under its original message keys.
+    """One access record under the keys the web servers write.
 
     Takes the nine access-log columns in the order of ``ACCESS_COLUMNS``;
     ``@timestamp`` becomes epoch milliseconds.

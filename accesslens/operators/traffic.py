@@ -90,8 +90,8 @@ def client_ips(decoded: DataFrame) -> DataFrame:
 def access_entity(archive: DataFrame, count=None, start=None, end=None) -> DataFrame:
     """Report projection: the access record without ``xff``, plus count, start and end.
 
-    The report fields default to 0 in every row, which is what the original
-    report builder always produced; pass columns to fill them.
+    The report fields default to 0 in every row, the shape downstream reports
+    expect from this projection; pass columns to fill them.
     """
     def _long(value):
         return (value if value is not None else F.lit(0)).cast("long")

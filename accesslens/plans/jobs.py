@@ -40,7 +40,7 @@ ON_ERROR_FAIL = "fail"
 
 @dataclass(frozen=True)
 class CountJobSettings:
-    """Parameters of the count job; defaults are those of the original job."""
+    """Parameters of the count job: one-minute windows, zero watermark delay, a 5 s trigger."""
 
     window: str = DEFAULT_WINDOW
     delay: str = "0 seconds"
