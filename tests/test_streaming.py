@@ -91,3 +91,21 @@ def test_archive_restart_writes_each_row_once(spark, scratch):
     await_all(start_archive_job(stream_messages(spark, topic), f"{scratch}/cp", settings, available_now=True))
     assert sorted(r.seq for r in settings.output.read(spark).collect()) == [1, 2, 3]
     assert [(r.seq, r.error) for r in settings.rejects.read(spark).collect()] == [(99, "malformed_json")]
+
+
+def test_streaming_job_can_stop_at_a_reject(spark, scratch):
+    import pytest
+    from dataclasses import replace
+
+    topic = f"{scratch}/topic"
+    seq = _write_file(spark, topic, 0, [(10, "a")])
+    # Made-up broken message.
+    spark.createDataFrame(
+        [(seq + 1, 0, 0, None, "{broken")],
+        "seq bigint, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string",
+    ).write.mode("append").parquet(topic)
+    settings = replace(_count_settings(scratch), on_error="fail")
+    queries = start_count_job(stream_messages(spark, topic), f"{scratch}/cp", settings, available_now=True)
+    assert len(queries) == 1
+    with pytest.raises(Exception, match="rejected message"):
+        await_all(queries)
