@@ -102,3 +102,33 @@ def group_lag(group_offsets: DataFrame, messages: DataFrame) -> DataFrame:
             F.coalesce(F.col("lag"), F.lit(0)).cast("long").alias("lag"),
         )
     )
+
+
+# Kafka's markers for "earliest" and "latest" in per-partition starting offsets.
+EARLIEST_OFFSET = -2
+LATEST_OFFSET = -1
+
+
+def handover_offsets(
+    group_offsets: DataFrame,
+    consumer_groups: DataFrame,
+    group: str,
+    topic: str,
+    partitions: list[int] | None = None,
+) -> dict[int, int]:
+    """Per-partition starting offsets that continue where ``group`` stopped.
+
+    Pass the result as ``starting_offsets`` to :func:`read_kafka` for the
+    first run of a job that takes over from the group; afterwards the job's
+    checkpoint holds its position. Partitions in ``partitions`` without a
+    commit start at the group's reset policy (earliest, otherwise latest).
+    The result has one entry per partition of the topic, so it is collected.
+    """
+    newest = newest_commits(
+        group_offsets.filter((F.col("group_id") == F.lit(group)) & (F.col("topic") == F.lit(topic)))
+    )
+    offsets = {row.kafka_partition: row.committed_offset for row in newest.collect()}
+    fallback = EARLIEST_OFFSET if reset_policy(consumer_groups, group) == "earliest" else LATEST_OFFSET
+    for partition in partitions or []:
+        offsets.setdefault(partition, fallback)
+    return dict(sorted(offsets.items()))

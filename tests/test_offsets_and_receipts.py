@@ -74,3 +74,15 @@ def test_receipts(spark):
     assert summary[("log_nginx_access_app", "accepted")] == (1, 2)
     assert summary[("Log_Nginx_Access_App", "no_reply")] == (1, 1)
     assert sum(v[0] for v in summary.values()) == 9
+
+
+def test_handover_offsets_for_kafka(spark):
+    from accesslens.sources.messages import kafka_options
+    from accesslens.sources.offsets import handover_offsets
+
+    offsets = handover_offsets(_commits(spark), _groups(spark, "earliest"), "g", "t", partitions=[0, 1, 2])
+    assert offsets == {0: 13, 1: 20, 2: -2}
+    latest = handover_offsets(_commits(spark), _groups(spark, None), "g", "t", partitions=[0, 1, 2])
+    assert latest[2] == -1
+    options = kafka_options("b:9092", "t", offsets)
+    assert options["startingOffsets"] == '{"t": {"0": 13, "1": 20, "2": -2}}'
