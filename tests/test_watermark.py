@@ -42,3 +42,21 @@ def test_late_rows_and_closed_windows(spark):
     )
     # Final clock 200 s: windows ending at or before it are closed; c's window is still open.
     assert counts == [("a", 1), ("b", 1), ("b", 1)]
+
+
+def test_buckets_stay_balanced_when_arrivals_burst(spark):
+    rng = random.Random(11)
+    # A dense burst of arrival keys, then a long sparse tail.
+    seqs = list(range(0, 600)) + sorted(rng.sample(range(10**12, 10**12 + 10**9), 300))
+    times = [rng.randint(0, 100_000) for _ in seqs]
+    df = spark.createDataFrame(list(zip(seqs, times)), "seq long, t long").select(
+        "seq", F.timestamp_millis("t").alias("timestamp")
+    )
+    buckets = seq_buckets(df, rows_per_bucket=100)
+    sizes = [r["count"] for r in buckets.assign(df).groupBy("_bucket").count().collect()]
+    assert len(sizes) >= 8 and max(sizes) <= 150
+    got = {r.seq: r.p for r in prior_max_time(df, buckets).select("seq", F.unix_millis("prior_max").alias("p")).collect()}
+    best = None
+    for s, t in zip(seqs, times):
+        assert got[s] == best
+        best = t if best is None else max(best, t)
