@@ -13,7 +13,7 @@ the single shuffle on (window, client).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.client_ip import client_ip, usable_xff
@@ -131,3 +131,31 @@ def top_clients(counts: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select(
         "hour", "rank", "remote_ip", "requests", "peak_per_window", "active_windows"
     )
+
+
+def status_class(status: Column | str) -> Column:
+    """``1xx`` to ``5xx`` for a valid HTTP status, ``unknown`` otherwise (null included)."""
+    status = F.col(status) if isinstance(status, str) else status
+    return F.when(
+        status.between(100, 599), F.concat((status / 100).cast("int").cast("string"), F.lit("xx"))
+    ).otherwise(F.lit("unknown"))
+
+
+def status_mix(archive: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """Requests per site (domain, case-folded), per window and per status class.
+
+    Rows without an event time cannot be placed in a window and are left out;
+    a missing domain is its own (null) site. The counts aggregate on the map
+    side, so a busy site costs one row per window and class per task before
+    the shuffle.
+    """
+    return (
+        archive.filter(F.col("timestamp").isNotNull())
+        .groupBy(
+            F.lower("domain").alias("domain"),
+            F.window("timestamp", window).alias("window"),
+            status_class("status").alias("status_class"),
+        )
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .select("domain", F.col("window.start").alias("minute"), "status_class", "requests")
+    )

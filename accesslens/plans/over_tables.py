@@ -156,6 +156,11 @@ def top_clients(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return traffic.top_clients(ip_count_job(spark, tables), k)
 
 
+def status_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests per site, minute and status class, from the typed archive."""
+    return traffic.status_mix(access_archive(spark, tables))
+
+
 # Arrival-order clock.
 
 

@@ -308,3 +308,13 @@ ranked AS (
 SELECT hour, rank::INTEGER AS rank, remote_ip, requests, peak_per_window, active_windows
 FROM ranked WHERE rank <= 10
 """
+
+STATUS_MIX = f"""
+SELECT lower(domain) AS domain,
+       make_timestamp((epoch_ms(timestamp) // 60000) * 60000 * 1000) AS minute,
+       CASE WHEN status BETWEEN 100 AND 599 THEN CAST(status // 100 AS VARCHAR) || 'xx' ELSE 'unknown' END AS status_class,
+       count(*) AS requests
+FROM ({ARCHIVE_ROWS})
+WHERE timestamp IS NOT NULL
+GROUP BY 1, 2, 3
+"""

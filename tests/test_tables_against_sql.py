@@ -38,6 +38,7 @@ PAIRS = {
     "insert_receipts": sql.INSERT_RECEIPTS,
     "insert_outcome_summary": sql.INSERT_OUTCOME_SUMMARY,
     "top_clients": sql.TOP_CLIENTS,
+    "status_mix": sql.STATUS_MIX,
 }
 
 
