@@ -132,3 +132,23 @@ def test_top_clients_is_exact_with_few_salts(spark):
         best = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:3]
         expected += [(hour, i + 1, ip, n) for i, (ip, n) in enumerate(best)]
     assert got == expected
+
+
+def _first_hop(xff):
+    """Model of the header rule: split on commas, drop trailing empty tokens, take the first."""
+    if xff is None:
+        return None
+    if xff == "":
+        return ""
+    tokens = xff.split(",")
+    while tokens and tokens[-1] == "":
+        tokens.pop()
+    return tokens[0] if tokens else None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=", a\t-:é", max_size=6)), min_size=1, max_size=60))
+def test_client_ip_matches_the_split_rule(spark, headers):
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(headers)], "i int, xff string")
+    got = {r.i: r.ip for r in df.select("i", client_ip(F.col("xff")).alias("ip")).collect()}
+    assert got == {i: _first_hop(x) for i, x in enumerate(headers)}
