@@ -25,6 +25,7 @@ from accesslens.schema import ARCHIVE_REJECTS_TABLE, ARCHIVE_TABLE, COUNT_REJECT
 from accesslens.session import build_session, shared_dir
 from accesslens.sinks.tables import Target
 from accesslens.sources.messages import read_kafka, read_messages, stream_messages
+from accesslens.sources.offsets import handover_offsets
 from accesslens.operators.envelopes import encode_access_rows, encode_ip_counts
 from accesslens.sinks.http import HttpSettings, HttpTarget
 from accesslens.streaming.jobs import LateRowsReporter, await_all, start_archive_job, start_count_job
@@ -54,6 +55,10 @@ def parse_args(argv=None):
     parser.add_argument("--delay", default="0 seconds")
     parser.add_argument("--trigger", default="5 seconds")
     parser.add_argument("--checkpoint", help="checkpoint folder of the streaming job")
+    parser.add_argument("--handover-group", help="first run only: start where this consumer group stopped")
+    parser.add_argument("--group-offsets", help="stored offset commits (Parquet) for --handover-group")
+    parser.add_argument("--consumer-groups", help="stored consumer groups (Parquet) for --handover-group")
+    parser.add_argument("--partitions", type=int, help="number of topic partitions (uncommitted ones use the reset policy)")
     parser.add_argument("--http-url", help="deliver the output to this HTTP insert endpoint instead of a table")
     parser.add_argument("--database", default="default", help="database named in each insert request")
     parser.add_argument("--chunk", type=int, default=1, help="rows per insert request")
@@ -93,7 +98,16 @@ def main(argv=None) -> None:
         run_batch(read_messages(spark, args.messages, spark.sparkContext.defaultParallelism), settings)
         return
     if args.kafka_servers:
-        source = read_kafka(spark, args.kafka_servers, args.topic, args.starting_offsets)
+        starting = args.starting_offsets
+        if args.handover_group:
+            starting = handover_offsets(
+                spark.read.parquet(args.group_offsets),
+                spark.read.parquet(args.consumer_groups),
+                args.handover_group,
+                args.topic,
+                list(range(args.partitions)) if args.partitions else None,
+            )
+        source = read_kafka(spark, args.kafka_servers, args.topic, starting)
     else:
         source = stream_messages(spark, args.messages)
     checkpoint = args.checkpoint or f"{shared_dir(spark)}/accesslens-{args.job}-job"
