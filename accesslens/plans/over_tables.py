@@ -10,7 +10,6 @@ audits, and the simplest way to see what each part of the library computes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from accesslens.operators import decode as dec
 from accesslens.operators import envelopes as env

@@ -1,6 +1,5 @@
 """Encoding archive rows as wire JSON and decoding them again gives the same rows."""
 
-import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
