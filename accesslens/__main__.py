@@ -1,7 +1,8 @@
-"""Command line: run the count job or the archive job, chosen by name.
+"""Command line: run the count job or the archive job, chosen by name, or a report.
 
     python -m accesslens count   --messages PATH --output PATH_OR_TABLE [...]
     python -m accesslens archive --kafka-servers HOST:PORT --topic T --stream [...]
+    python -m accesslens report NAME --tables FOLDER --output PATH
 
 Batch mode reads a stored topic (Parquet) once. Stream mode reads a Kafka
 topic (or a folder of Parquet message files) and runs until stopped, with
@@ -81,7 +82,27 @@ def _http_target(args, table: str) -> HttpTarget:
     return HttpTarget(settings, table, args.database, encode, args.chunk)
 
 
+def run_report(argv) -> None:
+    """Run one report of :mod:`accesslens.plans.over_tables` and write it as Parquet."""
+    from accesslens.plans import over_tables
+
+    names = sorted(n for n in over_tables.REPORTS)
+    parser = argparse.ArgumentParser(prog="accesslens report")
+    parser.add_argument("name", choices=names)
+    parser.add_argument("--tables", required=True, help="folder of stored tables")
+    parser.add_argument("--output", required=True, help="Parquet folder to write (must not exist)")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name=f"accesslens-{args.name}")
+    getattr(over_tables, args.name)(spark, args.tables).write.parquet(args.output)
+
+
 def main(argv=None) -> None:
+    import sys
+
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["report"]:
+        run_report(argv[1:])
+        return
     args = parse_args(argv)
     spark = build_session(app_name=f"accesslens-{args.job}")
     output_name, rejects_name = DEFAULTS[args.job]

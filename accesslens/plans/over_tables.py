@@ -245,3 +245,16 @@ def insert_outcome_summary(spark: SparkSession, tables: str) -> DataFrame:
     return rec.outcome_summary(insert_receipts(spark, tables))
 
 
+
+
+# Reports that can be run by name (see ``python -m accesslens report``).
+REPORTS = (
+    "log_source", "drop_empty", "decode_access_log", "client_ip",
+    "archive_job", "archive_rejects", "archive_from_group_offsets", "archive_stream",
+    "ip_count_job", "ip_count_rejects", "reject_summary", "ip_count_from_group_offsets",
+    "ip_count_stream", "ip_count_from_archive", "top_clients", "status_mix",
+    "event_time_watermark", "late_rows", "ip_count_per_row_watermark",
+    "access_entity", "archive_client_ip", "resume_from_group_offsets", "group_lag",
+    "encode_ip_counts", "encode_access_rows", "insert_envelopes",
+    "insert_receipts", "insert_outcome_summary",
+)

@@ -50,6 +50,7 @@ class HttpSettings:
     read_timeout: float = 60.0
     attempts: int = 3
     backoff: float = 0.5
+    max_connections: int | None = None
 
     def __repr__(self) -> str:
         return f"HttpSettings(url={self.url!r}, attempts={self.attempts})"
@@ -153,9 +154,13 @@ def post_envelopes(envelopes: DataFrame, settings: HttpSettings, connect=HttpCon
     """Receipts of posting every envelope: one row per request.
 
     ``connect(settings)`` returns an object with ``post(body, headers)`` and
-    ``close()``; the default opens a real HTTP connection. The returned
+    ``close()``; the default opens a real HTTP connection. With
+    ``settings.max_connections``, partitions are merged (without a shuffle)
+    so that at most that many connections post at once. The returned
     DataFrame sends when it is evaluated, so evaluate it once.
     """
+    if settings.max_connections:
+        envelopes = envelopes.coalesce(settings.max_connections)
     return envelopes.mapInArrow(_sender(settings, connect), RECEIPT_SCHEMA)
 
 

@@ -84,3 +84,28 @@ def test_late_rows_reporter_logs_drops(spark, scratch, caplog):
         assert any("dropped 1 late rows" in m for m in caplog.messages)
     finally:
         spark.streams.removeListener(reporter)
+
+
+def test_command_line_runs_a_report(spark, scratch, test_data_dir):
+    from accesslens.__main__ import main
+    from accesslens.plans import over_tables
+
+    assert all(callable(getattr(over_tables, n)) for n in over_tables.REPORTS)
+    main(["report", "reject_summary", "--tables", f"{test_data_dir}/sf0.001", "--output", f"{scratch}/summary"])
+    assert {r.error for r in spark.read.parquet(f"{scratch}/summary").collect()} <= {
+        "malformed_json", "bad_timestamp", "bad_status", "missing_timestamp"}
+
+
+def test_connection_cap_merges_partitions(spark):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from accesslens.operators.envelopes import insert_envelopes
+    from accesslens.sinks.http import post_envelopes
+    from tests.test_sinks import SETTINGS, _Endpoint
+
+    encoded = spark.range(0, 40, numPartitions=8).select(F.to_json(F.struct("id")).alias("json"))
+    receipts = post_envelopes(insert_envelopes(encoded, "t", "logs", 3), replace(SETTINGS, max_connections=2), _Endpoint)
+    assert receipts.rdd.getNumPartitions() == 2
+    assert sum(r.rows for r in receipts.collect()) == 40
