@@ -1,7 +1,10 @@
 """The lenient decoder on hand-written messages, including broken ones."""
 
 import datetime as dt
+import json
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from accesslens.operators.decode import count_rejects, decode_messages, drop_empty, archive_rejects
@@ -117,3 +120,45 @@ def test_parser_runs_once_and_stays_on_the_jvm(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("from_json(") == 1
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+_text = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\\"), max_size=10)
+_value = st.one_of(st.none(), _text, st.integers(-1000, 1000), st.dictionaries(st.sampled_from("ab"), st.integers(0, 9), max_size=2))
+_record = st.fixed_dictionaries(
+    {},
+    optional={
+        "@timestamp": st.integers(1_500_000_000_000, 1_900_000_000_000),
+        "url": _value, "status": st.integers(100, 599), "domain": _value, "remote_addr": _value,
+        "request_body": _value, "request_uri": _value, "xff": _value, "remoteIp": _value, "agent": _value,
+    },
+)
+
+
+def _expected_text(v):
+    if v is None:
+        return None
+    if isinstance(v, dict):
+        return json.dumps(v, separators=(",", ":"))
+    return str(v)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(_record, st.booleans()), min_size=1, max_size=25))
+def test_decoder_matches_a_json_model(spark, records):
+    values = []
+    for record, nginx_escapes in records:
+        text = json.dumps(record, ensure_ascii=False)
+        if nginx_escapes:
+            text = text.replace('\\"', "\\x22")
+        values.append(text)
+    rows = decoded_by_seq(spark, values)
+    for seq, (record, _) in enumerate(records, start=1):
+        row = rows[seq]
+        assert row.error is None
+        assert row.status == record.get("status")
+        if "@timestamp" in record:
+            epoch = dt.datetime(1970, 1, 1)
+            assert row.timestamp == epoch + dt.timedelta(milliseconds=record["@timestamp"])
+        for key, column in [("url", "url"), ("domain", "domain"), ("remote_addr", "remote_addr"),
+                            ("request_body", "request_body"), ("request_uri", "request_uri"),
+                            ("xff", "xff"), ("remoteIp", "remote_ip")]:
+            assert row[column] == _expected_text(record.get(key)), (key, record)
