@@ -185,6 +185,12 @@ def ip_count_per_row_watermark(spark: SparkSession, tables: str, delay: str = "0
     return wm.count_without_late_rows(decoded, buckets, delay)
 
 
+def late_rows_by_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests dropped as late for each candidate watermark delay (0 s to 2 h)."""
+    decoded, buckets = _decoded_and_buckets(spark, tables)
+    return wm.late_rows_by_delay(decoded, buckets)
+
+
 # Archive projections.
 
 
@@ -253,7 +259,7 @@ REPORTS = (
     "archive_job", "archive_rejects", "archive_from_group_offsets", "archive_stream",
     "ip_count_job", "ip_count_rejects", "reject_summary", "ip_count_from_group_offsets",
     "ip_count_stream", "ip_count_from_archive", "top_clients", "status_mix",
-    "event_time_watermark", "late_rows", "ip_count_per_row_watermark",
+    "event_time_watermark", "late_rows", "ip_count_per_row_watermark", "late_rows_by_delay",
     "access_entity", "archive_client_ip", "resume_from_group_offsets", "group_lag",
     "encode_ip_counts", "encode_access_rows", "insert_envelopes",
     "insert_receipts", "insert_outcome_summary",

@@ -318,3 +318,13 @@ FROM ({ARCHIVE_ROWS})
 WHERE timestamp IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+LATE_ROWS_BY_DELAY = f"""
+WITH {DECODED_MESSAGES}, {LATENESS},
+margins AS (SELECT epoch_ms(watermark) - window_end_ms AS margin_ms FROM judged),
+delays AS (SELECT unnest([0, 5, 30, 60, 300, 600, 1800, 3600, 7200]) AS delay_seconds)
+SELECT d.delay_seconds::BIGINT AS delay_seconds,
+       (SELECT count(*) FROM margins WHERE margin_ms >= d.delay_seconds * 1000) AS late_rows,
+       (SELECT count(*) FROM margins) AS eligible_rows
+FROM delays d
+"""

@@ -39,6 +39,7 @@ PAIRS = {
     "insert_outcome_summary": sql.INSERT_OUTCOME_SUMMARY,
     "top_clients": sql.TOP_CLIENTS,
     "status_mix": sql.STATUS_MIX,
+    "late_rows_by_delay": sql.LATE_ROWS_BY_DELAY,
 }
 
 
