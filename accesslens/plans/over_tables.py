@@ -164,7 +164,8 @@ def status_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _decoded_and_buckets(spark: SparkSession, tables: str):
-    return dec.decode_messages(messages_to_decode(spark, tables)), wm.seq_buckets(messages(spark, tables))
+    buckets = wm.seq_buckets(messages(spark, tables), min_buckets=spark.sparkContext.defaultParallelism)
+    return dec.decode_messages(messages_to_decode(spark, tables)), buckets
 
 
 def event_time_watermark(spark: SparkSession, tables: str, delay: str = "0 seconds") -> DataFrame:
