@@ -3,6 +3,11 @@
     python -m accesslens count   --messages PATH --output PATH_OR_TABLE [...]
     python -m accesslens archive --kafka-servers HOST:PORT --topic T --stream [...]
     python -m accesslens report NAME --tables FOLDER --output PATH
+    python -m accesslens backfill --archive PATH_OR_TABLE [--output PATH_OR_TABLE]
+
+With ``--handover-group``, a batch run reads only the stored messages the
+group has not read yet, and a streaming run from Kafka starts where the
+group stopped.
 
 Batch mode reads a stored topic (Parquet) once. Stream mode reads a Kafka
 topic (or a folder of Parquet message files) and runs until stopped, with
@@ -26,7 +31,7 @@ from accesslens.schema import ARCHIVE_REJECTS_TABLE, ARCHIVE_TABLE, COUNT_REJECT
 from accesslens.session import build_session, shared_dir
 from accesslens.sinks.tables import Target
 from accesslens.sources.messages import read_kafka, read_messages, stream_messages
-from accesslens.sources.offsets import handover_offsets
+from accesslens.sources.offsets import handover_offsets, unread_messages
 from accesslens.operators.envelopes import encode_access_rows, encode_ip_counts
 from accesslens.sinks.http import HttpSettings, HttpTarget
 from accesslens.streaming.jobs import LateRowsReporter, await_all, start_archive_job, start_count_job
@@ -96,6 +101,22 @@ def run_report(argv) -> None:
     getattr(over_tables, args.name)(spark, args.tables).write.parquet(args.output)
 
 
+def run_backfill_command(argv) -> None:
+    """Count requests per client and minute from the typed archive and append them."""
+    from accesslens.plans.jobs import run_backfill
+    from accesslens.schema import ACCESS_SCHEMA
+
+    parser = argparse.ArgumentParser(prog="accesslens backfill")
+    parser.add_argument("--archive", required=True, help="archive table name, or a Parquet path")
+    parser.add_argument("--output", default=COUNT_TABLE, help="table name, or a path (contains /)")
+    parser.add_argument("--window", default="1 minute")
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="accesslens-backfill")
+    archive = _target(args.archive)
+    rows = spark.read.schema(ACCESS_SCHEMA).parquet(archive.path) if archive.path else spark.table(archive.name)
+    run_backfill(rows, _target(args.output), args.window)
+
+
 def main(argv=None) -> None:
     import sys
 
@@ -103,6 +124,9 @@ def main(argv=None) -> None:
     if argv[:1] == ["report"]:
         run_report(argv[1:])
         return
+    if argv[:1] == ["backfill"]:
+        run_backfill_command(argv[1:])
+        return
     args = parse_args(argv)
     spark = build_session(app_name=f"accesslens-{args.job}")
     output_name, rejects_name = DEFAULTS[args.job]
@@ -116,7 +140,15 @@ def main(argv=None) -> None:
         run_batch, start_stream = run_archive_job, start_archive_job
 
     if not args.stream:
-        run_batch(read_messages(spark, args.messages, spark.sparkContext.defaultParallelism), settings)
+        messages = read_messages(spark, args.messages, spark.sparkContext.defaultParallelism)
+        if args.handover_group:
+            messages = unread_messages(
+                messages,
+                spark.read.parquet(args.group_offsets),
+                spark.read.parquet(args.consumer_groups),
+                args.handover_group,
+            )
+        run_batch(messages, settings)
         return
     if args.kafka_servers:
         starting = args.starting_offsets

@@ -25,7 +25,7 @@ from accesslens.operators.decode import (
     decode_messages,
     fail_on_reject,
 )
-from accesslens.operators.traffic import DEFAULT_WINDOW, client_hits, count_by_client
+from accesslens.operators.traffic import DEFAULT_WINDOW, client_hits, count_by_client, count_from_archive
 from accesslens.schema import (
     ARCHIVE_REJECTS_TABLE,
     ARCHIVE_TABLE,
@@ -93,3 +93,8 @@ def run_archive_job(messages: DataFrame, settings: ArchiveJobSettings = ArchiveJ
     else:
         settings.rejects.append(archive_rejects(decoded))
     settings.output.append(archive_rows(decoded))
+
+
+def run_backfill(archive_rows_df: DataFrame, output: Target = Target(COUNT_TABLE), window: str = DEFAULT_WINDOW) -> None:
+    """Backfill per-client window counts from the typed archive into ``output``."""
+    output.append(count_from_archive(archive_rows_df, window))

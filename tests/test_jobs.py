@@ -109,3 +109,20 @@ def test_connection_cap_merges_partitions(spark):
     receipts = post_envelopes(insert_envelopes(encoded, "t", "logs", 3), replace(SETTINGS, max_connections=2), _Endpoint)
     assert receipts.rdd.getNumPartitions() == 2
     assert sum(r.rows for r in receipts.collect()) == 40
+
+
+def test_command_line_backfill_and_group_resume(spark, scratch, test_data_dir):
+    from accesslens.__main__ import main
+    from accesslens.plans import over_tables
+
+    tables = f"{test_data_dir}/sf0.001"
+    main(["backfill", "--archive", f"{tables}/access_archive.parquet", "--output", f"{scratch}/counts"])
+    backfilled = spark.read.parquet(f"{scratch}/counts")
+    assert backfilled.exceptAll(over_tables.ip_count_from_archive(spark, tables)).count() == 0
+
+    main(["archive", "--messages", f"{tables}/log_messages.parquet", "--output", f"{scratch}/archive",
+          "--rejects", f"{scratch}/rejects", "--handover-group", "log-save-group",
+          "--group-offsets", f"{tables}/group_offsets.parquet", "--consumer-groups", f"{tables}/consumer_groups.parquet"])
+    archived = spark.read.parquet(f"{scratch}/archive")
+    expected = over_tables.archive_from_group_offsets(spark, tables)
+    assert archived.exceptAll(expected).count() == 0 and expected.exceptAll(archived).count() == 0
