@@ -50,7 +50,7 @@ ZONED_TIME = (
 # A JSON number given for the event time, as opposed to quoted text.
 NUMERIC_EVENT_TIME = r"""["']@timestamp["']\s*:\s*-?[0-9]"""
 
-# Largest epoch millisecond accepted: the end of year 9999.
+# Largest epoch millisecond accepted (either sign): the end of year 9999.
 MAX_EPOCH_MILLIS = 253402300799999
 
 
@@ -73,23 +73,25 @@ def parse_message(value: Column) -> Column:
 def event_time(text: Column, message: Column) -> Column:
     """Typed event time, cut to the millisecond; null when absent or unreadable.
 
-    Epoch milliseconds are accepted as a JSON number or as text of 9 to 13
-    digits. Date text may carry a zone; without one it means UTC, whatever
-    the session's time zone.
+    Epoch milliseconds are accepted as a JSON number (also in decimal or
+    exponent form) or as text of 9 to 13 digits. Date text may carry a zone;
+    without one it means UTC, whatever the session's time zone.
     """
     digits = text.rlike(r"^-?[0-9]+$")
     n_digits = F.length(F.regexp_replace(text, "-", ""))
-    as_number = text.try_cast("bigint")
+    numeric = text.rlike(r"^-?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$")
+    number_token = message.rlike(NUMERIC_EVENT_TIME)
+    as_number = F.when(digits, text.try_cast("bigint")).otherwise(F.floor(text.try_cast("double")))
     epoch_millis = F.when(
-        digits & (n_digits.between(9, 13) | message.rlike(NUMERIC_EVENT_TIME)),
-        F.when(F.abs(as_number) <= MAX_EPOCH_MILLIS, as_number),
+        (digits & n_digits.between(9, 13)) | (numeric & number_token),
+        F.when(as_number.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), as_number),
     )
     zoned_micros = F.unix_micros(text.try_cast("timestamp"))
     utc_micros = F.timestamp_diff(
         "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), text.try_cast("timestamp_ntz")
     )
     micros = (
-        F.when(digits & epoch_millis.isNotNull(), epoch_millis * 1000)
+        F.when(numeric & epoch_millis.isNotNull(), epoch_millis * 1000)
         .when(text.rlike(ZONED_TIME), zoned_micros)
         .otherwise(utc_micros)
     )

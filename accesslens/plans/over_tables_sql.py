@@ -47,6 +47,8 @@ t AS (
            WHEN regexp_full_match(ts_text, '-?[0-9]+')
                 AND (length(replace(ts_text, '-', '')) BETWEEN 9 AND 13 OR ts_type IN ('UBIGINT', 'BIGINT'))
              THEN make_timestamp(try_cast(ts_text AS BIGINT) * 1000)
+           WHEN ts_type = 'DOUBLE'
+             THEN make_timestamp(CAST(floor(try_cast(ts_text AS DOUBLE)) AS BIGINT) * 1000)
            WHEN regexp_matches(ts_text, '[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]*)?)?\s*([Zz]|[+-][0-9]{1,2}(:?[0-9]{2}){0,2}|[A-Za-z][A-Za-z0-9_/+:-]*)$')
              THEN try_cast(ts_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
            ELSE try_cast(ts_text AS TIMESTAMP)

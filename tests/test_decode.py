@@ -98,6 +98,19 @@ def test_event_time_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
+def test_numbers_in_any_json_form_are_epoch_millis(spark):
+    values = [
+        '{"@timestamp":1.7e12,"xff":"a"}',
+        '{"@timestamp":1704067210000.9,"xff":"a"}',
+        '{"@timestamp":-1e400,"xff":"a"}',
+        '{"@timestamp":"12345678901234567890","xff":"a"}',
+    ]
+    rows = decoded_by_seq(spark, values)
+    assert rows[1].timestamp == dt.datetime(2023, 11, 14, 22, 13, 20)
+    assert rows[2].timestamp == ts("2024-01-01 00:00:10")
+    assert rows[3].error == "bad_timestamp" and rows[4].error == "bad_timestamp"
+
+
 def test_drop_empty_keeps_blank_and_broken(spark):
     df = messages_df(spark, [None, "", "   ", "null", "{broken"])
     assert sorted(r.seq for r in drop_empty(df).collect()) == [3, 4, 5]
