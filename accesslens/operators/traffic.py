@@ -123,7 +123,7 @@ def top_clients(counts: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
         F.count(F.lit(1)).alias("active_windows"),
     )
     order = [F.col("requests").desc(), F.col("remote_ip").asc_nulls_last()]
-    salted = per_hour.withColumn("_salt", F.abs(F.hash("remote_ip")) % salts)
+    salted = per_hour.withColumn("_salt", F.pmod(F.hash("remote_ip"), F.lit(salts)))
     survivors = salted.withColumn(
         "_r", F.row_number().over(Window.partitionBy("hour", "_salt").orderBy(*order))
     ).filter(F.col("_r") <= k)
