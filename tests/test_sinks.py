@@ -171,3 +171,19 @@ def test_streaming_count_job_delivers_over_http(spark, scratch):
     received = spark.read.json(f"{scratch}/received")
     got = sorted((r.remoteIp, r["count"], r.start % 60000 // 1000, r.end % 60000 // 1000) for r in received.collect())
     assert got == [("a", 1, 0, 0), ("a", 4, 30, 40), ("b", 1, 20, 20)]
+
+
+def test_envelope_for_one_count_row(spark):
+    from accesslens.plans.jobs import ip_counts
+    from tests.conftest import messages_df
+    from tests.test_decode import GOLDEN
+
+    counts = ip_counts(messages_df(spark, GOLDEN)).filter("remote_ip = '203.0.113.7' AND count = 3")
+    (row,) = insert_envelopes(encode_ip_counts(counts), "log_ip_count_reduce", "logs", 1).collect()
+    # Made-up credentials.
+    sent = json.loads(with_credentials(row.envelope, "test-user", "test-password"))
+    assert sent == {
+        "table": "log_ip_count_reduce", "table_create_type": "auto",
+        "account": "test-user", "password": "test-password", "database": "logs", "connect": "logs",
+        "data": [{"count": 3, "end": 1704067210000, "remoteIp": "203.0.113.7", "start": 1704067230000}],
+    }
