@@ -28,7 +28,7 @@ from accesslens.plans.jobs import (
     run_count_job,
 )
 from accesslens.schema import ARCHIVE_REJECTS_TABLE, ARCHIVE_TABLE, COUNT_REJECTS_TABLE, COUNT_TABLE
-from accesslens.session import build_session, shared_dir
+from accesslens.session import build_session, cores, shared_dir
 from accesslens.sinks.tables import Target
 from accesslens.sources.messages import read_kafka, read_messages, stream_messages
 from accesslens.sources.offsets import handover_offsets, unread_messages
@@ -140,7 +140,7 @@ def main(argv=None) -> None:
         run_batch, start_stream = run_archive_job, start_archive_job
 
     if not args.stream:
-        messages = read_messages(spark, args.messages, spark.sparkContext.defaultParallelism)
+        messages = read_messages(spark, args.messages, cores(spark))
         if args.handover_group:
             messages = unread_messages(
                 messages,

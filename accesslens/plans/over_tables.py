@@ -18,7 +18,7 @@ from accesslens.operators import traffic
 from accesslens.operators import watermark as wm
 from accesslens.plans.jobs import ArchiveJobSettings, CountJobSettings, archive, ip_counts
 from accesslens.schema import ACCESS_SCHEMA, COUNT_TABLE
-from accesslens.session import new_run_dir
+from accesslens.session import cores, new_run_dir
 from accesslens.sinks.tables import Target
 from accesslens.sources import offsets
 from accesslens.sources.messages import read_messages, stream_messages
@@ -39,7 +39,7 @@ def messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def messages_to_decode(spark: SparkSession, tables: str) -> DataFrame:
     """The stored topic, spread over all cores when it has fewer splits (decoding is CPU-bound)."""
-    return read_messages(spark, f"{tables}/log_messages.parquet", spark.sparkContext.defaultParallelism)
+    return read_messages(spark, f"{tables}/log_messages.parquet", cores(spark))
 
 
 def stored_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stored_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
         spark,
         f"{tables}/{{log_messages.parquet}}",
         base_path=tables,
-        min_partitions=spark.sparkContext.defaultParallelism,
+        min_partitions=cores(spark),
     )
 
 
@@ -164,7 +164,7 @@ def status_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _decoded_and_buckets(spark: SparkSession, tables: str):
-    buckets = wm.seq_buckets(messages(spark, tables), min_buckets=spark.sparkContext.defaultParallelism)
+    buckets = wm.seq_buckets(messages(spark, tables), min_buckets=cores(spark))
     return dec.decode_messages(messages_to_decode(spark, tables)), buckets
 
 

@@ -35,6 +35,14 @@ def build_session(master: str | None = None, app_name: str = "accesslens", conf:
     return builder.getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """Task slots of the cluster (default parallelism), or the shuffle width without a SparkContext."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
@@ -43,7 +51,15 @@ def shared_dir(spark: SparkSession) -> str:
     and staged outputs must live on storage every executor can reach, so a
     missing setting is an error rather than a silent fall-back to local disk.
     """
-    context = spark.sparkContext
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on shared storage")
+        return folder.rstrip("/")
     folder = context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
     if not folder and context.master.startswith("local"):
         # A single-machine session has no shared storage to name; its own

@@ -25,9 +25,13 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     unique arrival key spreads evenly and, unlike a round-robin split, puts
     every row in the same place when a task is retried.
     """
-    if df.isStreaming or df.rdd.getNumPartitions() < min_partitions:
+    if df.isStreaming:
         return df.repartition(min_partitions, "seq")
-    return df
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(min_partitions, "seq") if splits < min_partitions else df
 
 
 def read_messages(spark: SparkSession, path: str, spread_to: int | None = None) -> DataFrame:
