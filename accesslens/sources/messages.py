@@ -126,7 +126,9 @@ def read_kafka(
 ) -> DataFrame:
     """Subscribe to a topic and return its messages (values only).
 
-    Needs the Spark Kafka connector on the classpath.
+    Needs the Spark Kafka connector on the classpath. Each Kafka partition is
+    one Spark partition; for a topic with fewer partitions than cores, pass
+    ``extra={"minPartitions": "<cores>"}`` so decoding uses every core.
     """
     options = kafka_options(servers, topic, starting_offsets, extra)
     if stream:
