@@ -120,10 +120,26 @@ def start_archive_job(
     return queries
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to stop; re-raise the first failure."""
-    for query in queries:
-        query.awaitTermination()
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait until every query has stopped.
+
+    A job's queries live and die together: when one fails, the others are
+    stopped and its error is raised, so a failing rejects query cannot go
+    unnoticed behind a healthy count query (or the other way round).
+    """
+    try:
+        while any(query.isActive for query in queries):
+            for query in queries:
+                if query.exception() is not None:
+                    raise query.exception()
+            next(query for query in queries if query.isActive).awaitTermination(poll_seconds)
+        for query in queries:
+            if query.exception() is not None:
+                raise query.exception()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def dropped_late_rows(query: StreamingQuery) -> int:

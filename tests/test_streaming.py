@@ -109,3 +109,21 @@ def test_streaming_job_can_stop_at_a_reject(spark, scratch):
     assert len(queries) == 1
     with pytest.raises(Exception, match="rejected message"):
         await_all(queries)
+
+
+def test_a_failing_query_stops_its_sibling(spark, scratch):
+    import pytest
+
+    topic = f"{scratch}/topic"
+    _write_file(spark, topic, 0, [(10, "a")])
+    queries = start_count_job(stream_messages(spark, topic), f"{scratch}/cp", _count_settings(scratch))
+    # A stand-in sibling that fails on its first batch.
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{scratch}/other")
+    failing = (
+        spark.readStream.schema("x int").parquet(f"{scratch}/other")
+        .selectExpr("raise_error('stand-in failure') AS y")
+        .writeStream.format("noop").option("checkpointLocation", f"{scratch}/cp-other").start()
+    )
+    with pytest.raises(Exception, match="stand-in failure"):
+        await_all([*queries, failing])
+    assert not any(q.isActive for q in queries)
