@@ -67,6 +67,7 @@ class HttpConnection:
         self._path = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
         self._conn = cls(parts.hostname, parts.port, timeout=settings.connect_timeout)
         self._settings = settings
+        self._errors = http.client.HTTPException
 
     def post(self, body: bytes, headers: dict) -> tuple[int | None, str | None]:
         try:
@@ -77,7 +78,7 @@ class HttpConnection:
             reply = self._conn.getresponse()
             text = reply.read().decode("utf-8", "replace")
             return reply.status, text if reply.status == 200 else None
-        except OSError:
+        except (OSError, self._errors):
             self._conn.close()
             return None, None
 

@@ -187,3 +187,14 @@ def test_envelope_for_one_count_row(spark):
         "account": "test-user", "password": "test-password", "database": "logs", "connect": "logs",
         "data": [{"count": 3, "end": 1704067210000, "remoteIp": "203.0.113.7", "start": 1704067230000}],
     }
+
+
+def test_http_connection_reports_unreachable_endpoint_as_no_reply():
+    from accesslens.sinks.http import HttpConnection
+
+    # Port 9 on the loopback address: nothing listens there, the connect is refused.
+    conn = HttpConnection(HttpSettings(url="http://127.0.0.1:9/insert", connect_timeout=1, read_timeout=1))
+    try:
+        assert conn.post(b"{}", {}) == (None, None)
+    finally:
+        conn.close()
