@@ -60,3 +60,25 @@ def test_buckets_stay_balanced_when_arrivals_burst(spark):
     for s, t in zip(seqs, times):
         assert got[s] == best
         best = t if best is None else max(best, t)
+
+
+def test_quantile_ranges_split_by_width(spark, monkeypatch):
+    from accesslens.operators import watermark
+
+    monkeypatch.setattr(watermark, "MAX_RANGES", 3)
+    rng = random.Random(5)
+    seqs = sorted(rng.sample(range(100_000), 900))
+    times = [rng.randint(0, 100_000) for _ in seqs]
+    df = spark.createDataFrame(list(zip(seqs, times)), "seq long, t long").select(
+        "seq", F.timestamp_millis("t").alias("timestamp")
+    )
+    buckets = watermark.seq_buckets(df, rows_per_bucket=50)
+    assert buckets.per_range > 1 and len(buckets.splits) == 4
+    assigned = {r.seq: r._bucket for r in buckets.assign(df).collect()}
+    ordered = [assigned[s] for s in seqs]
+    assert ordered == sorted(ordered) and len(set(ordered)) > 6
+    got = {r.seq: r.p for r in prior_max_time(df, buckets).select("seq", F.unix_millis("prior_max").alias("p")).collect()}
+    best = None
+    for s, t in zip(seqs, times):
+        assert got[s] == best
+        best = t if best is None else max(best, t)
