@@ -8,7 +8,7 @@ micro-batch exactly once against the query's checkpoint.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -51,3 +51,31 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     Delivery is at-least-once: a retried task may insert its rows again.
     """
     df.write.mode("append").jdbc(url, table, properties=properties or {})
+
+
+@dataclass(frozen=True)
+class JdbcTarget:
+    """A job output in a JDBC database table, created from the schema when missing.
+
+    Batch appends are one JDBC write; as a streaming output each micro-batch is
+    appended with ``foreachBatch``. Delivery is at-least-once: a replayed
+    micro-batch or retried task inserts its rows again, so give the table a
+    key the database can deduplicate on if that matters.
+    """
+
+    url: str
+    table: str
+    properties: dict = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        return self.table
+
+    def append(self, df: DataFrame) -> None:
+        append_jdbc(df, self.url, self.table, self.properties)
+
+    def read(self, spark) -> DataFrame:
+        return spark.read.jdbc(self.url, self.table, properties=self.properties)
+
+    def start_stream(self, writer: DataStreamWriter):
+        return writer.foreachBatch(lambda batch, batch_id: self.append(batch)).start()

@@ -126,3 +126,20 @@ def test_command_line_backfill_and_group_resume(spark, scratch, test_data_dir):
     archived = spark.read.parquet(f"{scratch}/archive")
     expected = over_tables.archive_from_group_offsets(spark, tables)
     assert archived.exceptAll(expected).count() == 0 and expected.exceptAll(archived).count() == 0
+
+
+def test_jdbc_target_appends_each_micro_batch(spark, scratch):
+    from accesslens.sinks.tables import JdbcTarget
+    from accesslens.sources.messages import stream_messages
+    from accesslens.streaming.jobs import await_all, start_archive_job
+
+    appended = []
+
+    class Recording(JdbcTarget):
+        def append(self, df):
+            appended.append(df.count())
+
+    messages_df(spark, GOLDEN).write.parquet(f"{scratch}/topic")
+    settings = ArchiveJobSettings(output=Recording("jdbc:none", "log_nginx_access_app"), rejects=Target.at(f"{scratch}/rejects"))
+    await_all(start_archive_job(stream_messages(spark, f"{scratch}/topic"), f"{scratch}/cp", settings, available_now=True))
+    assert sum(appended) == 9

@@ -127,3 +127,27 @@ def test_a_failing_query_stops_its_sibling(spark, scratch):
     with pytest.raises(Exception, match="stand-in failure"):
         await_all([*queries, failing])
     assert not any(q.isActive for q in queries)
+
+
+def test_smaller_batches_only_lose_rows(spark, tmp_path_factory):
+    import random
+
+    from accesslens.plans.jobs import ip_counts
+
+    rng = random.Random(17)
+    for example in range(3):
+        scratch = str(tmp_path_factory.mktemp(f"law{example}"))
+        evs = [(rng.randint(0, 400), rng.choice(["a", "b", "c, d", ""])) for _ in range(60)]
+        cuts = sorted(rng.sample(range(1, len(evs)), rng.randint(1, 5)))
+        topic, settings, seq = f"{scratch}/topic", _count_settings(scratch), 0
+        for lo, hi in zip([0, *cuts], [*cuts, len(evs)]):
+            seq = _write_file(spark, topic, seq, evs[lo:hi])
+        source = stream_messages(spark, topic, max_files_per_trigger=1)
+        await_all(start_count_job(source, f"{scratch}/cp", settings, available_now=True))
+        streamed = {(ip, s // 60): n for ip, n, s, _ in _emitted(spark, settings)}
+        batch_df = ip_counts(spark.read.parquet(topic)).select(
+            "remote_ip", "count", (F.unix_millis("start") / 1000 - 1704067200).cast("int").alias("s")
+        )
+        batch = {(r.remote_ip, r.s // 60): r["count"] for r in batch_df.collect()}
+        assert set(streamed) <= set(batch)
+        assert all(n <= batch[key] for key, n in streamed.items())
