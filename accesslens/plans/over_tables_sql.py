@@ -330,3 +330,21 @@ SELECT d.delay_seconds::BIGINT AS delay_seconds,
        (SELECT count(*) FROM margins) AS eligible_rows
 FROM delays d
 """
+
+# Wire JSON: json_merge_patch onto an empty object drops null fields, as the
+# Spark encoder does; keys keep the order given.
+ENCODE_IP_COUNTS = f"""
+SELECT remote_ip, start,
+       json_merge_patch('{{}}', json_object('remoteIp', remote_ip, 'count', "count",
+                                           'start', epoch_ms(start), 'end', epoch_ms("end")))::VARCHAR AS json
+FROM ({IP_COUNT_JOB})
+"""
+
+ENCODE_ACCESS_ROWS = f"""
+SELECT seq,
+       json_merge_patch('{{}}', json_object('@timestamp', epoch_ms(timestamp), 'url', url, 'status', status,
+                                           'domain', domain, 'remote_addr', remote_addr,
+                                           'request_body', request_body, 'request_uri', request_uri,
+                                           'xff', xff, 'remoteIp', remote_ip))::VARCHAR AS json
+FROM ({ARCHIVE_JOB})
+"""
