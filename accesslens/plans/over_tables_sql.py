@@ -348,3 +348,11 @@ SELECT seq,
                                            'xff', xff, 'remoteIp', remote_ip))::VARCHAR AS json
 FROM ({ARCHIVE_JOB})
 """
+
+# One row per envelope (the default): the envelope is the fixed header and the row.
+INSERT_ENVELOPES = f"""
+SELECT 'log_ip_count_reduce' AS target_table, 1 AS rows,
+       '{{"table":"log_ip_count_reduce","table_create_type":"auto","database":"logs","connect":"logs","data":['
+         || json || ']}}' AS envelope
+FROM ({ENCODE_IP_COUNTS})
+"""

@@ -42,6 +42,7 @@ PAIRS = {
     "late_rows_by_delay": sql.LATE_ROWS_BY_DELAY,
     "encode_ip_counts": sql.ENCODE_IP_COUNTS,
     "encode_access_rows": sql.ENCODE_ACCESS_ROWS,
+    "insert_envelopes": sql.INSERT_ENVELOPES,
 }
 
 
