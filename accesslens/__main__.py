@@ -61,6 +61,7 @@ def parse_args(argv=None):
     parser.add_argument("--delay", default="0 seconds")
     parser.add_argument("--trigger", default="5 seconds")
     parser.add_argument("--checkpoint", help="checkpoint folder of the streaming job")
+    parser.add_argument("--state-partitions", type=int, help="partitions of the window state (first run only)")
     parser.add_argument("--handover-group", help="first run only: start where this consumer group stopped")
     parser.add_argument("--group-offsets", help="stored offset commits (Parquet) for --handover-group")
     parser.add_argument("--consumer-groups", help="stored consumer groups (Parquet) for --handover-group")
@@ -133,7 +134,9 @@ def main(argv=None) -> None:
     output = _http_target(args, args.output or output_name) if args.http_url else _target(args.output or output_name)
     rejects = _target(args.rejects or rejects_name)
     if args.job == "count":
-        settings = CountJobSettings(args.window, args.delay, output, rejects, args.on_error, args.trigger)
+        settings = CountJobSettings(
+            args.window, args.delay, output, rejects, args.on_error, args.trigger, args.state_partitions
+        )
         run_batch, start_stream = run_count_job, start_count_job
     else:
         settings = ArchiveJobSettings(output, rejects, args.on_error, args.trigger)

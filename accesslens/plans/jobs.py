@@ -48,6 +48,9 @@ class CountJobSettings:
     rejects: Target = field(default_factory=lambda: Target(COUNT_REJECTS_TABLE))
     on_error: str = ON_ERROR_QUARANTINE
     trigger: str = "5 seconds"
+    # Partitions of the window state, fixed when the checkpoint is created;
+    # None keeps the session's spark.sql.shuffle.partitions.
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)

@@ -140,7 +140,11 @@ def ip_count_stream(spark: SparkSession, tables: str) -> DataFrame:
     """
     run = new_run_dir(spark, "count-stream")
     source = stored_topic_stream(spark, tables)
-    settings = CountJobSettings(output=Target.at(f"{run}/{COUNT_TABLE}"), rejects=Target.at(f"{run}/rejects"))
+    settings = CountJobSettings(
+        output=Target.at(f"{run}/{COUNT_TABLE}"),
+        rejects=Target.at(f"{run}/rejects"),
+        state_partitions=cores(spark),
+    )
     await_all(start_count_job(source, f"{run}/checkpoints", settings, available_now=True))
     return settings.output.read(spark)
 

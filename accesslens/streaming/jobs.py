@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 import logging
+from contextlib import contextmanager
 
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -62,6 +63,21 @@ def archive_stream(messages: DataFrame, settings: ArchiveJobSettings = ArchiveJo
     return archive_rows(decoded)
 
 
+@contextmanager
+def _shuffle_partitions(spark, partitions: int | None):
+    """Use ``partitions`` for queries started inside the block (a new checkpoint keeps it)."""
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
@@ -85,7 +101,8 @@ def start_count_job(
         .writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint_root}/counts")
     )
-    queries = [settings.output.start_stream(_trigger(counts, trigger))]
+    with _shuffle_partitions(messages.sparkSession, settings.state_partitions):
+        queries = [settings.output.start_stream(_trigger(counts, trigger))]
     if settings.on_error != ON_ERROR_FAIL:
         rejects = (
             count_rejects(decode_messages(messages, keep_value=True))

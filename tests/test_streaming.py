@@ -151,3 +151,19 @@ def test_smaller_batches_only_lose_rows(spark, tmp_path_factory):
         batch = {(r.remote_ip, r.s // 60): r["count"] for r in batch_df.collect()}
         assert set(streamed) <= set(batch)
         assert all(n <= batch[key] for key, n in streamed.items())
+
+
+def test_state_partitions_apply_to_the_new_checkpoint_only(spark, scratch):
+    from dataclasses import replace
+
+    topic = f"{scratch}/topic"
+    seq = _write_file(spark, topic, 0, [(10, "a")])
+    _write_file(spark, topic, seq, [(70, "b")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = replace(_count_settings(scratch), state_partitions=3)
+    source = stream_messages(spark, topic, max_files_per_trigger=1)
+    await_all(start_count_job(source, f"{scratch}/cp", settings, available_now=True))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert _emitted(spark, settings) == [("a", 1, 10, 10)]
+    state = os.listdir(f"{scratch}/cp/counts/state/0")
+    assert sorted(d for d in state if d.isdigit()) == ["0", "1", "2"]
