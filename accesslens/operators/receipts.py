@@ -1,4 +1,4 @@
-"""Did the insert endpoint accept a request? Judged from its logged reply.
+"""Did the insert endpoint accept a request? Decided from its logged reply.
 
 A request is accepted only when the reply has HTTP status 200 and its body
 is a JSON object whose ``code`` is the integer 200. Everything else was lost

@@ -172,7 +172,7 @@ clock AS (
          max(timestamp) OVER () AS final_watermark
   FROM decoded WHERE error IS NULL AND timestamp IS NOT NULL
 ),
-judged AS (
+assessed AS (
   SELECT seq, split_part(xff, ',', 1) AS remote_ip, timestamp, watermark, final_watermark,
          (epoch_ms(timestamp) // 60000 + 1) * 60000 AS window_end_ms,
          coalesce((epoch_ms(timestamp) // 60000 + 1) * 60000 <= epoch_ms(watermark), false) AS late
@@ -181,13 +181,13 @@ judged AS (
 
 LATE_ROWS = f"""
 WITH {DECODED_MESSAGES}, {LATENESS}
-SELECT seq, remote_ip, timestamp, watermark FROM judged WHERE late
+SELECT seq, remote_ip, timestamp, watermark FROM assessed WHERE late
 """
 
 IP_COUNT_PER_ROW_WATERMARK = f"""
 WITH {DECODED_MESSAGES}, {LATENESS}
 SELECT remote_ip, count(*) AS "count", arg_min(timestamp, seq) AS start, arg_max(timestamp, seq) AS "end"
-FROM judged
+FROM assessed
 WHERE NOT late AND window_end_ms <= epoch_ms(final_watermark)
 GROUP BY remote_ip, window_end_ms
 """
@@ -323,7 +323,7 @@ GROUP BY 1, 2, 3
 
 LATE_ROWS_BY_DELAY = f"""
 WITH {DECODED_MESSAGES}, {LATENESS},
-margins AS (SELECT epoch_ms(watermark) - window_end_ms AS margin_ms FROM judged),
+margins AS (SELECT epoch_ms(watermark) - window_end_ms AS margin_ms FROM assessed),
 delays AS (SELECT unnest([0, 5, 30, 60, 300, 600, 1800, 3600, 7200]) AS delay_seconds)
 SELECT d.delay_seconds::BIGINT AS delay_seconds,
        (SELECT count(*) FROM margins WHERE margin_ms >= d.delay_seconds * 1000) AS late_rows,

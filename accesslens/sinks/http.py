@@ -86,7 +86,7 @@ class HttpConnection:
         self._conn.close()
 
 
-def judge(status: int | None, body: str | None) -> str:
+def outcome_of_reply(status: int | None, body: str | None) -> str:
     """Outcome of one reply; the same rule as the reply-log receipts."""
     if status is None:
         return NO_REPLY
@@ -134,7 +134,7 @@ def _sender(settings: HttpSettings, connect):
                     began = time.monotonic()
                     for attempt in range(1, settings.attempts + 1):
                         status, text = conn.post(body, headers)
-                        outcome = judge(status, text)
+                        outcome = outcome_of_reply(status, text)
                         if outcome == ACCEPTED or attempt == settings.attempts:
                             break
                         time.sleep(settings.backoff * 2 ** (attempt - 1))

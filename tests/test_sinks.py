@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from accesslens.operators.envelopes import encode_access_rows, encode_ip_counts, insert_envelopes
-from accesslens.sinks.http import DeliveryError, HttpSettings, deliver, judge, post_envelopes, with_credentials
+from accesslens.sinks.http import DeliveryError, HttpSettings, deliver, outcome_of_reply, post_envelopes, with_credentials
 from accesslens.sinks.tables import Target
 
 
@@ -51,15 +51,15 @@ def test_envelopes_carry_every_row_once(spark, chunk):
     assert sorted(seen) == list(range(50))
 
 
-def test_judge_replies():
-    assert judge(200, '{"code":200}') == "accepted"
-    assert judge(200, ' {"code": 200, "x": 1} ') == "accepted"
-    assert judge(200, '{"code":"200"}') == "refused"
-    assert judge(200, "{}") == "refused"
-    assert judge(200, "<html>") == "unreadable"
-    assert judge(200, "") == "unreadable"
-    assert judge(201, '{"code":200}') == "http_error"
-    assert judge(None, None) == "no_reply"
+def test_reply_outcomes():
+    assert outcome_of_reply(200, '{"code":200}') == "accepted"
+    assert outcome_of_reply(200, ' {"code": 200, "x": 1} ') == "accepted"
+    assert outcome_of_reply(200, '{"code":"200"}') == "refused"
+    assert outcome_of_reply(200, "{}") == "refused"
+    assert outcome_of_reply(200, "<html>") == "unreadable"
+    assert outcome_of_reply(200, "") == "unreadable"
+    assert outcome_of_reply(201, '{"code":200}') == "http_error"
+    assert outcome_of_reply(None, None) == "no_reply"
 
 
 def test_credentials_are_spliced_at_send_time():
