@@ -57,6 +57,7 @@ def parse_args(argv=None):
     parser.add_argument("--output", help="table name, or a path (contains /) for Parquet")
     parser.add_argument("--rejects", help="rejects table name or path")
     parser.add_argument("--on-error", choices=[ON_ERROR_QUARANTINE, ON_ERROR_FAIL], default=ON_ERROR_QUARANTINE)
+    parser.add_argument("--loose-keys", action="store_true", help="accept keys differing only in case, _ or -")
     parser.add_argument("--window", default="1 minute")
     parser.add_argument("--delay", default="0 seconds")
     parser.add_argument("--trigger", default="5 seconds")
@@ -135,11 +136,12 @@ def main(argv=None) -> None:
     rejects = _target(args.rejects or rejects_name)
     if args.job == "count":
         settings = CountJobSettings(
-            args.window, args.delay, output, rejects, args.on_error, args.trigger, args.state_partitions
+            args.window, args.delay, output, rejects, args.on_error, args.trigger, args.state_partitions,
+            args.loose_keys,
         )
         run_batch, start_stream = run_count_job, start_count_job
     else:
-        settings = ArchiveJobSettings(output, rejects, args.on_error, args.trigger)
+        settings = ArchiveJobSettings(output, rejects, args.on_error, args.trigger, args.loose_keys)
         run_batch, start_stream = run_archive_job, start_archive_job
 
     if not args.stream:

@@ -70,6 +70,31 @@ def parse_message(value: Column) -> Column:
     return F.from_json(lenient_json_text(value), RAW_SCHEMA, JSON_OPTIONS)
 
 
+def normalized_key(key: Column | str) -> Column:
+    """A key compared loosely: lower case, without ``_`` and ``-``."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.translate(F.lower(key), "_-", "")
+
+
+def parse_message_loose(value: Column) -> Column:
+    """Parse message text into a struct like :func:`parse_message`, matching keys loosely.
+
+    Keys that differ from the expected ones only in case, ``_`` or ``-``
+    (``Remote-Addr`` for ``remote_addr``) are accepted; when several keys
+    match, the first one in the message wins. ``_corrupt_record`` is set for
+    anything that is not a JSON object.
+    """
+    entries = F.from_json(lenient_json_text(value), T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
+    fields = [F.get(F.map_values(F.map_filter(entries, _key_is(key))), 0).alias(key) for key, _ in WIRE_KEYS]
+    corrupt = F.when(entries.isNull(), value)
+    return F.when(F.trim(value) != F.lit(""), F.struct(*fields, corrupt.alias(CORRUPT_FIELD)))
+
+
+def _key_is(key: str):
+    wanted = F.lit(key.replace("_", "").replace("-", "").lower())
+    return lambda k, v: normalized_key(k) == wanted
+
+
 def event_time(text: Column, message: Column) -> Column:
     """Typed event time, cut to the millisecond; null when absent or unreadable.
 

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.functions.decode import CORRUPT_FIELD, event_time, parse_message, status_code
+from accesslens.functions.decode import (
+    CORRUPT_FIELD,
+    event_time,
+    parse_message,
+    parse_message_loose,
+    status_code,
+)
 from accesslens.schema import (
     ACCESS_COLUMNS,
     BAD_STATUS,
@@ -23,7 +29,7 @@ def drop_empty(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
 
 
-def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_value: bool = False, loose_keys: bool = False) -> DataFrame:
     """Decode message text into the nine typed fields plus ``error``.
 
     ``error`` is ``malformed_json`` unless the text is one JSON object, else
@@ -35,12 +41,14 @@ def decode_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     The message is parsed exactly once: the parsed struct is produced by a
     generator, which later filters on its fields cannot be pushed through, so
     the optimizer cannot copy the parser (or the event-time parsing) into
-    every predicate. Decoding is CPU-bound: read stored topics with
+    every predicate. With ``loose_keys``, keys that differ only in case, ``_``
+    or ``-`` are accepted too. Decoding is CPU-bound: read stored topics with
     ``read_messages(..., spread_to=...)`` so that a topic with few splits is
     decoded by all cores.
     """
+    parser = parse_message_loose if loose_keys else parse_message
     parsed = drop_empty(messages).select(
-        "seq", "value", F.explode(F.array(parse_message(F.col("value")))).alias("j")
+        "seq", "value", F.explode(F.array(parser(F.col("value")))).alias("j")
     )
     texts = [F.col("j").getField(key).alias(key) for key, _ in WIRE_KEYS]
     malformed = (

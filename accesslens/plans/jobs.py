@@ -51,6 +51,8 @@ class CountJobSettings:
     # Partitions of the window state, fixed when the checkpoint is created;
     # None keeps the session's spark.sql.shuffle.partitions.
     state_partitions: int | None = None
+    # Accept keys that differ only in case, "_" or "-".
+    loose_keys: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,7 @@ class ArchiveJobSettings:
     rejects: Target = field(default_factory=lambda: Target(ARCHIVE_REJECTS_TABLE))
     on_error: str = ON_ERROR_QUARANTINE
     trigger: str = "5 seconds"
+    loose_keys: bool = False
 
 
 def ip_counts(messages: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
@@ -80,7 +83,7 @@ def run_count_job(messages: DataFrame, settings: CountJobSettings = CountJobSett
     narrow map-only job (no shuffle) that writes the few unusable messages,
     the counts pass aggregates with one shuffle.
     """
-    decoded = decode_messages(messages, keep_value=True)
+    decoded = decode_messages(messages, keep_value=True, loose_keys=settings.loose_keys)
     if settings.on_error == ON_ERROR_FAIL:
         decoded = fail_on_reject(decoded, count_reject_reason(decoded))
     else:
@@ -90,7 +93,7 @@ def run_count_job(messages: DataFrame, settings: CountJobSettings = CountJobSett
 
 def run_archive_job(messages: DataFrame, settings: ArchiveJobSettings = ArchiveJobSettings()) -> None:
     """Run the archive job once over a stored topic and append its rows."""
-    decoded = decode_messages(messages, keep_value=True)
+    decoded = decode_messages(messages, keep_value=True, loose_keys=settings.loose_keys)
     if settings.on_error == ON_ERROR_FAIL:
         decoded = fail_on_reject(decoded, decoded["error"])
     else:

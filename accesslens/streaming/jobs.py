@@ -41,7 +41,7 @@ from accesslens.plans.jobs import ON_ERROR_FAIL, ArchiveJobSettings, CountJobSet
 
 def count_stream(messages: DataFrame, settings: CountJobSettings = CountJobSettings()) -> DataFrame:
     """The count job's windowed counts over a message stream (append mode)."""
-    decoded = decode_messages(messages)
+    decoded = decode_messages(messages, loose_keys=settings.loose_keys)
     if settings.on_error == ON_ERROR_FAIL:
         decoded = fail_on_reject(decoded, count_reject_reason(decoded))
     timed = decoded.filter(F.col("error").isNull() & F.col("timestamp").isNotNull())
@@ -57,7 +57,7 @@ def count_stream(messages: DataFrame, settings: CountJobSettings = CountJobSetti
 
 def archive_stream(messages: DataFrame, settings: ArchiveJobSettings = ArchiveJobSettings()) -> DataFrame:
     """The archive job's rows over a message stream."""
-    decoded = decode_messages(messages)
+    decoded = decode_messages(messages, loose_keys=settings.loose_keys)
     if settings.on_error == ON_ERROR_FAIL:
         decoded = fail_on_reject(decoded, F.col("error"))
     return archive_rows(decoded)
@@ -105,7 +105,7 @@ def start_count_job(
         queries = [settings.output.start_stream(_trigger(counts, trigger))]
     if settings.on_error != ON_ERROR_FAIL:
         rejects = (
-            count_rejects(decode_messages(messages, keep_value=True))
+            count_rejects(decode_messages(messages, keep_value=True, loose_keys=settings.loose_keys))
             .writeStream.outputMode("append")
             .option("checkpointLocation", f"{checkpoint_root}/rejects")
         )
@@ -129,7 +129,7 @@ def start_archive_job(
     queries = [settings.output.start_stream(_trigger(rows, trigger))]
     if settings.on_error != ON_ERROR_FAIL:
         rejects = (
-            archive_rejects(decode_messages(messages, keep_value=True))
+            archive_rejects(decode_messages(messages, keep_value=True, loose_keys=settings.loose_keys))
             .writeStream.outputMode("append")
             .option("checkpointLocation", f"{checkpoint_root}/rejects")
         )
@@ -145,11 +145,14 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
     unnoticed behind a healthy count query (or the other way round).
     """
     try:
-        while any(query.isActive for query in queries):
+        while True:
             for query in queries:
                 if query.exception() is not None:
                     raise query.exception()
-            next(query for query in queries if query.isActive).awaitTermination(poll_seconds)
+            active = [query for query in queries if query.isActive]
+            if not active:
+                break
+            active[0].awaitTermination(poll_seconds)
         for query in queries:
             if query.exception() is not None:
                 raise query.exception()

@@ -175,3 +175,15 @@ def test_decoder_matches_a_json_model(spark, records):
                             ("request_body", "request_body"), ("request_uri", "request_uri"),
                             ("xff", "xff"), ("remoteIp", "remote_ip")]:
             assert row[column] == _expected_text(record.get(key)), (key, record)
+
+
+def test_loose_keys_are_opt_in(spark):
+    # Made-up message whose keys differ from the usual ones in case and separators.
+    values = ['{"@timestamp":"2024-01-01T00:00:20Z","URL":"/x","Remote-Addr":"r","XFF":"a, b","remote_ip":"c","Status":"404"}']
+    exact = decode_messages(messages_df(spark, values)).first()
+    assert (exact.url, exact.remote_addr, exact.xff, exact.remote_ip, exact.status) == (None, None, None, None, None)
+    loose = decode_messages(messages_df(spark, values), loose_keys=True).first()
+    assert (loose.url, loose.remote_addr, loose.xff, loose.remote_ip, loose.status) == ("/x", "r", "a, b", "c", 404)
+    broken = decode_messages(messages_df(spark, GOLDEN), loose_keys=True).filter("error IS NOT NULL")
+    assert {r.seq: r.error for r in broken.collect()} == {
+        11: "bad_status", 12: "bad_timestamp", 13: "malformed_json", 14: "malformed_json"}
