@@ -198,3 +198,24 @@ def test_http_connection_reports_unreachable_endpoint_as_no_reply():
         assert conn.post(b"{}", {}) == (None, None)
     finally:
         conn.close()
+
+
+def test_refused_streaming_delivery_stops_the_job(spark, scratch):
+    from dataclasses import replace
+
+    from accesslens.plans.jobs import CountJobSettings
+    from accesslens.sinks.http import HttpTarget
+    from accesslens.sources.messages import stream_messages
+    from accesslens.streaming.jobs import await_all, start_count_job
+    from tests.test_streaming import FILES, _write_file
+
+    topic, seq = f"{scratch}/topic", 0
+    for evs in FILES[:2]:
+        seq = _write_file(spark, topic, seq, evs)
+    target = HttpTarget(replace(SETTINGS, attempts=2), "log_ip_count_reduce", "logs", encode_ip_counts,
+                        connect=_RefusingEndpoint)
+    settings = CountJobSettings(output=target, rejects=Target.at(f"{scratch}/rejects"))
+    queries = start_count_job(stream_messages(spark, topic), f"{scratch}/cp", settings, available_now=True)
+    with pytest.raises(Exception, match="not accepted"):
+        await_all(queries)
+    assert not any(q.isActive for q in queries)
