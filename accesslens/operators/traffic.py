@@ -117,7 +117,9 @@ def top_clients(counts: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
     the final ranking sees at most ``k * salts`` rows per hour. The result is
     exact: a client in the hour's top ``k`` is in its group's top ``k``.
     """
-    per_hour = counts.groupBy(F.date_trunc("hour", "start").alias("hour"), "remote_ip").agg(
+    # Hours aligned to the epoch (UTC), whatever the session's time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("start") / 3600) * 3600)
+    per_hour = counts.groupBy(hour.alias("hour"), "remote_ip").agg(
         F.sum("count").alias("requests"),
         F.max("count").alias("peak_per_window"),
         F.count(F.lit(1)).alias("active_windows"),

@@ -152,3 +152,19 @@ def test_client_ip_matches_the_split_rule(spark, headers):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(headers)], "i int, xff string")
     got = {r.i: r.ip for r in df.select("i", client_ip(F.col("xff")).alias("ip")).collect()}
     assert got == {i: _first_hop(x) for i, x in enumerate(headers)}
+
+
+def test_top_clients_hours_are_utc_in_any_session_zone(spark):
+    from accesslens.operators.traffic import top_clients
+
+    counts = spark.createDataFrame(
+        [("a", dt.datetime(2024, 1, 1, 10, 20), 3), ("b", dt.datetime(2024, 1, 1, 10, 40), 2)],
+        "remote_ip string, start timestamp, count bigint",
+    ).withColumn("end", F.col("start"))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        hours = {r.h for r in top_clients(counts).select(F.unix_seconds("hour").alias("h")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert hours == {int(dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc).timestamp())}
