@@ -9,7 +9,9 @@ from accesslens.functions.client_ip import client_ip, usable_xff
 from accesslens.functions.decode import (
     event_time,
     lenient_json_text,
+    normalized_key,
     parse_message,
+    parse_message_loose,
     status_code,
 )
 from accesslens.functions.wire import access_row_json, ip_count_json
@@ -20,7 +22,9 @@ __all__ = [
     "event_time",
     "ip_count_json",
     "lenient_json_text",
+    "normalized_key",
     "parse_message",
+    "parse_message_loose",
     "status_code",
     "usable_xff",
 ]
