@@ -54,6 +54,7 @@ def parse_args(argv=None):
     parser.add_argument("--topic", help="Kafka topic")
     parser.add_argument("--starting-offsets", default="latest", help="first run only: latest, earliest or JSON")
     parser.add_argument("--stream", action="store_true", help="run as a streaming query")
+    parser.add_argument("--available-now", action="store_true", help="stream what is there, then stop")
     parser.add_argument("--output", help="table name, or a path (contains /) for Parquet")
     parser.add_argument("--rejects", help="rejects table name or path")
     parser.add_argument("--on-error", choices=[ON_ERROR_QUARANTINE, ON_ERROR_FAIL], default=ON_ERROR_QUARANTINE)
@@ -170,7 +171,7 @@ def main(argv=None) -> None:
         source = stream_messages(spark, args.messages)
     checkpoint = args.checkpoint or f"{shared_dir(spark)}/accesslens-{args.job}-job"
     spark.streams.addListener(LateRowsReporter())
-    await_all(start_stream(source, checkpoint, settings))
+    await_all(start_stream(source, checkpoint, settings, available_now=args.available_now))
 
 
 if __name__ == "__main__":

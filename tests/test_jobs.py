@@ -143,3 +143,15 @@ def test_jdbc_target_appends_each_micro_batch(spark, scratch):
     settings = ArchiveJobSettings(output=Recording("jdbc:none", "log_nginx_access_app"), rejects=Target.at(f"{scratch}/rejects"))
     await_all(start_archive_job(stream_messages(spark, f"{scratch}/topic"), f"{scratch}/cp", settings, available_now=True))
     assert sum(appended) == 9
+
+
+def test_command_line_streams_a_folder(spark, scratch):
+    from accesslens.__main__ import main
+
+    messages_df(spark, GOLDEN).write.parquet(f"{scratch}/topic")
+    main(["count", "--stream", "--available-now", "--messages", f"{scratch}/topic",
+          "--output", f"{scratch}/counts", "--rejects", f"{scratch}/rejects", "--checkpoint", f"{scratch}/cp"])
+    # The newest window (00:01) stays open; the two closed ones are appended.
+    counts = sorted((r.remote_ip, r["count"]) for r in spark.read.parquet(f"{scratch}/counts").collect())
+    assert counts == [("", 1), ("-", 1), ("203.0.113.7", 3)]
+    assert spark.read.parquet(f"{scratch}/rejects").count() == 5
