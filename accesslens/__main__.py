@@ -67,13 +67,17 @@ def parse_args(argv=None):
     parser.add_argument("--handover-group", help="first run only: start where this consumer group stopped")
     parser.add_argument("--group-offsets", help="stored offset commits (Parquet) for --handover-group")
     parser.add_argument("--consumer-groups", help="stored consumer groups (Parquet) for --handover-group")
-    parser.add_argument("--partitions", type=int, help="number of topic partitions (uncommitted ones use the reset policy)")
+    parser.add_argument(
+        "--partitions", type=int, help="number of topic partitions (uncommitted ones use the reset policy)"
+    )
     parser.add_argument("--http-url", help="deliver the output to this HTTP insert endpoint instead of a table")
     parser.add_argument("--database", default="default", help="database named in each insert request")
     parser.add_argument("--chunk", type=int, default=1, help="rows per insert request")
     parser.add_argument("--token-env", default="ACCESSLENS_TOKEN", help="environment variable holding the bearer token")
     parser.add_argument("--account-env", default="ACCESSLENS_ACCOUNT", help="environment variable holding the account")
-    parser.add_argument("--password-env", default="ACCESSLENS_PASSWORD", help="environment variable holding the password")
+    parser.add_argument(
+        "--password-env", default="ACCESSLENS_PASSWORD", help="environment variable holding the password"
+    )
     return parser.parse_args(argv)
 
 

@@ -101,6 +101,8 @@ def run_archive_job(messages: DataFrame, settings: ArchiveJobSettings = ArchiveJ
     settings.output.append(archive_rows(decoded))
 
 
-def run_backfill(archive_rows_df: DataFrame, output: Target = Target(COUNT_TABLE), window: str = DEFAULT_WINDOW) -> None:
+def run_backfill(
+    archive_rows_df: DataFrame, output: Target = Target(COUNT_TABLE), window: str = DEFAULT_WINDOW
+) -> None:
     """Backfill per-client window counts from the typed archive into ``output``."""
     output.append(count_from_archive(archive_rows_df, window))

@@ -187,7 +187,9 @@ class LateRowsReporter(StreamingQueryListener):
         progress = event.progress
         dropped = sum(op.numRowsDroppedByWatermark or 0 for op in progress.stateOperators)
         if dropped:
-            self.log.warning("query %s batch %s dropped %d late rows", progress.name or progress.id, progress.batchId, dropped)
+            self.log.warning(
+                "query %s batch %s dropped %d late rows", progress.name or progress.id, progress.batchId, dropped
+            )
 
     def onQueryIdle(self, event):
         pass
