@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from accesslens.operators.receipts import insert_receipts, outcome_summary
 from accesslens.sources.offsets import group_lag, newest_commits, unread_messages
 
@@ -86,3 +89,31 @@ def test_handover_offsets_for_kafka(spark):
     assert latest[2] == -1
     options = kafka_options("b:9092", "t", offsets)
     assert options["startingOffsets"] == '{"t": {"0": 13, "1": 20, "2": -2}}'
+
+_commit_lists = st.lists(
+    st.tuples(st.sampled_from(["g", "h"]), st.integers(0, 2), st.integers(8, 16), st.integers(0, 3)),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_commit_lists, st.sampled_from(["earliest", "latest", None]))
+def test_positions_and_backlog_match_a_model(spark, commits, reset):
+    rows = [(i, g, "t", p, o, T0 + dt.timedelta(seconds=s)) for i, (g, p, o, s) in enumerate(commits)]
+    offsets_df = spark.createDataFrame(rows, "commit_id bigint, group_id string, topic string, kafka_partition int, committed_offset bigint, committed_at timestamp")
+    newest = {}
+    for _, g, _, p, o, at in rows:
+        key = (g, p)
+        if key not in newest or (at, o) > newest[key]:
+            newest[key] = (at, o)
+    lag = {(r.group_id, r.kafka_partition): r.lag for r in group_lag(offsets_df, _messages(spark)).collect()}
+    assert lag == {key: sum(1 for o in range(10, 15) if o >= off) for key, (_, off) in newest.items()}
+    unread = unread_messages(_messages(spark), offsets_df, _groups(spark, reset), "g").collect()
+    expected = []
+    for p in range(3):
+        if ("g", p) in newest:
+            expected += [(p, o) for o in range(10, 15) if o >= newest[("g", p)][1]]
+        elif reset == "earliest":
+            expected += [(p, o) for o in range(10, 15)]
+    assert sorted((r.kafka_partition, r.kafka_offset) for r in unread) == sorted(expected)
