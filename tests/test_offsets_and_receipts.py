@@ -1,6 +1,7 @@
 """Consumer-group positions, backlog, and insert receipts on small made-up tables."""
 
 import datetime as dt
+import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -117,3 +118,28 @@ def test_positions_and_backlog_match_a_model(spark, commits, reset):
         elif reset == "earliest":
             expected += [(p, o) for o in range(10, 15)]
     assert sorted((r.kafka_partition, r.kafka_offset) for r in unread) == sorted(expected)
+
+
+_bodies = st.one_of(
+    st.none(),
+    st.sampled_from(["", "   ", "<html>error</html>", "[200]", "null", "200", '{"code":200', "{}"]),
+    st.builds(
+        lambda code, extra, pad: pad + json.dumps({"code": code, **extra}) + pad,
+        st.one_of(st.just(200), st.integers(100, 599), st.just("200"), st.just(200.0), st.booleans(), st.none()),
+        st.dictionaries(st.sampled_from(["msg", "rows"]), st.integers(0, 9), max_size=2),
+        st.sampled_from(["", " ", "\n"]),
+    ),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([200, 201, 500, None]), _bodies), min_size=1, max_size=30))
+def test_reply_log_and_sender_agree(spark, replies):
+    from pyspark.sql import functions as F
+
+    from accesslens.operators.receipts import reply_outcome
+    from accesslens.sinks.http import outcome_of_reply
+
+    df = spark.createDataFrame([(i, s, b) for i, (s, b) in enumerate(replies)], "i int, status int, body string")
+    got = {r.i: r.o for r in df.select("i", reply_outcome(F.col("status"), F.col("body")).alias("o")).collect()}
+    assert got == {i: outcome_of_reply(s, b) for i, (s, b) in enumerate(replies)}
