@@ -167,3 +167,12 @@ def test_state_partitions_apply_to_the_new_checkpoint_only(spark, scratch):
     assert _emitted(spark, settings) == [("a", 1, 10, 10)]
     state = os.listdir(f"{scratch}/cp/counts/state/0")
     assert sorted(d for d in state if d.isdigit()) == ["0", "1", "2"]
+
+
+def test_streaming_archive_into_catalog_tables(spark, scratch):
+    topic = f"{scratch}/topic"
+    _write_file(spark, topic, 0, [(30, "a"), (10, None), (5, ",")])
+    settings = ArchiveJobSettings(output=Target("stream_archive_rows"), rejects=Target("stream_archive_rejects"))
+    await_all(start_archive_job(stream_messages(spark, topic), f"{scratch}/cp", settings, available_now=True))
+    assert sorted(r.seq for r in spark.table("stream_archive_rows").collect()) == [1, 2, 3]
+    assert spark.table("stream_archive_rejects").count() == 0
