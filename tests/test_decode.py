@@ -56,6 +56,7 @@ def test_golden_lines(spark):
 
 
 def test_more_broken_shapes(spark):
+    # Made-up messages, most of them broken on purpose.
     values = [
         "   ",
         '["not", "an", "object"]',
@@ -112,6 +113,7 @@ def test_numbers_in_any_json_form_are_epoch_millis(spark):
 
 
 def test_drop_empty_keeps_blank_and_broken(spark):
+    # Made-up messages, broken on purpose.
     df = messages_df(spark, [None, "", "   ", "null", "{broken"])
     assert sorted(r.seq for r in drop_empty(df).collect()) == [3, 4, 5]
 

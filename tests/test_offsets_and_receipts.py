@@ -54,6 +54,7 @@ def test_group_lag(spark):
 
 def test_receipts(spark):
     sent = T0
+    # Made-up reply log, with broken and refused replies on purpose.
     rows = [
         (1, "log_ip_count_reduce", sent, 1, 200, '{"code":200}'),
         (1, "log_ip_count_reduce", sent, 1, 200, '{"code":200}'),  # logged twice
@@ -120,6 +121,7 @@ def test_positions_and_backlog_match_a_model(spark, commits, reset):
     assert sorted((r.kafka_partition, r.kafka_offset) for r in unread) == sorted(expected)
 
 
+# Made-up reply bodies, many of them broken on purpose.
 _bodies = st.one_of(
     st.none(),
     st.sampled_from(["", "   ", "<html>error</html>", "[200]", "null", "200", '{"code":200', "{}"]),

@@ -52,6 +52,7 @@ def test_envelopes_carry_every_row_once(spark, chunk):
 
 
 def test_reply_outcomes():
+    # Made-up replies.
     assert outcome_of_reply(200, '{"code":200}') == "accepted"
     assert outcome_of_reply(200, ' {"code": 200, "x": 1} ') == "accepted"
     assert outcome_of_reply(200, '{"code":"200"}') == "refused"

@@ -82,6 +82,7 @@ def test_archive_restart_writes_each_row_once(spark, scratch):
     topic = f"{scratch}/topic"
     settings = ArchiveJobSettings(output=Target.at(f"{scratch}/archive"), rejects=Target.at(f"{scratch}/rejects"))
     seq = _write_file(spark, topic, 0, [(30, "a"), (10, None)])
+    # Made-up messages below; one is broken on purpose.
     await_all(start_archive_job(stream_messages(spark, topic), f"{scratch}/cp", settings, available_now=True))
     _write_file(spark, topic, seq, [(5, "b")])
     spark.createDataFrame(
