@@ -8,6 +8,8 @@ like the live topic.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +86,6 @@ def kafka_options(
     """
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
     if isinstance(starting_offsets, dict):
-        import json
-
         starting_offsets = json.dumps({topic: {str(p): int(o) for p, o in starting_offsets.items()}})
     options["startingOffsets"] = starting_offsets or "latest"
     options.update(extra or {})
@@ -135,4 +135,13 @@ def read_kafka(
         reader = spark.readStream.format("kafka").options(**options)
     else:
         reader = spark.read.format("kafka").options(**options)
-    return kafka_records_to_messages(reader.load())
+    try:
+        records = reader.load()
+    except Exception as error:
+        if "kafka" in str(error).lower() and "data source" in str(error).lower():
+            raise RuntimeError(
+                "the Spark Kafka connector (spark-sql-kafka-0-10) is not on the classpath; "
+                "add it with --packages or spark.jars.packages"
+            ) from error
+        raise
+    return kafka_records_to_messages(records)

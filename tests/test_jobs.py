@@ -155,3 +155,10 @@ def test_command_line_streams_a_folder(spark, scratch):
     counts = sorted((r.remote_ip, r["count"]) for r in spark.read.parquet(f"{scratch}/counts").collect())
     assert counts == [("", 1), ("-", 1), ("203.0.113.7", 3)]
     assert spark.read.parquet(f"{scratch}/rejects").count() == 5
+
+
+def test_missing_kafka_connector_is_named(spark):
+    from accesslens.sources.messages import read_kafka
+
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        read_kafka(spark, "broker.invalid:9092", "nginx-access-log")
