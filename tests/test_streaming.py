@@ -177,3 +177,18 @@ def test_streaming_archive_into_catalog_tables(spark, scratch):
     await_all(start_archive_job(stream_messages(spark, topic), f"{scratch}/cp", settings, available_now=True))
     assert sorted(r.seq for r in spark.table("stream_archive_rows").collect()) == [1, 2, 3]
     assert spark.table("stream_archive_rejects").count() == 0
+
+
+def test_topic_reads_the_same_as_batch_and_as_stream(spark, scratch, test_data_dir):
+    from accesslens.plans import over_tables
+
+    tables = f"{test_data_dir}/sf0.001"
+    query = (
+        over_tables.stored_topic_stream(spark, tables)
+        .writeStream.format("parquet").option("path", f"{scratch}/copy")
+        .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+    )
+    await_all([query])
+    streamed = spark.read.parquet(f"{scratch}/copy")
+    batch = over_tables.log_source(spark, tables)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
