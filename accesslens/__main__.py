@@ -18,6 +18,7 @@ its checkpoint under ``--checkpoint`` (default: a folder under
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from accesslens.plans.jobs import (
     ON_ERROR_FAIL,
@@ -103,9 +104,19 @@ def run_report(argv) -> None:
     parser.add_argument("name", choices=names)
     parser.add_argument("--tables", required=True, help="folder of stored tables")
     parser.add_argument("--output", required=True, help="Parquet folder to write (must not exist)")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="report parameter, e.g. delay='30 seconds', k=20 or group=log-save-group",
+    )
     args = parser.parse_args(argv)
+    report = getattr(over_tables, args.name)
+    params = {}
+    for item in args.param:
+        name, _, value = item.partition("=")
+        default = inspect.signature(report).parameters[name].default
+        params[name] = type(default)(value) if default is not None else value
     spark = build_session(app_name=f"accesslens-{args.name}")
-    getattr(over_tables, args.name)(spark, args.tables).write.parquet(args.output)
+    report(spark, args.tables, **params).write.parquet(args.output)
 
 
 def run_backfill_command(argv) -> None:

@@ -162,3 +162,12 @@ def test_missing_kafka_connector_is_named(spark):
 
     with pytest.raises(RuntimeError, match="spark-sql-kafka"):
         read_kafka(spark, "broker.invalid:9092", "nginx-access-log")
+
+
+def test_report_parameters_from_the_command_line(spark, scratch, test_data_dir):
+    from accesslens.__main__ import main
+
+    main(["report", "top_clients", "--tables", f"{test_data_dir}/sf0.001", "--output", f"{scratch}/top",
+          "--param", "k=2"])
+    ranks = {r["rank"] for r in spark.read.parquet(f"{scratch}/top").collect()}
+    assert ranks == {1, 2}
