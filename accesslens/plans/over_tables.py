@@ -16,6 +16,7 @@ from accesslens.operators import envelopes as env
 from accesslens.operators import receipts as rec
 from accesslens.operators import traffic
 from accesslens.operators import watermark as wm
+from accesslens.operators.traffic import DEFAULT_WINDOW
 from accesslens.plans.jobs import ArchiveJobSettings, CountJobSettings, archive, ip_counts
 from accesslens.schema import ACCESS_SCHEMA, COUNT_TABLE
 from accesslens.session import cores, new_run_dir
@@ -112,9 +113,9 @@ def archive_stream(spark: SparkSession, tables: str) -> DataFrame:
 # The count job.
 
 
-def ip_count_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Requests per client IP per event-time minute."""
-    return ip_counts(messages_to_decode(spark, tables))
+def ip_count_job(spark: SparkSession, tables: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """Requests per client IP per event-time window (default one minute)."""
+    return ip_counts(messages_to_decode(spark, tables), window)
 
 
 def ip_count_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,9 +150,9 @@ def ip_count_stream(spark: SparkSession, tables: str) -> DataFrame:
     return settings.output.read(spark)
 
 
-def ip_count_from_archive(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-client minute counts backfilled from the typed archive."""
-    return traffic.count_from_archive(access_archive(spark, tables))
+def ip_count_from_archive(spark: SparkSession, tables: str, window: str = DEFAULT_WINDOW) -> DataFrame:
+    """Per-client window counts (default one minute) backfilled from the typed archive."""
+    return traffic.count_from_archive(access_archive(spark, tables), window)
 
 
 def top_clients(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:

@@ -168,3 +168,15 @@ def test_top_clients_hours_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert hours == {int(dt.datetime(2024, 1, 1, 10, tzinfo=dt.timezone.utc).timestamp())}
+
+
+def test_window_length_is_a_parameter(spark, test_data_dir):
+    from accesslens.plans import over_tables
+
+    tables = f"{test_data_dir}/sf0.001"
+    minute = over_tables.ip_count_job(spark, tables)
+    hour = over_tables.ip_count_job(spark, tables, window="1 hour")
+    total = minute.agg(F.sum("count")).first()[0]
+    assert hour.agg(F.sum("count")).first()[0] == total
+    assert hour.count() < minute.count()
+    assert all(r.start.hour == r.end.hour for r in hour.collect())
