@@ -161,3 +161,37 @@ def status_mix(archive: DataFrame, window: str = DEFAULT_WINDOW) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("requests"))
         .select("domain", F.col("window.start").alias("minute"), "status_class", "requests")
     )
+
+
+def client_activity(archive: DataFrame) -> DataFrame:
+    """Per client and UTC day: requests, active minutes, first and last seen, sites.
+
+    Clients come from ``xff`` as in the counts; rows without an event time or a
+    usable header are left out. Sites are domains, case-folded; a missing
+    domain is not a site. Distinct minutes and sites are counted by first
+    reducing to one row per (client, day, minute, site) on the map side, so a
+    very busy client never becomes one huge group.
+    """
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 86400) * 86400)
+    minute = F.floor(F.unix_seconds("timestamp") / 60)
+    slots = (
+        archive.filter(F.col("timestamp").isNotNull() & usable_xff(F.col("xff")))
+        .groupBy(
+            client_ip(F.col("xff")).alias("remote_ip"),
+            day.alias("day"),
+            minute.alias("minute"),
+            F.lower("domain").alias("site"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+        )
+    )
+    return slots.groupBy("remote_ip", "day").agg(
+        F.sum("requests").alias("requests"),
+        F.count_distinct("minute").alias("active_minutes"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count_distinct("site").alias("sites"),
+    )

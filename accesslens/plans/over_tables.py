@@ -165,6 +165,11 @@ def status_mix(spark: SparkSession, tables: str) -> DataFrame:
     return traffic.status_mix(access_archive(spark, tables))
 
 
+def client_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per client and UTC day: requests, active minutes, first and last seen, sites."""
+    return traffic.client_activity(access_archive(spark, tables))
+
+
 # Arrival-order clock.
 
 
@@ -264,7 +269,7 @@ REPORTS = (
     "log_source", "drop_empty", "decode_access_log", "client_ip",
     "archive_job", "archive_rejects", "archive_from_group_offsets", "archive_stream",
     "ip_count_job", "ip_count_rejects", "reject_summary", "ip_count_from_group_offsets",
-    "ip_count_stream", "ip_count_from_archive", "top_clients", "status_mix",
+    "ip_count_stream", "ip_count_from_archive", "top_clients", "status_mix", "client_activity",
     "event_time_watermark", "late_rows", "ip_count_per_row_watermark", "late_rows_by_delay",
     "access_entity", "archive_client_ip", "resume_from_group_offsets", "group_lag",
     "encode_ip_counts", "encode_access_rows", "insert_envelopes",

@@ -356,3 +356,16 @@ SELECT 'log_ip_count_reduce' AS target_table, 1 AS rows,
          || json || ']}}' AS envelope
 FROM ({ENCODE_IP_COUNTS})
 """
+
+CLIENT_ACTIVITY = f"""
+SELECT split_part(xff, ',', 1) AS remote_ip,
+       make_timestamp((epoch_ms(timestamp) // 86400000) * 86400000 * 1000) AS day,
+       count(*) AS requests,
+       count(DISTINCT epoch_ms(timestamp) // 60000) AS active_minutes,
+       min(timestamp) AS first_seen,
+       max(timestamp) AS last_seen,
+       count(DISTINCT lower(domain)) AS sites
+FROM ({ARCHIVE_ROWS})
+WHERE timestamp IS NOT NULL AND {USABLE_XFF}
+GROUP BY 1, 2
+"""

@@ -40,6 +40,7 @@ PAIRS = {
     "top_clients": sql.TOP_CLIENTS,
     "status_mix": sql.STATUS_MIX,
     "late_rows_by_delay": sql.LATE_ROWS_BY_DELAY,
+    "client_activity": sql.CLIENT_ACTIVITY,
     "encode_ip_counts": sql.ENCODE_IP_COUNTS,
     "encode_access_rows": sql.ENCODE_ACCESS_ROWS,
     "insert_envelopes": sql.INSERT_ENVELOPES,
