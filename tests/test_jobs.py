@@ -171,3 +171,16 @@ def test_report_parameters_from_the_command_line(spark, scratch, test_data_dir):
           "--param", "k=2"])
     ranks = {r["rank"] for r in spark.read.parquet(f"{scratch}/top").collect()}
     assert ranks == {1, 2}
+
+
+def test_every_report_can_be_run_by_name():
+    import inspect
+
+    from accesslens.plans import over_tables
+
+    helpers = {"table", "messages", "messages_to_decode", "stored_topic_stream", "access_archive"}
+    reports = {
+        name for name, fn in inspect.getmembers(over_tables, inspect.isfunction)
+        if fn.__module__ == over_tables.__name__ and not name.startswith("_") and name not in helpers
+    }
+    assert reports == set(over_tables.REPORTS)
