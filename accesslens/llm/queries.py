@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from accesslens.llm.decontaminate import contaminated
 from accesslens.llm.impact_search import top_matches, whole_vectors
 from accesslens.llm.jaccard_join import jaccard_components
 from accesslens.llm.language import identify, learn_languages
+from accesslens.llm.pieces import decode, encode, load_pieces
 from accesslens.llm.quality import learn_quality, quality_scores
 from accesslens.llm.repeats import without_repeats
 from accesslens.llm.url_rules import url_verdicts
@@ -70,3 +73,16 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     model = learn_quality(docs, labels.filter(~held_out))
     found = quality_scores(docs.select("doc_id", "text"), model).select("row.doc_id", "score")
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """The best segmentations of every document into vocabulary pieces, and whether the pieces spell it again.
+
+    ``model`` is the path of a SentencePiece model file, by default the one in the folder TOKENIZER_DIR.
+    """
+    pieces = load_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = table(spark, tables, "documents")
+    checksum = F.xxhash64(F.coalesce("text", F.lit("")))
+    encoded = encode(docs.select("doc_id", "text", checksum.alias("checksum")), pieces)
+    intact = (checksum == F.col("row.checksum")).alias("intact")
+    return decode(encoded, pieces).select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces", "score", "others", intact)
