@@ -11,6 +11,7 @@ from accesslens.llm.decontaminate import contaminated
 from accesslens.llm.impact_search import top_matches, whole_vectors
 from accesslens.llm.jaccard_join import jaccard_components
 from accesslens.llm.language import identify, learn_languages
+from accesslens.llm.ngram_model import learn_grams, score_texts
 from accesslens.llm.pieces import decode, encode, load_pieces
 from accesslens.llm.quality import learn_quality, quality_scores
 from accesslens.llm.repeats import without_repeats
@@ -86,3 +87,11 @@ def document_pieces(spark: SparkSession, tables: str, model: str | None = None)
     encoded = encode(docs.select("doc_id", "text", checksum.alias("checksum")), pieces)
     intact = (checksum == F.col("row.checksum")).alias("intact")
     return decode(encoded, pieces).select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces", "score", "others", intact)
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document with an n-gram model of those outside the held-out fifth."""
+    docs = table(spark, tables, "documents")
+    held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
+    found = score_texts(docs, learn_grams(docs.filter(~held_out))).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
