@@ -16,7 +16,9 @@ therefore looks at prefixes only:
    copies with as many comparisons as they have members.
 4. Pairs: groups that share a shingle but are not yet connected are compared
    member by member, unless size and position show that they cannot link.
-5. Every link is verified on the whole sets, and components follow from links.
+5. Candidates whose sets fall too differently into a few hundred hash buckets
+   cannot link. The others are verified on their whole sets, and components
+   follow from the links.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from accesslens.llm.staging import add_up, components, may_hold, membership, sta
 from accesslens.llm.text import mix, shingle_hashes, slabs, word_hashes
 
 PLACES = 1 << 20
+BUCKETS = 256
 #: Linked sets of sizes m and n share at least 3/7 of m + n shingles, which is a similarity of 3/4.
 ENOUGH = "7 * {shared} >= 3 * ({m} + {n})"
 
@@ -54,7 +57,7 @@ def digest(own: np.ndarray) -> bytes:
 
 
 def signatures(texts: DataFrame, width: int) -> DataFrame:
-    """``id``, set size ``n``, ``digest`` of the set and ``prefix`` of every text."""
+    """``id``, set size ``n``, ``digest`` of the set, its ``buckets`` (counts by hash) and ``prefix`` of every text."""
 
     def fill(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for slab in slabs(batch.column(1)):
@@ -66,12 +69,13 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, buckets, prefixes = [], [], [], []
             for own in shingle_sets(batch, width):
                 n = len(own)
                 order = np.argsort(counts[(own >> np.uint64(44)).astype(np.int64)], kind="stable")
                 sizes.append(n)
                 digests.append(digest(own))
+                buckets.append(np.minimum(np.bincount(own & np.uint64(BUCKETS - 1), minlength=BUCKETS), 255).astype(np.uint8).tobytes())
                 prefixes.append(own[order[: n - (3 * n + 3) // 4 + 1]])
             ends = np.concatenate(([0], np.cumsum([len(x) for x in prefixes]))).astype(np.int32)
             flat = np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64)
@@ -80,37 +84,47 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
+                    pa.array(buckets, pa.binary()),
                     pa.ListArray.from_arrays(ends, flat),
                 ],
-                ["id", "n", "digest", "prefix"],
+                ["id", "n", "digest", "buckets", "prefix"],
             )
 
-    return texts.mapInArrow(sign, "id long, n long, digest binary, prefix array<long>")
+    return texts.mapInArrow(sign, "id long, n long, digest binary, buckets binary, prefix array<long>")
+
+
+def promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those pairs of classes ``(a, b)`` whose bucket counts leave room for a link, with both ids and digests."""
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(*[F.col(c).alias(f"{side}_{c}") for c in ("class", "id", "digest", "buckets")]).withColumnRenamed(f"{side}_class", side), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int64) for c in ("a_buckets", "b_buckets"))
+            room = 7 * np.minimum(x, y).sum(axis=1) >= 3 * (x + y).sum(axis=1)
+            full = (np.maximum(x, y) == 255).any(axis=1)  # a full bucket may hold more
+            yield batch.drop_columns(["a_buckets", "b_buckets"]).filter(pa.array(room | full))
+
+    names = ["a", "b", "a_id", "a_digest", "b_id", "b_digest"]
+    return pairs.select(*names, "a_buckets", "b_buckets").mapInArrow(compare, pairs.select(names).schema)
 
 
 def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Those pairs of classes ``(a, b)`` whose whole sets are similar enough.
 
-    Only texts that may belong to a pair are read into sets again, so no more
+    Only texts that may belong to a pair are read into sets again, so few more
     than those travel.
     """
-    pairs = staged(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
-    wanted = staged(wanted.select("class", "digest", "id"), "pair-classes")
-    flags = membership(wanted.select("id"))
+    pairs = staged(promising(pairs, classes), "pairs")
+    flags = membership(pairs.select(F.explode(F.array("a_id", "b_id"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(may_hold(flags, batch.column(0).fill_null(0).to_numpy())))
             found = [(digest(own), own.tobytes()) for own in shingle_sets(batch, width)]
-            columns = [pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "digest", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)], ["digest", "shingles"])
 
-    found = texts.mapInArrow(sets, "id long, digest binary, shingles binary")
-    # Copies carry the digest of their class too; the class's own id and one row of it are enough.
-    same = (found["digest"] == wanted["digest"]) & found["id"].eqNullSafe(wanted["id"])
-    found = found.join(wanted, same).select("class", "shingles").dropDuplicates(["class"])
-    found = staged(found, "pair-sets")
+    found = texts.mapInArrow(sets, "digest binary, shingles binary").groupBy("digest").agg(F.first("shingles").alias("shingles"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +135,8 @@ def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int)
                 keep.append(7 * int((x[at] == y).sum()) >= 3 * (len(x) + len(y)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    both = pairs.select("a", "b", "a_digest", "b_digest").join(found.toDF("a_digest", "x"), "a_digest")
+    both = both.join(found.toDF("b_digest", "y"), "b_digest").select("a", "b", "x", "y")
     return both.mapInArrow(compare, "a long, b long")
 
 
@@ -140,37 +155,35 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     signed = staged(signatures(texts, width), "signatures")
 
-    classes = signed.filter("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    prefix = F.xxhash64("prefix").alias("p"), F.hash("prefix").alias("q")
+    classes = signed.filter("n > 0").select("id", "n", "digest", "buckets", *prefix).groupBy("digest")
+    classes = classes.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "buckets", "p", "q")])
     classes = staged(classes.withColumn("class", F.monotonically_increasing_id()), "classes")
-    groups = classes.groupBy("n", F.xxhash64("prefix").alias("p"), F.hash("prefix").alias("q"))
-    groups = groups.agg(F.min("class").alias("group"))
-    keyed = classes.select("class", "n", F.xxhash64("prefix").alias("p"), F.hash("prefix").alias("q"), "prefix")
-    members = keyed.join(groups, ["n", "p", "q"]).select("class", "group")
-    members = staged(members, "members")
+    groups = classes.groupBy("n", "p", "q").agg(F.min("class").alias("group"))
+    members = staged(classes.select("class", "digest", "n", "p", "q").join(groups, ["n", "p", "q"]).select("class", "group", "n", "digest"), "members")
 
     # The first class of a group carries the group's prefix. Shingles of one group alone join nothing.
-    firsts = classes.join(members.filter("class = group"), "class", "left_semi")
-    postings = firsts.select(F.col("class").alias("group"), "n", F.posexplode("prefix").alias("at", "shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("group").alias("hub"), F.max("group").alias("other"))
-    crowded = members.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1")
-    postings = postings.join(shared.filter("hub <> other").select("shingle", "hub"), "shingle")
-    postings = staged(postings, "postings")
+    prefixes = signed.filter("n > 0").groupBy("digest").agg(F.first("prefix").alias("prefix"))
+    firsts = members.filter("class = group").select("group", "n", "digest").join(prefixes, "digest")
+    postings = firsts.select("group", "n", F.posexplode("prefix").alias("at", "shingle"))
+    shared = postings.groupBy("shingle").agg(F.min("group").alias("hub"), F.count("*").alias("groups")).filter("groups > 1")
+    postings = staged(postings.join(shared.select("shingle", "hub"), "shingle"), "postings")
 
     hubs = postings.filter("group = hub").select("shingle", F.col("n").alias("hub_n"), F.col("at").alias("hub_at"))
     enough = ENOUGH.format(shared="least(n - at, hub_n - hub_at)", m="n", n="hub_n")
     stars = postings.filter("group <> hub").join(hubs, "shingle").filter(enough).select(F.col("group").alias("a"), F.col("hub").alias("b"))
-    stars = stars.union(members.filter("class <> group").toDF("a", "b")).distinct()
+    stars = stars.union(members.filter("class <> group").select("class", "group").toDF("a", "b")).distinct()
     links = staged(verified(stars, classes, texts, width), "star-links")
 
     found = components(links).withColumnRenamed("node", "class")
-    parts = members.join(found, "class", "left").withColumn("part", F.coalesce("component", "class"))
+    parts = members.select("class", "group").join(found, "class", "left").withColumn("part", F.coalesce("component", "class"))
     parts = staged(parts.select("class", "group", "part"), "parts")
     sides = parts.select("group", "part").distinct()
     placed = postings.select("shingle", "group", "n", "at").join(sides, "group")
-    # Groups whose members are not all connected count as pairs with themselves; their first shingle shows that.
-    alone = firsts.select(F.col("class").alias("group"), "n", F.lit(0).alias("at"), F.element_at("prefix", 1).alias("shingle"))
-    alone = alone.join(crowded.select("group"), "group").join(sides, "group").select("shingle", "group", "n", "at", "part")
-    placed = placed.select("shingle", "group", "n", "at", "part").union(alone).distinct()
+    # A group whose members are not all connected is a pair with itself, under a shingle of its own.
+    alone = sides.groupBy("group").agg(F.count("*").alias("parts")).filter("parts > 1").join(sides, "group")
+    alone = alone.select(F.col("group").alias("shingle"), "group", F.lit(1).alias("n"), F.lit(0).alias("at"), "part")
+    placed = placed.select("shingle", "group", "n", "at", "part").union(alone)
     mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
     placed = staged(placed.join(mixed.select("shingle"), "shingle"), "open-postings")
 
