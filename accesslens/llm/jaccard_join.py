@@ -12,8 +12,9 @@ therefore looks at prefixes only:
 2. Texts with the same set form a class, and classes with the same size and
    prefix form a group. Only groups take part in the join.
 3. Stars: compare each class with its group's first class and each group with
-   the first group that shares a shingle. This connects large families of near
-   copies with as many comparisons as they have members.
+   the first group that shares a shingle, and classes with the first class that
+   has the same smallest shingle under one of several hashes. This connects large
+   families of near copies with few comparisons for each member.
 4. Pairs: groups that share a shingle but are not yet connected are compared
    member by member, unless size and position show that they cannot link.
 5. Candidates whose sets fall too differently into a few hundred hash buckets
@@ -35,6 +36,7 @@ from accesslens.llm.text import mix, shingle_hashes, slabs, word_hashes
 
 PLACES = 1 << 20
 BUCKETS = 256
+SALTS = mix(np.arange(1, 13, dtype=np.uint64))
 #: Linked sets of sizes m and n share at least 3/7 of m + n shingles, which is a similarity of 3/4.
 ENOUGH = "7 * {shared} >= 3 * ({m} + {n})"
 
@@ -57,7 +59,7 @@ def digest(own: np.ndarray) -> bytes:
 
 
 def signatures(texts: DataFrame, width: int) -> DataFrame:
-    """``id``, set size ``n``, ``digest`` of the set, its ``buckets`` (counts by hash) and ``prefix`` of every text."""
+    """``id``, set size ``n``, ``digest`` of the set, its ``buckets`` (counts by hash), ``least`` shingles and ``prefix`` of every text."""
 
     def fill(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for slab in slabs(batch.column(1)):
@@ -69,13 +71,14 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, buckets, prefixes = [], [], [], []
+            sizes, digests, buckets, least, prefixes = [], [], [], [], []
             for own in shingle_sets(batch, width):
                 n = len(own)
                 order = np.argsort(counts[(own >> np.uint64(44)).astype(np.int64)], kind="stable")
                 sizes.append(n)
                 digests.append(digest(own))
                 buckets.append(np.minimum(np.bincount(own & np.uint64(BUCKETS - 1), minlength=BUCKETS), 255).astype(np.uint8).tobytes())
+                least.append([int(((own ^ salt) * SALTS[-1]).min()) >> 1 for salt in SALTS] if n else [])
                 prefixes.append(own[order[: n - (3 * n + 3) // 4 + 1]])
             ends = np.concatenate(([0], np.cumsum([len(x) for x in prefixes]))).astype(np.int32)
             flat = np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64)
@@ -85,12 +88,13 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(buckets, pa.binary()),
+                    pa.array(least, pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(ends, flat),
                 ],
-                ["id", "n", "digest", "buckets", "prefix"],
+                ["id", "n", "digest", "buckets", "least", "prefix"],
             )
 
-    return texts.mapInArrow(sign, "id long, n long, digest binary, buckets binary, prefix array<long>")
+    return texts.mapInArrow(sign, "id long, n long, digest binary, buckets binary, least array<long>, prefix array<long>")
 
 
 def promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -156,8 +160,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     signed = staged(signatures(texts, width), "signatures")
 
     prefix = F.xxhash64("prefix").alias("p"), F.hash("prefix").alias("q")
-    classes = signed.filter("n > 0").select("id", "n", "digest", "buckets", *prefix).groupBy("digest")
-    classes = classes.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "buckets", "p", "q")])
+    classes = signed.filter("n > 0").select("id", "n", "digest", "buckets", "least", *prefix).groupBy("digest")
+    classes = classes.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "buckets", "least", "p", "q")])
     classes = staged(classes.withColumn("class", F.monotonically_increasing_id()), "classes")
     groups = classes.groupBy("n", "p", "q").agg(F.min("class").alias("group"))
     members = staged(classes.select("class", "digest", "n", "p", "q").join(groups, ["n", "p", "q"]).select("class", "group", "n", "digest"), "members")
@@ -172,7 +176,11 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     hubs = postings.filter("group = hub").select("shingle", F.col("n").alias("hub_n"), F.col("at").alias("hub_at"))
     enough = ENOUGH.format(shared="least(n - at, hub_n - hub_at)", m="n", n="hub_n")
     stars = postings.filter("group <> hub").join(hubs, "shingle").filter(enough).select(F.col("group").alias("a"), F.col("hub").alias("b"))
-    stars = stars.union(members.filter("class <> group").select("class", "group").toDF("a", "b")).distinct()
+    stars = stars.union(members.filter("class <> group").select("class", "group").toDF("a", "b"))
+    alike = classes.select("class", F.posexplode("least").alias("salt", "least"))
+    heads = alike.groupBy("salt", "least").agg(F.min("class").alias("head"), F.count("*").alias("size")).filter("size > 1")
+    alike = alike.join(heads, ["salt", "least"]).filter("class <> head").select("class", "head")
+    stars = stars.union(alike).distinct()
     links = staged(verified(stars, classes, texts, width), "star-links")
 
     found = components(links).withColumnRenamed("node", "class")

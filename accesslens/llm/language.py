@@ -94,7 +94,7 @@ def learn_languages(labelled: DataFrame) -> Model:
     kept = by_key.filter(F.col("all") >= least).select("n", "key", F.array(*[F.coalesce(F.col("by")[x], F.lit(0)) for x in languages] or [F.lit(0)]).alias("counts"))
     kept = kept.toArrow()
     kinds, hashes = kept["n"].to_numpy(), kept["key"].to_numpy().view(np.uint64)
-    found = kept["counts"].combine_chunks().flatten().to_numpy().reshape(len(kinds), -1)
+    found = kept["counts"].combine_chunks().flatten().to_numpy().reshape(len(kinds), max(1, len(languages)))
     keys, logs = [], []
     for n in range(LONGEST + 1):
         own = np.flatnonzero(kinds == n)

@@ -227,7 +227,12 @@ class Memo:
         new = np.array([k for k, key in enumerate(keys.tolist()) if key not in self.others], np.int64)
         if len(new):
             lattice = build_lattice(self.pieces, slab, starts[new], ends[new])
-            self.others.update((int(keys[k]), next_best(self.pieces, lattice, i, n)[1:]) for i, k in enumerate(new))
+            ids, own = best_pieces(lattice)
+            for i, k in enumerate(new):
+                # Of equally good segmentations the search may find another one first.
+                best = ids[own[i] : own[i + 1]].tolist()
+                found = [x for x in next_best(self.pieces, lattice, i, n) if x[1] != best]
+                self.others[int(keys[k])] = found[: n - 1]
 
 
 def split_units(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
