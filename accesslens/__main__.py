@@ -29,7 +29,7 @@ from accesslens.plans.jobs import (
     run_count_job,
 )
 from accesslens.schema import ARCHIVE_REJECTS_TABLE, ARCHIVE_TABLE, COUNT_REJECTS_TABLE, COUNT_TABLE
-from accesslens.session import build_session, cores, shared_dir
+from accesslens.session import build_session, cores
 from accesslens.sinks.tables import Target
 from accesslens.sources.messages import read_kafka, read_messages, stream_messages
 from accesslens.sources.offsets import handover_offsets, unread_messages
@@ -54,6 +54,10 @@ def parse_args(argv=None):
     parser.add_argument("--kafka-servers", help="Kafka bootstrap servers")
     parser.add_argument("--topic", help="Kafka topic")
     parser.add_argument("--starting-offsets", default="latest", help="first run only: latest, earliest or JSON")
+    parser.add_argument(
+        "--kafka-option", action="append", default=[], metavar="NAME=VALUE",
+        help="further reader option, such as kafka.security.protocol=SSL or maxOffsetsPerTrigger=100000",
+    )
     parser.add_argument("--stream", action="store_true", help="run as a streaming query")
     parser.add_argument("--available-now", action="store_true", help="stream what is there, then stop")
     parser.add_argument("--output", help="table name, or a path (contains /) for Parquet")
@@ -82,6 +86,14 @@ def parse_args(argv=None):
     return parser.parse_args(argv)
 
 
+def default_checkpoint(spark, job: str) -> str:
+    """The folder that a restarted streaming job finds again: under the one that ``spark.checkpoint.dir`` names."""
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        raise SystemExit("a streaming job needs --checkpoint, or a shared folder in spark.checkpoint.dir, to restart from")
+    return f"{folder.rstrip('/')}/accesslens-{job}-job"
+
+
 def _http_target(args, table: str) -> HttpTarget:
     import os
 
@@ -160,7 +172,14 @@ def main(argv=None) -> None:
         settings = ArchiveJobSettings(output, rejects, args.on_error, args.trigger, args.loose_keys)
         run_batch, start_stream = run_archive_job, start_archive_job
 
+    extra = dict(option.split("=", 1) for option in args.kafka_option)
+    if args.stream and args.handover_group and not args.kafka_servers:
+        raise SystemExit("--handover-group starts a Kafka stream or a batch over stored messages, not a stream of files")
     if not args.stream:
+        if args.kafka_servers:
+            starting = "earliest" if args.starting_offsets == "latest" else args.starting_offsets
+            run_batch(read_kafka(spark, args.kafka_servers, args.topic, starting, stream=False, extra=extra), settings)
+            return
         messages = read_messages(spark, args.messages, cores(spark))
         if args.handover_group:
             messages = unread_messages(
@@ -181,12 +200,16 @@ def main(argv=None) -> None:
                 args.topic,
                 list(range(args.partitions)) if args.partitions else None,
             )
-        source = read_kafka(spark, args.kafka_servers, args.topic, starting)
+        source = read_kafka(spark, args.kafka_servers, args.topic, starting, extra=extra)
     else:
         source = stream_messages(spark, args.messages)
-    checkpoint = args.checkpoint or f"{shared_dir(spark)}/accesslens-{args.job}-job"
-    spark.streams.addListener(LateRowsReporter())
-    await_all(start_stream(source, checkpoint, settings, available_now=args.available_now))
+    checkpoint = args.checkpoint or default_checkpoint(spark, args.job)
+    listener = LateRowsReporter()
+    spark.streams.addListener(listener)
+    try:
+        await_all(start_stream(source, checkpoint, settings, available_now=args.available_now))
+    finally:
+        spark.streams.removeListener(listener)
 
 
 if __name__ == "__main__":

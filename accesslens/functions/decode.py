@@ -18,20 +18,16 @@ from pyspark.sql import types as T
 
 from accesslens.schema import WIRE_KEYS
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Every key is read as text first; typing happens afterwards so that one badly
 # typed field does not void the whole record.
 RAW_SCHEMA = T.StructType(
     [T.StructField(key, T.StringType()) for key, _ in WIRE_KEYS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
 )
 
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "true",
     "allowUnquotedControlChars": "true",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "mode": "PERMISSIVE",
 }
 
@@ -47,8 +43,12 @@ ZONED_TIME = (
     r"([Zz]|[+-][0-9]{1,2}(:?[0-9]{2}){0,2}|[A-Za-z][A-Za-z0-9_/+:-]*)$"
 )
 
-# A JSON number given for the event time, as opposed to quoted text.
-NUMERIC_EVENT_TIME = r"""["']@timestamp["']\s*:\s*-?[0-9]"""
+# A JSON number given for the event time, as opposed to quoted text. The key
+# may be unquoted, and follows a brace or comma as keys do.
+NUMERIC_EVENT_TIME = r"""[{,]\s*(["']?)@timestamp\1\s*:\s*-?[0-9]"""
+
+# A time of day without a date, which a cast would place on the current day.
+TIME_ALONE = r"^\s*[Tt]?[0-9]{1,2}:"
 
 # Largest epoch millisecond accepted (either sign): the end of year 9999.
 MAX_EPOCH_MILLIS = 253402300799999
@@ -62,12 +62,17 @@ def lenient_json_text(value: Column) -> Column:
 
 
 def parse_message(value: Column) -> Column:
-    """Parse message text into a struct of text fields plus ``_corrupt_record``.
+    """Parse message text into an array of its JSON objects, each a struct of text fields.
 
-    The struct is null for blank text; ``_corrupt_record`` is set when the text
-    is not a JSON object (broken text, ``null``, arrays, scalars).
+    The text is read as the inside of a JSON array, so text after the first
+    object can't be missed: a good message gives exactly one struct. Broken text,
+    arrays and scalars give null, ``null`` a null struct, blank text no struct.
     """
-    return F.from_json(lenient_json_text(value), RAW_SCHEMA, JSON_OPTIONS)
+    return F.from_json(_as_array(value), T.ArrayType(RAW_SCHEMA), JSON_OPTIONS)
+
+
+def _as_array(value: Column) -> Column:
+    return F.concat(F.lit("["), lenient_json_text(value), F.lit("]"))
 
 
 def normalized_key(key: Column | str) -> Column:
@@ -77,17 +82,19 @@ def normalized_key(key: Column | str) -> Column:
 
 
 def parse_message_loose(value: Column) -> Column:
-    """Parse message text into a struct like :func:`parse_message`, matching keys loosely.
+    """Parse message text like :func:`parse_message`, matching keys loosely.
 
     Keys that differ from the expected ones only in case, ``_`` or ``-``
     (``Remote-Addr`` for ``remote_addr``) are accepted; when several keys
-    match, the first one in the message wins. ``_corrupt_record`` is set for
-    anything that is not a JSON object.
+    match, the first one in the message wins.
     """
-    entries = F.from_json(lenient_json_text(value), T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
-    fields = [F.get(F.map_values(F.map_filter(entries, _key_is(key))), 0).alias(key) for key, _ in WIRE_KEYS]
-    corrupt = F.when(entries.isNull(), value)
-    return F.when(F.trim(value) != F.lit(""), F.struct(*fields, corrupt.alias(CORRUPT_FIELD)))
+    found = F.from_json(_as_array(value), T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
+
+    def fields(entries: Column) -> Column:
+        own = [F.get(F.map_values(F.map_filter(entries, _key_is(key))), 0).alias(key) for key, _ in WIRE_KEYS]
+        return F.when(entries.isNotNull(), F.struct(*own))
+
+    return F.transform(found, fields)
 
 
 def _key_is(key: str):
@@ -100,7 +107,8 @@ def event_time(text: Column, message: Column) -> Column:
 
     Epoch milliseconds are accepted as a JSON number (also in decimal or
     exponent form) or as text of 9 to 13 digits. Date text may carry a zone;
-    without one it means UTC, whatever the session's time zone.
+    without one it means UTC, whatever the session's time zone. A time of day
+    without a date is not an event time.
     """
     digits = text.rlike(r"^-?[0-9]+$")
     n_digits = F.length(F.regexp_replace(text, "-", ""))
@@ -120,7 +128,7 @@ def event_time(text: Column, message: Column) -> Column:
         .when(text.rlike(ZONED_TIME), zoned_micros)
         .otherwise(utc_micros)
     )
-    return F.timestamp_millis(F.floor(micros / 1000))
+    return F.when(~text.rlike(TIME_ALONE), F.timestamp_millis(F.floor(micros / 1000)))
 
 
 def status_code(text: Column) -> Column:

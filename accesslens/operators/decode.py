@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.decode import (
-    CORRUPT_FIELD,
     event_time,
     parse_message,
     parse_message_loose,
@@ -48,14 +47,11 @@ def decode_messages(messages: DataFrame, keep_value: bool = False, loose_keys: b
     """
     parser = parse_message_loose if loose_keys else parse_message
     parsed = drop_empty(messages).select(
-        "seq", "value", F.explode(F.array(parser(F.col("value")))).alias("j")
+        "seq", "value", F.explode(F.array(parser(F.col("value")))).alias("found")
     )
+    parsed = parsed.select("seq", "value", F.size("found").alias("objects"), F.get("found", F.lit(0)).alias("j"))
     texts = [F.col("j").getField(key).alias(key) for key, _ in WIRE_KEYS]
-    malformed = (
-        F.col("j").isNull()
-        | F.col("j").getField(CORRUPT_FIELD).isNotNull()
-        | ~F.rtrim(F.col("value")).endswith("}")
-    )
+    malformed = F.col("j").isNull() | (F.col("objects") != 1)
     # The typed fields are computed once, inside a second generator, so that
     # filters on the result see finished columns instead of re-deriving them.
     typed = parsed.select(

@@ -25,12 +25,14 @@ NO_REPLY = "no_reply"
 
 def reply_outcome(status: Column, body: Column) -> Column:
     """The outcome of one reply, as described in the module docstring."""
-    doc = F.try_parse_json(body)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
-    code = F.try_variant_get(doc, "$.code", "variant")
+    # Read as the inside of an array, text after the object is an error or a second entry.
+    doc = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    first, second = (F.try_variant_get(doc, f"$[{k}]", "variant") for k in (0, 1))
+    is_object = F.coalesce(F.schema_of_variant(first).startswith("OBJECT<"), F.lit(False)) & second.isNull()
+    code = F.try_variant_get(doc, "$[0].code", "variant")
     code_is_200 = F.coalesce(
         (F.schema_of_variant(code) == F.lit("BIGINT"))
-        & (F.try_variant_get(doc, "$.code", "bigint") == F.lit(200)),
+        & (F.try_variant_get(doc, "$[0].code", "bigint") == F.lit(200)),
         F.lit(False),
     )
     return (
@@ -45,15 +47,16 @@ def reply_outcome(status: Column, body: Column) -> Column:
 def insert_receipts(replies: DataFrame) -> DataFrame:
     """One receipt per request: the reply log with double-logged requests removed."""
     outcome = reply_outcome(F.col("http_status"), F.col("body"))
+    # The outcome comes first, so that reply bodies stay out of the shuffle.
     return (
-        replies.dropDuplicates(["request_id"])
-        .select(
+        replies.select(
             "request_id",
             "target_table",
             "sent_at",
             "rows_in_request",
             outcome.alias("outcome"),
         )
+        .dropDuplicates(["request_id"])
         .select(
             "request_id",
             "target_table",

@@ -45,12 +45,14 @@ def messages_to_decode(spark: SparkSession, tables: str) -> DataFrame:
 
 def stored_topic_stream(spark: SparkSession, tables: str) -> DataFrame:
     """The stored topic as a stream that delivers all of it in one micro-batch."""
+    # A topic with enough splits is decoded where it is read, without a shuffle.
+    few = messages(spark, tables).rdd.getNumPartitions() < cores(spark)
     # A file source lists a folder; the one-name glob selects the topic's file.
     return stream_messages(
         spark,
         f"{tables}/{{log_messages.parquet}}",
         base_path=tables,
-        min_partitions=cores(spark),
+        min_partitions=cores(spark) if few else None,
     )
 
 
@@ -133,7 +135,7 @@ def ip_count_from_group_offsets(spark: SparkSession, tables: str, group: str = C
     return ip_counts(_unread(spark, tables, group, messages_to_decode(spark, tables)))
 
 
-def ip_count_stream(spark: SparkSession, tables: str) -> DataFrame:
+def ip_count_stream(spark: SparkSession, tables: str, delay: str = "0 seconds") -> DataFrame:
     """The streaming count job replayed over the stored topic, read back.
 
     The whole topic arrives as one micro-batch; the windows the final
@@ -142,6 +144,7 @@ def ip_count_stream(spark: SparkSession, tables: str) -> DataFrame:
     run = new_run_dir(spark, "count-stream")
     source = stored_topic_stream(spark, tables)
     settings = CountJobSettings(
+        delay=delay,
         output=Target.at(f"{run}/{COUNT_TABLE}"),
         rejects=Target.at(f"{run}/rejects"),
         state_partitions=cores(spark),

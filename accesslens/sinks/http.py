@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators.receipts import ACCEPTED, HTTP_ERROR, NO_REPLY, REFUSED, UNREADABLE
+from accesslens.session import new_run_dir
+from accesslens.sinks.tables import Target
 
 # The functions below run in Python workers, which need not have this package
 # installed: their code travels with each task.
@@ -125,8 +127,11 @@ def _sender(settings: HttpSettings, connect):
 
     def send(batches):
         conn = connect(settings)
+        stopped = False
         try:
             for batch in batches:
+                if stopped:
+                    continue
                 cols = batch.to_pydict()
                 out = {name: [] for name in schema.names}
                 for table, rows, envelope in zip(cols["target_table"], cols["rows"], cols["envelope"]):
@@ -144,6 +149,10 @@ def _sender(settings: HttpSettings, connect):
                     out["attempts"].append(attempt)
                     out["elapsed_ms"].append(int((time.monotonic() - began) * 1000))
                     out["outcome"].append(outcome)
+                    # The delivery fails anyway: leave the rest for its next attempt.
+                    stopped = outcome != ACCEPTED
+                    if stopped:
+                        break
                 yield pa.RecordBatch.from_pydict(out, schema=schema)
         finally:
             conn.close()
@@ -152,7 +161,10 @@ def _sender(settings: HttpSettings, connect):
 
 
 def post_envelopes(envelopes: DataFrame, settings: HttpSettings, connect=HttpConnection) -> DataFrame:
-    """Receipts of posting every envelope: one row per request.
+    """Receipts of posting the envelopes: one row per request.
+
+    A task stops posting after the first request that isn't accepted within
+    its attempts, so a dead endpoint isn't asked again for every other one.
 
     ``connect(settings)`` returns an object with ``post(body, headers)`` and
     ``close()``; the default opens a real HTTP connection. With
@@ -173,14 +185,16 @@ def deliver(envelopes: DataFrame, settings: HttpSettings, connect=HttpConnection
     """Post all envelopes once and fail if any request was not accepted.
 
     Returns ``{outcome: (requests, rows)}``. With ``receipts`` (a
-    :class:`~accesslens.sinks.tables.Target`), the receipts are appended
-    there in the sending job and summarized from the stored copy; otherwise
+    :class:`~accesslens.sinks.tables.Target`), this delivery's receipts are
+    stored in a folder of their own, appended there and summarized; otherwise
     the requests are sent in a single job whose only result is the summary.
     """
     posted = post_envelopes(envelopes, settings, connect)
     if receipts is not None:
+        own = Target.at(new_run_dir(envelopes.sparkSession, "receipts"))
+        own.append(posted)
+        posted = own.read(envelopes.sparkSession)
         receipts.append(posted)
-        posted = receipts.read(envelopes.sparkSession)
     summary = (
         posted.groupBy("outcome")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("rows").alias("rows"))

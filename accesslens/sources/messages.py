@@ -92,21 +92,19 @@ def kafka_options(
     return options
 
 
-# Arrival key of a Kafka record: broker time in milliseconds, then the
-# partition (10 bits), then the low 12 bits of the offset. Records of one
-# partition keep their order, and records of different partitions are
+# Arrival key of a Kafka record: broker time in milliseconds, the partition and
+# the offset, side by side as decimal digits, which no long could hold. Records
+# of one partition keep their order, and records of different partitions are
 # ordered by append time, which is the best order a multi-partition topic has.
-PARTITION_BITS = 10
-OFFSET_BITS = 12
+PARTITION_STEP = 10**19
+TIME_STEP = 10**24
 
 
 def kafka_records_to_messages(records: DataFrame) -> DataFrame:
     """Project Kafka's record schema to the message columns."""
-    seq = (
-        F.shiftleft(F.unix_millis("timestamp"), PARTITION_BITS + OFFSET_BITS)
-        + F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS)
-        + F.col("offset") % (1 << OFFSET_BITS)
-    )
+    seq = F.expr(
+        f"unix_millis(timestamp) * {TIME_STEP}BD + partition * {PARTITION_STEP}BD + offset"
+    ).cast("decimal(38,0)")
     return records.select(
         seq.alias("seq"),
         F.col("partition").alias("kafka_partition"),
