@@ -195,3 +195,18 @@ def client_activity(archive: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
         F.count_distinct("site").alias("sites"),
     )
+
+
+def hot_clients(counts: DataFrame, threshold: int) -> DataFrame:
+    """Clients with more than ``threshold`` requests in a window, by UTC hour.
+
+    ``excess`` is what a limit of ``threshold`` requests per window would have
+    refused. One shuffle, on hour and client, after partial aggregation.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("start") / 3600) * 3600)
+    hot = counts.filter(F.col("count") > threshold)
+    return hot.groupBy(hour.alias("hour"), "remote_ip").agg(
+        F.count(F.lit(1)).alias("hot_minutes"),
+        F.max("count").alias("peak"),
+        F.sum(F.col("count") - threshold).alias("excess"),
+    )

@@ -163,6 +163,11 @@ def top_clients(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     return traffic.top_clients(ip_count_job(spark, tables), k)
 
 
+def hot_clients(spark: SparkSession, tables: str, threshold: int = 2) -> DataFrame:
+    """Clients that exceed ``threshold`` requests in a minute, per UTC hour, for rate limiting."""
+    return traffic.hot_clients(ip_count_job(spark, tables), threshold)
+
+
 def status_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Requests per site, minute and status class, from the typed archive."""
     return traffic.status_mix(access_archive(spark, tables))
@@ -272,7 +277,7 @@ REPORTS = (
     "log_source", "drop_empty", "decode_access_log", "client_ip",
     "archive_job", "archive_rejects", "archive_from_group_offsets", "archive_stream",
     "ip_count_job", "ip_count_rejects", "reject_summary", "ip_count_from_group_offsets",
-    "ip_count_stream", "ip_count_from_archive", "top_clients", "status_mix", "client_activity",
+    "ip_count_stream", "ip_count_from_archive", "top_clients", "hot_clients", "status_mix", "client_activity",
     "event_time_watermark", "late_rows", "ip_count_per_row_watermark", "late_rows_by_delay",
     "access_entity", "archive_client_ip", "resume_from_group_offsets", "group_lag",
     "encode_ip_counts", "encode_access_rows", "insert_envelopes",

@@ -357,6 +357,14 @@ SELECT 'log_ip_count_reduce' AS target_table, 1 AS rows,
 FROM ({ENCODE_IP_COUNTS})
 """
 
+HOT_CLIENTS = f"""
+WITH {DECODED_MESSAGES}, {ELIGIBLE_HITS},
+minutes AS ({COUNTS_BY_SEQ})
+SELECT date_trunc('hour', start) AS hour, remote_ip, count(*) AS hot_minutes,
+       max("count") AS peak, sum("count" - 2)::BIGINT AS excess
+FROM minutes WHERE "count" > 2 GROUP BY 1, 2
+"""
+
 CLIENT_ACTIVITY = f"""
 SELECT split_part(xff, ',', 1) AS remote_ip,
        make_timestamp((epoch_ms(timestamp) // 86400000) * 86400000 * 1000) AS day,

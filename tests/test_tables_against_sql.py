@@ -38,6 +38,7 @@ PAIRS = {
     "insert_receipts": sql.INSERT_RECEIPTS,
     "insert_outcome_summary": sql.INSERT_OUTCOME_SUMMARY,
     "top_clients": sql.TOP_CLIENTS,
+    "hot_clients": sql.HOT_CLIENTS,
     "status_mix": sql.STATUS_MIX,
     "late_rows_by_delay": sql.LATE_ROWS_BY_DELAY,
     "client_activity": sql.CLIENT_ACTIVITY,
