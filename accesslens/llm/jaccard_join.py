@@ -15,9 +15,12 @@ therefore looks at prefixes only:
    the first group that shares a shingle, and classes with the first class that
    has the same smallest shingle under one of several hashes. This connects large
    families of near copies with few comparisons for each member.
-4. Pairs: groups that share a shingle but are not yet connected are compared
+4. Bridges: where a shingle still occurs in several connected parts, compare each
+   of its groups with one group of the largest part there. The parts of a large
+   family thus meet in a few comparisons for each group, not in all pairs.
+5. Pairs: groups that share a shingle but are not yet connected are compared
    member by member, unless size and position show that they cannot link.
-5. Candidates whose sets fall too differently into a few hundred hash buckets
+6. Candidates whose sets fall too differently into a few hundred hash buckets
    cannot link. The others are verified on their whole sets, and components
    follow from the links.
 """
@@ -39,6 +42,8 @@ BUCKETS = 256
 SALTS = mix(np.arange(1, 13, dtype=np.uint64))
 #: Linked sets of sizes m and n share at least 3/7 of m + n shingles, which is a similarity of 3/4.
 ENOUGH = "7 * {shared} >= 3 * ({m} + {n})"
+#: They differ in at most (m + n) / 7 shingles, so no more buckets can differ in being even or odd. Null where a side stands for several sets.
+CLOSE = "7 * (" + " + ".join(f"bit_count(x.odd[{k}] ^ y.odd[{k}])" for k in range(BUCKETS // 64)) + ") <= x.n + y.n"
 
 
 def shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -59,7 +64,7 @@ def digest(own: np.ndarray) -> bytes:
 
 
 def signatures(texts: DataFrame, width: int) -> DataFrame:
-    """``id``, set size ``n``, ``digest`` of the set, its ``buckets`` (counts by hash), ``least`` shingles and ``prefix`` of every text."""
+    """``id``, set size ``n``, ``digest`` of the set, its ``buckets`` (counts by hash) and which are ``odd``, ``least`` shingles and ``prefix`` of every text."""
 
     def fill(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for slab in slabs(batch.column(1)):
@@ -71,13 +76,15 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, buckets, least, prefixes = [], [], [], [], []
+            sizes, digests, buckets, odd, least, prefixes = [], [], [], [], [], []
             for own in shingle_sets(batch, width):
                 n = len(own)
                 order = np.argsort(counts[(own >> np.uint64(44)).astype(np.int64)], kind="stable")
                 sizes.append(n)
                 digests.append(digest(own))
-                buckets.append(np.minimum(np.bincount(own & np.uint64(BUCKETS - 1), minlength=BUCKETS), 255).astype(np.uint8).tobytes())
+                held = np.bincount(own & np.uint64(BUCKETS - 1), minlength=BUCKETS)
+                buckets.append(np.minimum(held, 255).astype(np.uint8).tobytes())
+                odd.append(np.packbits(held & 1 == 1).view(np.int64))
                 least.append([int(((own ^ salt) * SALTS[-1]).min()) >> 1 for salt in SALTS] if n else [])
                 prefixes.append(own[order[: n - (3 * n + 3) // 4 + 1]])
             ends = np.concatenate(([0], np.cumsum([len(x) for x in prefixes]))).astype(np.int32)
@@ -88,13 +95,14 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(buckets, pa.binary()),
+                    pa.array(odd, pa.list_(pa.int64())),
                     pa.array(least, pa.list_(pa.int64())),
                     pa.ListArray.from_arrays(ends, flat),
                 ],
-                ["id", "n", "digest", "buckets", "least", "prefix"],
+                ["id", "n", "digest", "buckets", "odd", "least", "prefix"],
             )
 
-    return texts.mapInArrow(sign, "id long, n long, digest binary, buckets binary, least array<long>, prefix array<long>")
+    return texts.mapInArrow(sign, "id long, n long, digest binary, buckets binary, odd array<long>, least array<long>, prefix array<long>")
 
 
 def promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -144,6 +152,38 @@ def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int)
     return both.mapInArrow(compare, "a long, b long")
 
 
+def open_postings(links: DataFrame, members: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``part`` that links put each class in, and the postings of shingles that still occur in several parts."""
+    found = components(links).withColumnRenamed("node", "class")
+    parts = members.select("class", "group", "n").join(found, "class", "left").withColumn("part", F.coalesce("component", "class"))
+    parts = staged(parts.select("class", "group", "part", "n"), "parts")
+    sides = parts.select("group", "n", "part").distinct()
+    placed = postings.select("shingle", "group", "at").join(sides, "group")
+    # A group whose members are not all connected is a pair with itself, under a shingle of its own.
+    alone = sides.groupBy("group").agg(F.count("*").alias("parts")).filter("parts > 1").join(sides, "group")
+    alone = alone.select(F.col("group").alias("shingle"), "group", "n", F.lit(0).alias("at"), "part")
+    placed = placed.select("shingle", "group", "n", "at", "part").union(alone)
+    mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
+    return parts, staged(placed.join(mixed.select("shingle"), "shingle"), "open-postings")
+
+
+def across_parts(parts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Pairs of classes ``(a, b)``: under each open shingle, a class of every group and one of the part that has most groups there.
+
+    That one is drawn anew for each shingle, so a group meets many members of a
+    large part of which only some may be similar enough.
+    """
+    drawn = F.min(F.struct(F.xxhash64("group", "shingle").alias("draw"), "group", "n", "at")).alias("end")
+    ends = placed.groupBy("shingle", "part").agg(F.count("*").alias("size"), drawn)
+    ends = ends.groupBy("shingle").agg(F.max(F.struct("size", "part", "end")).alias("most")).select("shingle", F.col("most.part").alias("end_part"), "most.end")
+    across = placed.join(ends, "shingle").filter("part <> end_part")
+    enough = ENOUGH.format(shared="least(n - at, end.n - end.at)", m="n", n="end.n")
+    across = across.filter(enough).selectExpr("group AS g", "part AS p", "end.group AS h", "end_part AS q").distinct()
+    first = parts.groupBy("group", "part").agg(F.min("class").alias("class")).select("class", "group", "part")
+    bridges = across.join(first.toDF("a", "g", "p"), ["g", "p"]).join(first.toDF("b", "h", "q"), ["h", "q"])
+    return bridges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5) -> DataFrame:
     """Shingle count and near-duplicate component of every row of ``docs``.
 
@@ -160,8 +200,8 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     signed = staged(signatures(texts, width), "signatures")
 
     prefix = F.xxhash64("prefix").alias("p"), F.hash("prefix").alias("q")
-    classes = signed.filter("n > 0").select("id", "n", "digest", "buckets", "least", *prefix).groupBy("digest")
-    classes = classes.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "buckets", "least", "p", "q")])
+    classes = signed.filter("n > 0").select("id", "n", "digest", "buckets", "odd", "least", *prefix).groupBy("digest")
+    classes = classes.agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "buckets", "odd", "least", "p", "q")])
     classes = staged(classes.withColumn("class", F.monotonically_increasing_id()), "classes")
     groups = classes.groupBy("n", "p", "q").agg(F.min("class").alias("group"))
     members = staged(classes.select("class", "digest", "n", "p", "q").join(groups, ["n", "p", "q"]).select("class", "group", "n", "digest"), "members")
@@ -183,22 +223,17 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     stars = stars.union(alike).distinct()
     links = staged(verified(stars, classes, texts, width), "star-links")
 
-    found = components(links).withColumnRenamed("node", "class")
-    parts = members.select("class", "group").join(found, "class", "left").withColumn("part", F.coalesce("component", "class"))
-    parts = staged(parts.select("class", "group", "part"), "parts")
-    sides = parts.select("group", "part").distinct()
-    placed = postings.select("shingle", "group", "n", "at").join(sides, "group")
-    # A group whose members are not all connected is a pair with itself, under a shingle of its own.
-    alone = sides.groupBy("group").agg(F.count("*").alias("parts")).filter("parts > 1").join(sides, "group")
-    alone = alone.select(F.col("group").alias("shingle"), "group", F.lit(1).alias("n"), F.lit(0).alias("at"), "part")
-    placed = placed.select("shingle", "group", "n", "at", "part").union(alone)
-    mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
-    placed = staged(placed.join(mixed.select("shingle"), "shingle"), "open-postings")
+    bridges = across_parts(*open_postings(links, members, postings))
+    links = staged(links.union(verified(bridges, classes, texts, width)), "bridged-links")
 
+    parts, placed = open_postings(links, members, postings)
+    single = parts.join(classes.select("class", "odd"), "class").groupBy("group", "part").agg(F.when(F.count("*") == 1, F.first("odd")).alias("odd"))
+    placed = placed.join(single, ["group", "part"])
     x, y = placed.alias("x"), placed.alias("y")
     enough = ENOUGH.format(shared="least(x.n - x.at, y.n - y.at)", m="x.n", n="y.n")
-    open_pairs = x.join(y, F.expr(f"x.shingle = y.shingle AND x.part < y.part AND {enough}"))
+    open_pairs = x.join(y, F.expr(f"x.shingle = y.shingle AND x.part < y.part AND {enough} AND coalesce({CLOSE}, true)"))
     open_pairs = open_pairs.selectExpr("x.group AS g", "x.part AS p", "y.group AS h", "y.part AS q").distinct()
+    parts = parts.select("class", "group", "part")
     pairs = open_pairs.join(parts.toDF("a", "g", "p"), ["g", "p"]).join(parts.toDF("b", "h", "q"), ["h", "q"]).select("a", "b")
     links = links.union(verified(pairs, classes, texts, width))
 
