@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.llm.staging import staged
 from accesslens.llm.text import LOWER, Slab, Words, prefix_hash, slabs, span_hash, split_words
 
 LONGEST = 5
@@ -85,7 +86,7 @@ def language_counts(labelled: DataFrame) -> DataFrame:
 
 def learn_languages(labelled: DataFrame) -> Model:
     """Count all labelled texts and keep what is frequent enough to matter."""
-    counts = language_counts(labelled)
+    counts = staged(language_counts(labelled), "language-counts")
     by_key = counts.groupBy("n", "key").agg(F.sum("count").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
     totals = {(r["n"], r["lang"]): r["count"] for r in counts.groupBy("n", "lang").agg(F.sum("count").alias("count")).collect()}
     sizes = {n: sum(c for (m, _), c in totals.items() if m == n) for n in range(LONGEST + 1)}
