@@ -61,14 +61,16 @@ def lenient_json_text(value: Column) -> Column:
     ).otherwise(value)
 
 
-def parse_message(value: Column) -> Column:
+def parse_message(value: Column, extra: tuple[str, ...] = ()) -> Column:
     """Parse message text into an array of its JSON objects, each a struct of text fields.
 
     The text is read as the inside of a JSON array, so text after the first
     object can't be missed: a good message gives exactly one struct. Broken text,
     arrays and scalars give null, ``null`` a null struct, blank text no struct.
+    ``extra`` names further keys to read.
     """
-    return F.from_json(_as_array(value), T.ArrayType(RAW_SCHEMA), JSON_OPTIONS)
+    schema = T.StructType([*RAW_SCHEMA, *(T.StructField(key, T.StringType()) for key in extra)])
+    return F.from_json(_as_array(value), T.ArrayType(schema), JSON_OPTIONS)
 
 
 def _as_array(value: Column) -> Column:
@@ -81,7 +83,7 @@ def normalized_key(key: Column | str) -> Column:
     return F.translate(F.lower(key), "_-", "")
 
 
-def parse_message_loose(value: Column) -> Column:
+def parse_message_loose(value: Column, extra: tuple[str, ...] = ()) -> Column:
     """Parse message text like :func:`parse_message`, matching keys loosely.
 
     Keys that differ from the expected ones only in case, ``_`` or ``-``
@@ -90,8 +92,10 @@ def parse_message_loose(value: Column) -> Column:
     """
     found = F.from_json(_as_array(value), T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
 
+    keys = [*(key for key, _ in WIRE_KEYS), *extra]
+
     def fields(entries: Column) -> Column:
-        own = [F.get(F.map_values(F.map_filter(entries, _key_is(key))), 0).alias(key) for key, _ in WIRE_KEYS]
+        own = [F.get(F.map_values(F.map_filter(entries, _key_is(key))), 0).alias(key) for key in keys]
         return F.when(entries.isNotNull(), F.struct(*own))
 
     return F.transform(found, fields)

@@ -28,7 +28,7 @@ def drop_empty(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("value").isNotNull() & (F.col("value") != F.lit("")))
 
 
-def decode_messages(messages: DataFrame, keep_value: bool = False, loose_keys: bool = False) -> DataFrame:
+def decode_messages(messages: DataFrame, keep_value: bool = False, loose_keys: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Decode message text into the nine typed fields plus ``error``.
 
     ``error`` is ``malformed_json`` unless the text is one JSON object, else
@@ -41,16 +41,16 @@ def decode_messages(messages: DataFrame, keep_value: bool = False, loose_keys: b
     generator, which later filters on its fields cannot be pushed through, so
     the optimizer cannot copy the parser (or the event-time parsing) into
     every predicate. With ``loose_keys``, keys that differ only in case, ``_``
-    or ``-`` are accepted too. Decoding is CPU-bound: read stored topics with
+    or ``-`` are accepted too. ``extra`` names further keys to return as text. Decoding is CPU-bound: read stored topics with
     ``read_messages(..., spread_to=...)`` so that a topic with few splits is
     decoded by all cores.
     """
     parser = parse_message_loose if loose_keys else parse_message
     parsed = drop_empty(messages).select(
-        "seq", "value", F.explode(F.array(parser(F.col("value")))).alias("found")
+        "seq", "value", F.explode(F.array(parser(F.col("value"), extra))).alias("found")
     )
     parsed = parsed.select("seq", "value", F.size("found").alias("objects"), F.get("found", F.lit(0)).alias("j"))
-    texts = [F.col("j").getField(key).alias(key) for key, _ in WIRE_KEYS]
+    texts = [F.col("j").getField(key).alias(key) for key in [*(key for key, _ in WIRE_KEYS), *extra]]
     malformed = F.col("j").isNull() | (F.col("objects") != 1)
     # The typed fields are computed once, inside a second generator, so that
     # filters on the result see finished columns instead of re-deriving them.
@@ -79,7 +79,7 @@ def decode_messages(messages: DataFrame, keep_value: bool = False, loose_keys: b
         for key, name in WIRE_KEYS
     ]
     return typed.withColumn("error", error).select(
-        "seq", *fields, "error", *(["value"] if keep_value else [])
+        "seq", *fields, "error", *extra, *(["value"] if keep_value else [])
     )
 
 

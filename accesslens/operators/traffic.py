@@ -104,18 +104,15 @@ def access_entity(archive: DataFrame, count=None, start=None, end=None) -> DataF
     )
 
 
-def top_clients(counts: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
+def top_clients(counts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest clients of every UTC hour, from per-client window counts.
 
     Returns ``hour``, ``rank`` (1 = busiest; ties broken by client IP),
     ``remote_ip``, ``requests`` in the hour, ``peak_per_window`` (largest
     single-window count) and ``active_windows``.
 
-    Ranking all clients of an hour in one window partition would put an
-    unbounded group in one task. Instead each hour is split by a hash of the
-    client into ``salts`` groups, the top ``k`` of each group survive, and
-    the final ranking sees at most ``k * salts`` rows per hour. The result is
-    exact: a client in the hour's top ``k`` is in its group's top ``k``.
+    Every task keeps only its own ``k`` busiest clients of each hour before the
+    shuffle, so the final ranking of an hour sees at most ``k`` rows per task.
     """
     # Hours aligned to the epoch (UTC), whatever the session's time zone.
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("start") / 3600) * 3600)
@@ -125,11 +122,7 @@ def top_clients(counts: DataFrame, k: int = 10, salts: int = 64) -> DataFrame:
         F.count(F.lit(1)).alias("active_windows"),
     )
     order = [F.col("requests").desc(), F.col("remote_ip").asc_nulls_last()]
-    salted = per_hour.withColumn("_salt", F.pmod(F.hash("remote_ip"), F.lit(salts)))
-    survivors = salted.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("hour", "_salt").orderBy(*order))
-    ).filter(F.col("_r") <= k)
-    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order)))
+    ranked = per_hour.withColumn("rank", F.row_number().over(Window.partitionBy("hour").orderBy(*order)))
     return ranked.filter(F.col("rank") <= k).select(
         "hour", "rank", "remote_ip", "requests", "peak_per_window", "active_windows"
     )

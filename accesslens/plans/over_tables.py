@@ -10,15 +10,16 @@ audits, and the simplest way to see what each part of the library computes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesslens.operators import decode as dec
 from accesslens.operators import envelopes as env
 from accesslens.operators import receipts as rec
-from accesslens.operators import traffic
+from accesslens.operators import repair, traffic, visits
 from accesslens.operators import watermark as wm
 from accesslens.operators.traffic import DEFAULT_WINDOW
 from accesslens.plans.jobs import ArchiveJobSettings, CountJobSettings, archive, ip_counts
-from accesslens.schema import ACCESS_SCHEMA, COUNT_TABLE
+from accesslens.schema import ACCESS_SCHEMA, ARCHIVE_TABLE, COUNT_TABLE
 from accesslens.session import cores, new_run_dir
 from accesslens.sinks.tables import Target
 from accesslens.sources import offsets
@@ -210,9 +211,44 @@ def late_rows_by_delay(spark: SparkSession, tables: str) -> DataFrame:
     return wm.late_rows_by_delay(decoded, buckets)
 
 
+def count_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Closed client minutes whose live count lacks late requests, with their complete values."""
+    decoded, buckets = _decoded_and_buckets(spark, tables)
+    return repair.count_corrections(decoded, buckets)
+
+
+# Visits, audience and response times.
+
+
+def client_visits(spark: SparkSession, tables: str, gap: str = visits.DEFAULT_GAP) -> DataFrame:
+    """Each client's visits, separated by pauses longer than ``gap``."""
+    return visits.client_visits(dec.decode_messages(messages_to_decode(spark, tables)), gap)
+
+
+def site_audience(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct and new clients per site and hour, from the archive and the topic together."""
+    columns = ["timestamp", "domain", "xff"]
+    live = archive(messages_to_decode(spark, tables)).select(*columns)
+    return visits.site_audience(access_archive(spark, tables).select(*columns).union(live))
+
+
+def upstream_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Median, high percentiles and maximum of upstream response times per hour, site and page."""
+    decoded = dec.decode_messages(messages_to_decode(spark, tables), extra=("upstream_response_time",))
+    return visits.upstream_latency(decoded)
+
+
 # Archive projections.
 
 
+def archive_dedup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The keyed archive without exact copies, also appended to the table ``output`` if given."""
+    repaired = repair.archive_dedup(table(spark, tables, "archive_keyed"))
+    if output:
+        Target(output).append(repaired)
+    return repaired
+
+
 def access_entity(spark: SparkSession, tables: str) -> DataFrame:
     """Report projection of the archive (xff dropped, count/start/end at 0)."""
     return traffic.access_entity(access_archive(spark, tables))
@@ -270,6 +306,26 @@ def insert_outcome_summary(spark: SparkSession, tables: str) -> DataFrame:
     return rec.outcome_summary(insert_receipts(spark, tables))
 
 
+def delivery_backlog(spark: SparkSession, tables: str, resend: str | None = None) -> DataFrame:
+    """Rows delivered, to resend and never sent, per target table.
+
+    With ``resend``, the rows to resend are appended to one Parquet folder per
+    target table below that path.
+    """
+    receipts = insert_receipts(spark, tables)
+    counts = ip_count_job(spark, tables).withColumn("minute", F.date_trunc("minute", "start"))
+    outputs = {
+        ARCHIVE_TABLE: (archive_job(spark, tables), ["seq"], "archive_request_rows"),
+        COUNT_TABLE: (counts, ["remote_ip", "minute"], "count_request_rows"),
+    }
+    found = []
+    for name, (rows, keys, carried) in outputs.items():
+        rows = repair.with_delivery(rows, keys, table(spark, tables, carried), receipts, name)
+        if resend:
+            again = rows.filter(F.col("delivery") == repair.TO_RESEND).drop("delivery", "minute")
+            Target.at(f"{resend}/{name}").append(again)
+        found.append(repair.backlog(rows, name))
+    return found[0].union(found[1])
 
 
 # Reports that can be run by name (see ``python -m accesslens report``).
@@ -281,5 +337,6 @@ REPORTS = (
     "event_time_watermark", "late_rows", "ip_count_per_row_watermark", "late_rows_by_delay",
     "access_entity", "archive_client_ip", "resume_from_group_offsets", "group_lag",
     "encode_ip_counts", "encode_access_rows", "insert_envelopes",
-    "insert_receipts", "insert_outcome_summary",
+    "insert_receipts", "insert_outcome_summary", "delivery_backlog", "archive_dedup",
+    "count_corrections", "client_visits", "site_audience", "upstream_latency",
 )

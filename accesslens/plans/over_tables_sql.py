@@ -377,3 +377,82 @@ FROM ({ARCHIVE_ROWS})
 WHERE timestamp IS NOT NULL AND {USABLE_XFF}
 GROUP BY 1, 2
 """
+
+DELIVERY_BACKLOG = f"""
+WITH replies AS ({INSERT_RECEIPTS}),
+outputs AS (
+  SELECT 'log_nginx_access_app' AS target_table, seq::VARCHAR AS key, NULL::TIMESTAMP AS minute FROM ({ARCHIVE_JOB})
+  UNION ALL
+  SELECT 'log_ip_count_reduce', remote_ip, date_trunc('minute', start) FROM ({IP_COUNT_JOB})
+),
+carried AS (
+  SELECT target_table, seq::VARCHAR AS key, NULL::TIMESTAMP AS minute, accepted
+  FROM archive_request_rows JOIN replies USING (request_id) WHERE target_table = 'log_nginx_access_app'
+  UNION ALL
+  SELECT target_table, remote_ip, minute AT TIME ZONE 'UTC', accepted
+  FROM count_request_rows JOIN replies USING (request_id) WHERE target_table = 'log_ip_count_reduce'
+),
+best AS (SELECT target_table, key, minute, bool_or(accepted) AS ok FROM carried GROUP BY ALL)
+SELECT t.target_table, count(o.key) AS "rows", count(*) FILTER (b.ok) AS delivered,
+       count(*) FILTER (NOT b.ok) AS to_resend, count(o.key) FILTER (b.ok IS NULL) AS unsent
+FROM (VALUES ('log_nginx_access_app'), ('log_ip_count_reduce')) t(target_table)
+LEFT JOIN outputs o ON o.target_table = t.target_table
+LEFT JOIN best b ON b.target_table = o.target_table AND b.key = o.key AND b.minute IS NOT DISTINCT FROM o.minute
+GROUP BY 1
+"""
+
+ARCHIVE_DEDUP = """
+SELECT DISTINCT * REPLACE (timestamp AT TIME ZONE 'UTC' AS timestamp) FROM archive_keyed
+"""
+
+COUNT_CORRECTIONS = f"""
+WITH live AS ({IP_COUNT_PER_ROW_WATERMARK}), complete AS ({IP_COUNT_JOB}),
+clock AS (SELECT max(timestamp) AS w FROM ({ARCHIVE_JOB}))
+SELECT c.remote_ip, date_trunc('minute', c.start) AS minute, coalesce(l."count", 0) AS live_count,
+       c."count", c.start, c."end"
+FROM clock, complete c
+LEFT JOIN live l ON l.remote_ip = c.remote_ip AND date_trunc('minute', l.start) = date_trunc('minute', c.start)
+WHERE date_trunc('minute', c.start) + INTERVAL 1 MINUTE <= w AND coalesce(l."count", 0) < c."count"
+"""
+
+CLIENT_VISITS = f"""
+WITH {DECODED_MESSAGES},
+h AS (
+  SELECT split_part(xff, ',', 1) AS remote_ip, timestamp, seq, url
+  FROM decoded WHERE error IS NULL AND timestamp IS NOT NULL AND {USABLE_XFF}
+),
+p AS (
+  SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY remote_ip ORDER BY timestamp, seq) > INTERVAL 30 MINUTE AS opens
+  FROM h
+),
+v AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY remote_ip ORDER BY timestamp, seq) AS visit FROM p)
+SELECT remote_ip, min(timestamp) AS start, max(timestamp) AS "end", count(*) AS requests, count(DISTINCT url) AS pages,
+       first(url ORDER BY timestamp, seq) AS entry_url, last(url ORDER BY timestamp, seq) AS exit_url
+FROM v GROUP BY remote_ip, visit
+"""
+
+SITE_AUDIENCE = f"""
+WITH r AS (
+  SELECT timestamp, domain, xff FROM ({ARCHIVE_ROWS}) UNION ALL SELECT timestamp, domain, xff FROM ({ARCHIVE_JOB})
+),
+d AS (
+  SELECT DISTINCT lower(domain) AS site, date_trunc('hour', timestamp) AS hour, split_part(xff, ',', 1) AS client
+  FROM r WHERE timestamp IS NOT NULL AND domain IS NOT NULL AND {USABLE_XFF}
+),
+f AS (SELECT *, min(hour) OVER (PARTITION BY site, client) AS first_hour FROM d)
+SELECT site, hour, count(*) AS clients, count(*) FILTER (hour = first_hour) AS new_clients FROM f GROUP BY 1, 2
+"""
+
+UPSTREAM_LATENCY = f"""
+WITH {DECODED_MESSAGES},
+s AS (SELECT seq, json_extract_string(doc, '$.upstream_response_time') AS seconds FROM k),
+x AS (
+  SELECT date_trunc('hour', timestamp) AS hour, lower(domain) AS domain, url,
+         floor(CAST(seconds AS DECIMAL(30, 9)) * 1000)::BIGINT AS ms
+  FROM decoded JOIN s USING (seq)
+  WHERE error IS NULL AND timestamp IS NOT NULL AND regexp_full_match(seconds, '[0-9]+([.][0-9]+)?')
+)
+SELECT hour, domain, url, count(*) AS requests, quantile_disc(ms, 0.5) AS p50_ms, quantile_disc(ms, 0.95) AS p95_ms,
+       quantile_disc(ms, 0.99) AS p99_ms, max(ms) AS max_ms
+FROM x GROUP BY 1, 2, 3
+"""

@@ -11,12 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.sinks.sizing import broadcast_if_small
-
-# Positions are one row per group and partition. Joins broadcast them when
-# there are at most this many rows, and shuffle otherwise.
-MAX_BROADCAST_POSITIONS = 1_000_000
-
 
 def newest_commits(group_offsets: DataFrame) -> DataFrame:
     """One row per (group, partition): the newest committed offset and its time."""
@@ -57,40 +51,42 @@ def unread_messages(
     reset policy is ``earliest``, none otherwise (``latest``, unset, or an
     unknown group).
     """
-    positions = (
-        newest_commits(group_offsets.filter(F.col("group_id") == F.lit(group)))
-        .select("kafka_partition", F.col("committed_offset").alias("_position"))
-    )
-    positions = broadcast_if_small(positions, MAX_BROADCAST_POSITIONS)
+    newest = newest_commits(group_offsets.filter(F.col("group_id") == F.lit(group)))
+    # One position per partition of the topic: as literals they reach the scan.
+    positions = {row.kafka_partition: row.committed_offset for row in newest.collect()}
     from_start = reset_policy(consumer_groups, group) == "earliest"
-    joined = messages.join(positions, "kafka_partition", "left")
-    keep = F.when(
-        F.col("_position").isNull(), F.lit(from_start)
-    ).otherwise(F.col("kafka_offset") >= F.col("_position"))
-    return joined.filter(keep).select(*messages.columns)
+    if not positions:
+        return messages.filter(F.lit(from_start))
+    partition, offset = F.col("kafka_partition"), F.col("kafka_offset")
+    position = F.create_map(*[F.lit(x) for item in positions.items() for x in item])[partition]
+    committed = partition.isin(*positions)
+    may_be_unread = offset >= min(positions.values())
+    may_be_unread = may_be_unread | ~committed if from_start else may_be_unread & committed
+    return messages.filter(may_be_unread & F.coalesce(offset >= position, F.lit(from_start)))
 
 
 def group_lag(group_offsets: DataFrame, messages: DataFrame) -> DataFrame:
     """Position and backlog of every group in every partition it committed to.
 
-    ``lag`` is the number of messages at or after the position. Each message
-    meets only the positions of its own partition (a broadcast of one row per
-    group and partition), and the counts are combined on the map side, so the
-    only shuffle carries one row per task and position.
+    ``lag`` is the number of messages at or after the position. Each message is
+    counted once, under the last position it has reached in its partition; the
+    few counts are then added up for every group. The broadcast has one row per
+    partition of the topic, with an offset for each of its groups.
     """
     positions = newest_commits(group_offsets)
-    small = broadcast_if_small(
-        positions.select(
-            "group_id", "kafka_partition", F.col("committed_offset").alias("_position")
-        ),
-        MAX_BROADCAST_POSITIONS,
+    stops = positions.groupBy("kafka_partition").agg(F.collect_set("committed_offset").alias("stops"))
+    reached = F.array_max(F.filter("stops", lambda stop: stop <= F.col("kafka_offset")))
+    counts = (
+        messages.select("kafka_partition", "kafka_offset")
+        .join(F.broadcast(stops), "kafka_partition")
+        .groupBy("kafka_partition", reached.alias("reached"))
+        .agg(F.count(F.lit(1)).alias("messages"))
     )
     behind = (
-        messages.select("kafka_partition", "kafka_offset")
-        .join(small, "kafka_partition")
-        .filter(F.col("kafka_offset") >= F.col("_position"))
+        positions.join(counts, "kafka_partition")
+        .filter(F.col("reached") >= F.col("committed_offset"))
         .groupBy("group_id", "kafka_partition")
-        .agg(F.count(F.lit(1)).alias("lag"))
+        .agg(F.sum("messages").alias("lag"))
     )
     return (
         positions.join(behind, ["group_id", "kafka_partition"], "left")

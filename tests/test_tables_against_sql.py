@@ -11,7 +11,10 @@ import pytest
 from accesslens.plans import over_tables
 from accesslens.plans import over_tables_sql as sql
 
-TABLES = ["log_messages", "access_archive", "insert_replies", "group_offsets", "consumer_groups"]
+TABLES = [
+    "log_messages", "access_archive", "archive_keyed", "insert_replies", "archive_request_rows", "count_request_rows",
+    "group_offsets", "consumer_groups",
+]
 
 PAIRS = {
     "log_source": sql.LOG_SOURCE,
@@ -45,6 +48,12 @@ PAIRS = {
     "encode_ip_counts": sql.ENCODE_IP_COUNTS,
     "encode_access_rows": sql.ENCODE_ACCESS_ROWS,
     "insert_envelopes": sql.INSERT_ENVELOPES,
+    "delivery_backlog": sql.DELIVERY_BACKLOG,
+    "archive_dedup": sql.ARCHIVE_DEDUP,
+    "count_corrections": sql.COUNT_CORRECTIONS,
+    "client_visits": sql.CLIENT_VISITS,
+    "site_audience": sql.SITE_AUDIENCE,
+    "upstream_latency": sql.UPSTREAM_LATENCY,
 }
 
 
