@@ -22,6 +22,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -257,14 +258,14 @@ def build_shard(rows: pa.Table, model: Model) -> dict[str, np.ndarray]:
     return arrays | logs
 
 
-def score_tokens(model: Model, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Training count of each token and log10 probability after the one before it."""
-    words, which = np.unique(np.concatenate((tokens, [END])), return_inverse=True)
+def score_tokens(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Training count of each token and log10 probability after the one before it (the end, for the first)."""
+    which, words = pd.factorize(np.append(tokens, END))
     counts, rest = np.zeros(len(words), np.int64), np.zeros(len(words))
-    _, first, pair = np.unique(mix(before) * np.uint64(3) + tokens, return_index=True, return_inverse=True)
-    context, last = before[first], which[first]
-    logs = np.zeros(len(first))
-    seen = np.zeros(len(first), bool)
+    pair, distinct = pd.factorize(np.roll(which, 1)[:-1] * len(words) + which[:-1])
+    context, last = np.divmod(distinct, len(words))
+    logs = np.zeros(len(distinct))
+    seen = np.zeros(len(distinct), bool)
     shard = words >> np.uint64(64 - model.shard_bits)
     for s in np.unique(shard).tolist():
         arrays = load(f"{model.folder}-{s}")
@@ -278,13 +279,16 @@ def score_tokens(model: Model, tokens: np.ndarray, before: np.ndarray) -> tuple[
         place = np.full(len(words), -1)
         place[own] = at
         mine = np.flatnonzero(place[last] >= 0)
-        befores, back = np.unique(context[mine], return_inverse=True)
-        base = ctx.find(befores)[back]
+        before = np.zeros(len(words), bool)
+        before[context[mine]] = True
+        base = np.full(len(words), -1)
+        base[before] = ctx.find(words[before])
+        base = base[context[mine]]
         mine, base = mine[base >= 0], base[base >= 0]
         found = pairs.find(base.astype(np.uint64) * np.uint64(max(1, len(word.low))) + place[last[mine]].astype(np.uint64))
         seen[mine[found >= 0]] = True
         logs[mine[found >= 0]] = -STEP * arrays["pair.log"][found[found >= 0]]
-    backed = rest[np.searchsorted(words, context)] + word_log(counts[last], model)
+    backed = rest[context] + word_log(counts[last], model)
     return counts[which[:-1]], np.where(seen, logs, backed)[pair]
 
 
@@ -301,8 +305,8 @@ def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_c
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slab in slabs(batch.column(1), SLAB_BYTES):
-                tokens, before, bounds = tokens_of(slab)
-                counts, logs = score_tokens(model, tokens, before)
+                tokens, _, bounds = tokens_of(slab)
+                counts, logs = score_tokens(model, tokens)
                 sizes = np.diff(bounds)
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in ((counts > 0).astype(np.int64), word_log(counts, model), logs)]
                 columns = [sizes, sums[0], np.full(len(sizes), model.tokens), sums[1], sums[2]]
