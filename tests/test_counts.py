@@ -107,7 +107,7 @@ def test_archive_backfill_and_projections(spark):
     assert [r.client_ip for r in with_client_ip(archive).collect()] == ["a", "a", "a", "a", None, None]
 
 
-def test_top_clients_is_exact_with_few_salts(spark):
+def test_top_clients_is_exact(spark):
     import random
 
     from accesslens.operators.traffic import top_clients
@@ -121,7 +121,7 @@ def test_top_clients_is_exact_with_few_salts(spark):
     counts = spark.createDataFrame(rows, "remote_ip string, start timestamp, count bigint").withColumn("end", F.col("start"))
     got = [
         (r.hour.hour, r["rank"], r.remote_ip, r.requests)
-        for r in top_clients(counts, k=3, salts=2).orderBy("hour", "rank").collect()
+        for r in top_clients(counts, k=3).orderBy("hour", "rank").collect()
     ]
     expected = []
     for hour in range(3):

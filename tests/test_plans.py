@@ -1,4 +1,4 @@
-"""Plan shapes that matter at scale: pruned scans, checked broadcasts, partial aggregation."""
+"""Plan shapes that matter at scale: pruned scans, pushed filters, partial aggregation."""
 
 import re
 
@@ -40,3 +40,10 @@ def test_decoding_reports_parse_each_message_once(spark, capsys, test_data_dir):
         plan = _plan(getattr(over_tables, name)(spark, _tables(test_data_dir)), capsys)
         assert plan.count("from_json(") == 1, name
         assert "EvalPython" not in plan, name
+
+
+def test_group_positions_reach_the_scan(spark, capsys, test_data_dir):
+    for name in ["resume_from_group_offsets", "archive_from_group_offsets", "ip_count_from_group_offsets"]:
+        plan = _plan(getattr(over_tables, name)(spark, _tables(test_data_dir)), capsys)
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(kafka_offset", plan), name
+        assert "Join" not in plan, name
