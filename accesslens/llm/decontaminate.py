@@ -2,14 +2,21 @@
 
 Texts become templates: a number, name or unit turns into a placeholder of its
 type. Windows of template tokens are joined by hash with those of the
-benchmark, and along each alignment the values that fill the slots must map one
-to one. "Ann buys 3 pens; Ann pays 6 euros" thus matches "Bob buys 5 pens; Bob
-pays 10 euros", but not a text where Ann becomes two people.
+benchmark, and along each alignment the names must map one to one. "Ann buys 3
+pens; Ann pays 6 euros" thus matches "Bob buys 5 pens; Bob pays 10 euros", but not
+a text where Ann becomes two people. Numbers and units are free, as equal ones
+need not mean the same thing.
+
+A capitalised word that opens a sentence may be a name or not, so every text is
+read either way. A window with hardly any words besides its slots says nothing as
+a template; it is matched with the values in its slots.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +35,15 @@ second seconds minute minutes hour hours day days week weeks month months year y
 cent cents dollar dollars euro euros percent degree degrees mph kmh
 """.split()
 
+#: Words that are no names where they open a sentence.
+OPENERS = """
+a an the this that these those there here it he she they we you i his her their our your my its
+what which who whom whose when where why how if then so and but or as at by for from in into of on to with
+is are was were do does did has have had can could would should after before during while each every all some no not
+""".split()
+#: A window with fewer words outside its slots is matched with the values in them.
+LEAST_WORDS = 3
+
 _BYTES = np.arange(256)
 GAPS = ~((_BYTES >= 128) | np.isin(_BYTES, np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)))
 STOPS = np.isin(_BYTES, np.frombuffer(b".!?:\n", np.uint8))
@@ -40,13 +56,27 @@ def _fingerprints(words: list[str]) -> np.ndarray:
     return np.sort(span_hash(prefix_hash(slab.data), found.starts, found.ends))
 
 
-def template(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template tokens, slot values (0 for literal tokens) and the bounds of each text's tokens."""
+class Template(NamedTuple):
+    """One reading of a slab; ``bounds[i]:bounds[i + 1]`` are the tokens of text ``i``.
+
+    ``slots`` is 0 for words, odd for names and even for numbers and units.
+    ``places`` numbers the tokens alike in all readings.
+    """
+
+    tokens: np.ndarray
+    values: np.ndarray
+    slots: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+
+
+def templates(slab: Slab) -> Iterator[Template]:
+    """The texts with sentence openers read as names, alone or with the name behind them, and as words."""
     words = split_words(slab, GAPS)
     starts, ends, data = words.starts, words.ends, slab.data
     n = len(starts)
     if not n:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), words.bounds
+        return
     opens = np.zeros(n + 1, bool)
     opens[words.bounds] = True
     opens = opens[:-1]
@@ -58,49 +88,89 @@ def template(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     number = (head >= 48) & (head <= 57)
     capital = (head >= 65) & (head <= 90) & ~(long & (second >= 65) & (second <= 90))
     capital |= (head == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    name = capital & ~fresh
-    # "1,250.5" is one number and "New York" one name.
+    sums = prefix_hash(LOWER[data])
+    doubtful = np.flatnonzero(capital & fresh)
+    capital[doubtful] = ~np.isin(span_hash(sums, starts[doubtful], ends[doubtful]), _fingerprints(OPENERS))
     gap = data[np.maximum(starts - 1, 0)]
     near = ~opens & (starts - before == 1)
-    joined = np.zeros(n, bool)
-    joined[1:] = near[1:] & ((number[1:] & number[:-1] & ((gap[1:] == 44) | (gap[1:] == 46))) | (name[1:] & name[:-1] & (gap[1:] == 32)))
-    first = np.flatnonzero(~joined)
-    last = np.append(first[1:], n) - 1
-    values = span_hash(prefix_hash(LOWER[data]), starts[first], ends[last])
-    number, name, opens = number[first], name[first], opens[first]
-    unit = np.isin(values, _fingerprints(UNITS))
-    unit[1:] &= number[:-1] & ~opens[1:]
-    unit[:1] = False
-    tokens = np.select([number, name, unit], [NUMBER, NAME, UNIT], values)
-    return tokens, np.where(number | name | unit, values, np.uint64(0)), np.searchsorted(first, words.bounds)
-
-
-def template_windows(texts: DataFrame, width: int, flags: np.ndarray | None = None) -> DataFrame:
-    """``id``, ``at``, ``window`` and ``slots`` of all windows that are at least half literal and that ``flags`` may hold."""
+    places = None
+    for name, alone in ((capital, opens & False), (capital, fresh), (capital & ~fresh, fresh)):
+        # "1,250.5" is one number and "New York" one name.
+        joined = np.zeros(n, bool)
+        joined[1:] = near[1:] & ((number[1:] & number[:-1] & ((gap[1:] == 44) | (gap[1:] == 46))) | (name[1:] & name[:-1] & ~alone[:-1] & (gap[1:] == 32)))
+        if places is None:
+            places = np.cumsum(~joined) - 1
+        first = np.flatnonzero(~joined)
+        last = np.append(first[1:], n) - 1
+        values = span_hash(sums, starts[first], ends[last])
+        numbers, names = number[first], name[first]
+        unit = np.isin(values, _fingerprints(UNITS))
+        unit[1:] &= numbers[:-1] & ~opens[first][1:]
+        unit[:1] = False
+        tokens = np.select([numbers, names, unit], [NUMBER, NAME, UNIT], values)
+        slots = np.select([names, numbers | unit], [values | np.uint64(1), values & ~np.uint64(1)], np.uint64(0))
+        yield Template(tokens, values, slots, places[first], np.searchsorted(first, words.bounds))
+
+
+def _inside(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes inside all spans, one span after another, and the bounds of each span among them."""
+    bounds = np.concatenate(([0], np.cumsum(end - begin)))
+    return np.repeat(begin - bounds[:-1], end - begin) + np.arange(bounds[-1]), bounds
+
+
+def template_windows(texts: DataFrame, widths: Sequence[int], flags: np.ndarray | None = None) -> DataFrame:
+    """All windows of ``widths`` tokens that ``flags`` may hold: ``id``, ``at``, ``window``, ``slots`` and ``free``.
+
+    ``free`` windows also match with other values, whichever names open the sentences.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slab in slabs(batch.column(1)):
-                tokens, slots, bounds = template(slab)
-                hashes, runs = shingle_hashes(tokens, bounds, width)
-                counts = np.diff(runs)
-                text = np.repeat(np.arange(len(counts)), counts)
-                at = np.arange(len(hashes)) - runs[text]
-                begin = bounds[text] + at
-                end = np.minimum(begin + width, bounds[text + 1])
-                filled = np.concatenate(([0], np.cumsum(slots != 0)))
-                keep = 2 * (filled[end] - filled[begin]) <= end - begin
-                if flags is not None:
-                    keep &= may_hold(flags, hashes.view(np.int64))
-                keep = np.flatnonzero(keep)
-                begin, end = begin[keep], end[keep]
-                inner = np.repeat(begin - np.cumsum(end - begin) + (end - begin), end - begin) + np.arange((end - begin).sum())
-                ends = np.concatenate(([0], np.cumsum(end - begin))).astype(np.int32)
-                ids = batch.column(0).take(pa.array(slab.first + text[keep]))
-                columns = [ids, pa.array(at[keep]), pa.array(hashes[keep].view(np.int64)), pa.ListArray.from_arrays(ends, slots[inner].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "at", "window", "slots"])
-
-    return texts.mapInArrow(windows, "id long, at long, window long, slots array<long>")
+                for k, found in enumerate(templates(slab)):
+                    for width in widths:
+                        yield cut(batch.column(0), slab.first, found, width, k == 0)
+
+    def cut(ids: pa.Array, first: int, found: Template, width: int, openers_are_names: bool) -> pa.RecordBatch:
+        hashes, runs = shingle_hashes(found.tokens, found.bounds, width)
+        counts = np.diff(runs)
+        text = np.repeat(np.arange(len(counts)), counts)
+        begin = found.bounds[text] + np.arange(len(hashes)) - runs[text]
+        end = np.minimum(begin + width, found.bounds[text + 1])
+        words = np.concatenate(([0], np.cumsum(found.slots == 0)))
+        free = words[end] - words[begin] >= LEAST_WORDS
+        inner, bounds = _inside(begin[~free], end[~free])
+        hashes[~free] = shingle_hashes(found.values[inner], bounds, width)[0]
+        keep = np.arange(len(hashes)) if flags is None else np.flatnonzero(may_hold(flags, hashes.view(np.int64)))
+        inner, bounds = _inside(begin[keep], end[keep])
+        at = found.places[begin[keep]] - found.places[found.bounds[text[keep]]]
+        columns = [
+            ids.take(pa.array(first + text[keep])),
+            pa.array(at),
+            pa.array(hashes[keep].view(np.int64)),
+            pa.ListArray.from_arrays(bounds.astype(np.int32), found.slots[inner].view(np.int64)),
+            pa.array(free[keep] & openers_are_names),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["id", "at", "window", "slots", "free"])
+
+    return texts.mapInArrow(windows, "id long, at long, window long, slots array<long>, free boolean")
+
+
+def one_to_one(names: list[tuple[int, int, int]]) -> bool:
+    """Whether at least 3/4 of the name slots ``(place, item's name, text's name)`` fit one mapping of names.
+
+    Where the readings of a text differ, the item's own name counts.
+    """
+    kept = {place for place, ours, theirs in names if ours == theirs}
+    names = [x for x in names if x[1] == x[2] or x[0] not in kept]
+    pairs = Counter((ours, theirs) for _, ours, theirs in names)
+    fitting = []
+    for side in (0, 1):
+        most: dict[int, int] = {}
+        for pair, n in pairs.items():
+            most[pair[side]] = max(n, most.get(pair[side], 0))
+        fitting.append(sum(most.values()))
+    return 4 * min(fitting) >= 3 * len(names)
 
 
 def contaminated(
@@ -115,25 +185,32 @@ def contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``id``, ``item_id``,
     ``share`` (of the item's windows found along consistent alignments, at least
-    ``min_share``) and ``verbatim`` (all slots hold the item's own values).
+    ``min_share``) and ``verbatim`` (all of these also stand there with the item's
+    own values). Windows that only match with their own values do not lower the
+    share of a text with other ones.
 
     Windows have ``width`` template tokens; an item with fewer tokens is one
-    window and only matches a text of that length. Null and empty texts on either
-    side match nothing. Repeated rows give one pair, and rows with null ids are
-    reported under null.
+    window and is found wherever it stands in a text, even if it is a single
+    word. Null and empty texts on either side match nothing. Repeated rows give one
+    pair, and rows with null ids are reported under null.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    asked = template_windows(items, width).dropDuplicates(["id", "at", "window"]).toDF("item_id", "item_at", "window", "item_slots")
-    sizes = asked.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
+    asked = template_windows(items, [width]).toDF("item_id", "item_at", "window", "item_slots", "free")
+    sizes = asked.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"), F.collect_set(F.when(F.col("free"), F.col("item_at"))).alias("free"))
+    asked = asked.drop("free").dropDuplicates(["item_id", "item_at", "window"])
+    widths = sorted(r[0] for r in asked.select(F.size("item_slots")).distinct().collect())
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = template_windows(texts, width, membership(asked.select("window"))).join(asked, "window")
+    found = template_windows(texts, widths, membership(asked.select("window"))).drop("free").join(asked, "window")
 
-    filled = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["slots"] != 0)
+    slots = F.transform(F.arrays_zip("item_slots", "slots"), lambda x, k: F.struct((F.col("item_at") + k).alias("place"), x["item_slots"].alias("ours"), x["slots"].alias("theirs")))
+    names = F.filter(slots, lambda x: x["ours"] % 2 != 0)
+    own = F.when(F.col("item_slots") == F.col("slots"), F.col("item_at"))
     found = found.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-    found = found.agg(F.collect_set("item_at").alias("held"), F.array_distinct(F.flatten(F.collect_set(filled))).alias("pairs"))
-    pairs = F.size("pairs")
-    one_to_one = (pairs == F.size(F.array_distinct("pairs.item_slots"))) & (pairs == F.size(F.array_distinct("pairs.slots")))
-    same = F.forall("pairs", lambda x: x["item_slots"] == x["slots"])
-    found = found.filter(one_to_one).groupBy("id", "item_id").agg(F.array_distinct(F.flatten(F.collect_list("held"))).alias("held"), F.min(same).alias("verbatim"))
-    share = F.size("held") / F.col("windows")
-    return found.join(sizes, "item_id").select("id", "item_id", share.alias("share"), "verbatim").filter(F.col("share") >= min_share)
+    found = found.agg(F.collect_set("item_at").alias("held"), F.collect_set(own).alias("own"), F.array_distinct(F.flatten(F.collect_set(names))).alias("names"))
+    # Windows with the item's own values need no mapping.
+    held = F.when(F.udf(lambda names: one_to_one(names), "boolean")("names"), F.col("held")).otherwise(F.col("own"))
+    found = found.withColumn("held", held).groupBy("id", "item_id")
+    found = found.agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("held", "own")]).join(sizes, "item_id")
+    share = F.greatest(F.size("held") / F.col("windows"), F.try_divide(F.size(F.array_intersect("held", "free")), F.size("free")))
+    verbatim = F.size("own") == F.size("held")
+    return found.select("id", "item_id", share.alias("share"), verbatim.alias("verbatim")).filter(F.col("share") >= min_share)

@@ -122,6 +122,7 @@ def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[
     """Fingerprints of all runs of ``width`` words inside each text, and their bounds by text.
 
     A text with fewer words, but at least one, has its whole sequence as its only run.
+    Equal runs have equal fingerprints, whatever ``width`` they were cut with.
     """
     n = len(hashes)
     counts = np.diff(bounds)
@@ -133,6 +134,7 @@ def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[
     out = length.astype(np.uint64)
     for k in range(width):
         there = np.minimum(at + k, max(n - 1, 0))
-        out = np.where(k < length, (out ^ hashes[there]) * np.uint64(_BASE), out) if n else out
-        out ^= out >> np.uint64(29)
+        if n:
+            step = (out ^ hashes[there]) * np.uint64(_BASE)
+            out = np.where(k < length, step ^ (step >> np.uint64(29)), out)
     return mix(out), out_bounds

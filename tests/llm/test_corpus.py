@@ -143,6 +143,25 @@ def test_benchmark_items_with_other_parameters(spark):
     assert {(r["id"], r.item_id, r.verbatim) for r in found.collect()} == {(1, 9, True), (2, 9, False)}
 
 
+@pytest.mark.parametrize(
+    ("item", "text", "verbatim"),
+    [
+        ("Ann buys 3 pens; Ann pays 6 euros", "Bob buys 5 pens; Bob pays 10 euros", False),
+        ("Ann has 3 red pens. Tom has 5 old cups. Eve has 9 new hats.", "So: Bob has 4 red pens. Kim has 4 old cups. Joe has 7 new hats. Bye.", False),
+        ("Ann Lee has 3 red pens and buys 3 more pens in town.", "Then Bob has 4 red pens and buys 6 more pens in town.", False),
+        ("What is the capital of France?", "They asked him: what is the capital of France? He did not know.", True),
+        ("What is the capital of France?", "They asked him what is the capital of Spain and left.", False),
+        ("Ann 3 4 5 Bob 6 7 8 Tim 9 10 11", "The table says Ann 3 4 5 Bob 6 7 8 Tim 9 10 11 and ends.", True),
+        ("What is the capital of France?", "They say that Paris is the capital of France.", None),
+        ("Ann 3 4 5 Bob 6 7 8 Tim 9 10 11", "The table says Ann 4 4 6 Bob 7 7 9 Tim 1 20 12 and ends.", None),
+    ],
+)
+def test_short_items_openers_and_numbers(spark, item, text, verbatim):
+    """Questions made up for the test."""
+    found = contaminated(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert [r.verbatim for r in found.collect()] == ([] if verbatim is None else [verbatim])
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     rng = random.Random(1)
     words = {"xa": ["tok", "mik", "ral"], "xb": ["oue", "aie", "eau"]}
