@@ -182,11 +182,11 @@ def count_grams(texts: DataFrame) -> DataFrame:
 def learn_grams(texts: DataFrame) -> Model:
     """Count all words and pairs of ``text`` and write the model to the shared folder.
 
-    Every word stays, with its exact count. Pairs seen once leave their
-    probability to the words alone, as the discount of the others does.
+    Every word and every pair stays, also those seen once. The discount of the
+    pairs goes to the words alone.
     """
     spark = texts.sparkSession
-    grams = staged(count_grams(texts).filter("context IS NULL OR count > 1"), "grams")
+    grams = staged(count_grams(texts), "grams")
     words = grams.filter("context IS NULL").select("word", "count")
     pairs = grams.filter("context IS NOT NULL")
     size = words.agg(F.count("*").alias("words"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")).first()

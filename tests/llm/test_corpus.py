@@ -90,13 +90,13 @@ def test_language_model(docs, texts):
     pairs = collections.Counter(p for x in train for p in zip([0, *x[:-1]], x, strict=True))
     held = collections.Counter()
     for (before, _), c in pairs.items():
-        held[before] += c - 0.75 if c > 1 else 0
+        held[before] += c - 0.75
     total = sum(counts.values())
     alone = lambda w: (counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))
 
     def after(before, w):
         rest = 1 - held[before] / counts[before] if counts[before] else 1
-        own = (pairs[before, w] - 0.75) / counts[before] if pairs[before, w] > 1 else 0
+        own = (pairs[before, w] - 0.75) / counts[before] if pairs[before, w] else 0
         return own + rest * alone(w)
 
     for r in score_texts(docs, learn_grams(docs.filter("doc_id % 3 <> 0"))).collect():
