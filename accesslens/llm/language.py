@@ -1,10 +1,11 @@
 """Language identification that looks at words first and backs off to shorter and shorter character n-grams.
 
 The model holds log frequencies by language of the words and of the character
-n-grams that make up at least ``MIN_SHARE`` of all words or n-grams of their
-length in the labelled corpus. There can be no more than 1 / ``MIN_SHARE`` of
-each, so the model's size is bounded whatever the corpus holds; the counts
-behind it cover all labelled texts.
+n-grams that make up at least ``MIN_SHARE`` of the words or n-grams of their
+length in any one language, so a language with little text keeps its evidence.
+There can be no more than 1 / ``MIN_SHARE`` of each for a language, so the model's
+size is bounded whatever the corpus holds; the counts behind it cover all labelled
+texts.
 """
 
 from __future__ import annotations
@@ -85,14 +86,14 @@ def language_counts(labelled: DataFrame) -> DataFrame:
 
 
 def learn_languages(labelled: DataFrame) -> Model:
-    """Count all labelled texts and keep what is frequent enough to matter."""
+    """Count all labelled texts and keep what is frequent enough in some language to matter."""
     counts = staged(language_counts(labelled), "language-counts")
-    by_key = counts.groupBy("n", "key").agg(F.sum("count").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
-    totals = {(r["n"], r["lang"]): r["count"] for r in counts.groupBy("n", "lang").agg(F.sum("count").alias("count")).collect()}
-    sizes = {n: sum(c for (m, _), c in totals.items() if m == n) for n in range(LONGEST + 1)}
+    sizes = counts.groupBy("n", "lang").agg(F.sum("count").alias("size"))
+    frequent = F.max(F.col("count") >= MIN_SHARE * F.col("size")).alias("frequent")
+    by_key = counts.join(F.broadcast(sizes), ["n", "lang"]).groupBy("n", "key").agg(frequent, F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by"))
+    totals = {(r["n"], r["lang"]): r["size"] for r in sizes.collect()}
     languages = sorted({lang for _, lang in totals})
-    least = F.element_at(F.create_map(*[F.lit(x) for n, c in sizes.items() for x in (n, MIN_SHARE * c)]), F.col("n"))
-    kept = by_key.filter(F.col("all") >= least).select("n", "key", F.array(*[F.coalesce(F.col("by")[x], F.lit(0)) for x in languages] or [F.lit(0)]).alias("counts"))
+    kept = by_key.filter("frequent").select("n", "key", F.array(*[F.coalesce(F.col("by")[x], F.lit(0)) for x in languages] or [F.lit(0)]).alias("counts"))
     kept = kept.toArrow()
     kinds, hashes = kept["n"].to_numpy(), kept["key"].to_numpy().view(np.uint64)
     found = kept["counts"].combine_chunks().flatten().to_numpy().reshape(len(kinds), max(1, len(languages)))

@@ -179,6 +179,13 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert all((scores[k] >= 0.5) == (k % 5 != 0) for k in range(120, 200)) and 0 <= scores[900] <= 1
 
 
+def test_a_language_with_little_text_keeps_its_words(spark):
+    rows = [(k, "tok mik ral " * 1500, "xa") for k in range(100)] + [(100, "gub wez", "xb")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify(df.filter("doc_id >= 99"), learn_languages(df)).collect()
+    assert {r["id"]: r.lang_pred for r in got} == {99: "xa", 100: "xb"}
+
+
 def test_url_verdicts(spark):
     urls = [f"https://a{k}.Example.net/{p}/{k}" for k in range(30) for p in ("en", "de")] + ["http://x.org/en/1", "http://x.org/de/1", "no url", None, "http://net?q"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
