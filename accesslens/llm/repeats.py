@@ -1,4 +1,4 @@
-"""Removal of repeated passages, with longest-previous-factor arrays over candidate text.
+"""Removal of repeated passages, by grouping equal stretches and sorting what is left of the text.
 
 A byte goes when a string of ``length`` bytes around it also starts earlier in
 the corpus. Sorting every suffix of a large corpus would move each byte a
@@ -11,9 +11,8 @@ hundred times, so most of the text is ruled out first:
 2. Of contexts with the same bytes, the first stays and the others are repeats
    as a whole. Each task folds its own copies before the shuffle.
 3. An anchor that is left with several different contexts marks the edge of a
-   copied passage. Only these contexts are fetched as text. Their suffixes are
-   sorted, and the longest previous factor of each position tells whether its
-   window starts earlier.
+   copied passage. Only these contexts are fetched as text. Their windows are
+   sorted, and one that equals an earlier one is a repeat.
 4. Removed spans go back to their documents by a join.
 """
 
@@ -102,9 +101,8 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
     """Which of the windows that begin at the ascending ``starts`` also begin at an earlier one.
 
     Sorts the windows as suffixes by doubling ranks. Suffixes that agree in
-    ``length`` bytes keep their order in the text, so the previous smaller
-    position of a repeat is its neighbour in suffix order, and its longest
-    previous factor, cut off at ``length``, is what the two have in common.
+    ``length`` bytes keep their order in the text, so a repeat stands right behind
+    an equal window that starts earlier.
     """
     padded = np.concatenate((data, np.zeros(8 + length, np.uint8)))
     key = np.zeros(len(data) + length, np.uint64)
