@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.decontaminate import contaminated
+from accesslens.llm.filter_audit import COUNTERS, interactions, start_audit
+from accesslens.llm.hard_negatives import hard_negatives
+from accesslens.llm.hard_negatives import whole_vectors as labelled_vectors
 from accesslens.llm.impact_search import top_matches, whole_vectors
 from accesslens.llm.jaccard_join import jaccard_components
 from accesslens.llm.language import identify, learn_languages
@@ -15,7 +18,9 @@ from accesslens.llm.ngram_model import learn_grams, score_texts
 from accesslens.llm.pieces import decode, encode, load_pieces
 from accesslens.llm.quality import learn_quality, quality_scores
 from accesslens.llm.repeats import without_repeats
+from accesslens.llm.token_counts import token_count
 from accesslens.llm.url_rules import url_verdicts
+from accesslens.session import new_run_dir
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -95,3 +100,36 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
     found = score_texts(docs, learn_grams(docs.filter(~held_out))).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def hard_negative_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For every hundredth vector: its nearest of the same label, and the nearest others that score 80 to 100 % of each.
+
+    Every seventh vector gets a wrong label first, as hand-made labels have them.
+    """
+    rows = table(spark, tables, "embeddings")
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = labelled_vectors(rows.withColumn("label", wrong))
+    return hard_negatives(vectors.filter("vec_id % 100 = 0"), vectors)
+
+
+def filter_interactions(spark: SparkSession, tables: str, batch: str = "64g") -> DataFrame:
+    """What each of five text filters removes in every order, by language; ``batch`` bounds a micro-batch's files."""
+    stored, run = table(spark, tables, "documents"), new_run_dir(spark, "filter-audit")
+    # A file source lists folders; the one-name glob also finds a table that is a single file.
+    docs = spark.readStream.schema(stored.schema).option("basePath", tables).option("maxBytesPerTrigger", batch)
+    docs = docs.parquet(f"{tables}/{{documents.parquet}}")
+    counters = f"{run}/counters"
+    start_audit(docs, table(spark, tables, "labels"), counters, f"{run}/checkpoint", stored.count()).awaitTermination()
+    return interactions(spark.read.schema(COUNTERS).parquet(counters))
+
+
+def document_tokens(spark: SparkSession, tables: str, vocabulary: str | None = None, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens.
+
+    ``vocabulary`` is the path of a byte-level BPE file, by default the one in the folder TOKENIZER_DIR.
+    """
+    tokens = token_count(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    found = table(spark, tables, "documents").select("doc_id", size.alias("n_bytes"), tokens(F.col("text")).alias("n_tokens"))
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
