@@ -113,8 +113,8 @@ def hard_negative_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return hard_negatives(vectors.filter("vec_id % 100 = 0"), vectors)
 
 
-def filter_interactions(spark: SparkSession, tables: str, batch: str = "64g") -> DataFrame:
-    """What each of five text filters removes in every order, by language; ``batch`` bounds a micro-batch's files."""
+def filter_interactions(spark: SparkSession, tables: str, batch: int = 64 << 30) -> DataFrame:
+    """What each of five text filters removes in every order, by language; ``batch`` bounds the bytes of a micro-batch."""
     stored, run = table(spark, tables, "documents"), new_run_dir(spark, "filter-audit")
     # A file source lists folders; the one-name glob also finds a table that is a single file.
     docs = spark.readStream.schema(stored.schema).option("basePath", tables).option("maxBytesPerTrigger", batch)
