@@ -1,12 +1,12 @@
 """An n-gram language model in Elias-Fano levels that tasks map into memory.
 
-Counting runs as ordinary aggregations over all training texts. The counts then
-become a two-level trie, words and their successors, in shards by the hash of
-the last word, so that a context with millions of successors is spread as well.
-A level is a monotone sequence in Elias-Fano form: the lower bits of each key as
+Tasks count words and the words after them, and send the counts to the shard of
+the first word. That is the only shuffle: a shard then has all that follows its
+words, and thereby also how often each occurs, so it adds up its counts and writes
+its part of the trie, words and their successors, in one go. A level is a monotone sequence in Elias-Fano form: the lower bits of each key as
 they are, the higher ones as pointers in unary. Successors are numbered relative
 to their context, and a search goes straight to the few keys with the same
-higher bits. Beside each key stands its smoothed log probability in 16 bits.
+higher bits. Beside each key stands its discounted log share in 16 bits.
 
 Shards are files in the cluster's shared folder. Scoring maps them into memory,
 so the model may be larger than a task's memory and grows with the corpus.
@@ -17,8 +17,10 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,14 +30,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.staging import staged
 from accesslens.llm.text import Slab, mix, slabs, word_hashes
 from accesslens.session import new_run_dir
 
 END = np.uint64(0)
 DISCOUNT = 0.75
 STEP = 12 / 65535
-ROWS_A_SHARD = 1 << 20
+TEXT_A_SHARD = 8 << 20
+#: Bits by which a successor is known below its context.
+SUCCESSOR_BITS = np.uint64(40)
 TOKENS_A_PART = 3_000_000
 SLAB_BYTES = 1 << 21
 
@@ -99,16 +102,21 @@ def squeeze(logs: np.ndarray) -> np.ndarray:
 
 
 def save(path: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write named arrays as one file: a line of JSON, then the arrays at offsets of 64 bytes."""
+    """Write named arrays as one file: a line of JSON, then the arrays at offsets of 64 bytes.
+
+    The file gets its name when it is whole, so a lost task leaves no half of it.
+    """
     head, at = {}, 0
     for name, x in arrays.items():
         head[name] = (x.dtype.str, len(x), at)
         at += -(-x.nbytes // 64) * 64
     system, place = fs.FileSystem.from_uri(path)
-    with system.open_output_stream(place) as out:
+    unfinished = f"{place}-{uuid.uuid4().hex}"
+    with system.open_output_stream(unfinished) as out:
         out.write(json.dumps(head).encode().ljust(4095) + b"\n")
         for x in arrays.values():
             out.write(x.tobytes().ljust(-(-x.nbytes // 64) * 64, b"\0"))
+    system.move(unfinished, place)
 
 
 @lru_cache(maxsize=4096)
@@ -150,33 +158,48 @@ def tokens_of(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, np.concatenate(([END], tokens[:-1])), bounds
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``context``, ``word``, ``count``: words alone under a null context, and pairs."""
+def count_pairs(texts: DataFrame, bits: int) -> DataFrame:
+    """Counts of words after words, one row for each ``shard`` and few million tokens.
+
+    A row holds its ``contexts`` in order, how many ``successors`` each has, and for all
+    of them the ``words`` and ``counts``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
             for slab in slabs(batch["text"], SLAB_BYTES):
                 tokens, before, _ = tokens_of(slab)
-                parts.append((tokens, before))
+                parts.append((before, tokens))
                 size += len(tokens)
                 if size > TOKENS_A_PART:
-                    yield from folded(parts)
+                    yield folded(parts)
                     parts, size = [], 0
         if parts:
-            yield from folded(parts)
+            yield folded(parts)
 
-    def folded(parts: list) -> Iterator[pa.RecordBatch]:
-        tokens, before = (np.concatenate(x) for x in zip(*parts, strict=True))
-        words, counts = np.unique(tokens, return_counts=True)
-        yield table(pa.nulls(len(words), pa.int64()), words, counts)
-        _, first, counts = np.unique(mix(before) * np.uint64(3) + tokens, return_index=True, return_counts=True)
-        yield table(pa.array(before[first].view(np.int64)), tokens[first], counts)
+    def folded(parts: list) -> pa.RecordBatch:
+        before, words = (np.concatenate(x) for x in zip(*parts, strict=True))
+        before, words, counts = added_up(before, words, np.ones(len(words), np.uint32))
+        first = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
+        contexts, sizes = before[first], np.diff(np.append(first, len(before))).astype(np.uint32)
+        shard = (contexts >> np.uint64(64 - bits)).astype(np.int64)
+        starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
+        outer = np.append(starts, len(contexts))
+        inner = np.append(first[starts], len(before))
+        cut = lambda x, at: pa.array([x[a:b].tobytes() for a, b in pairwise(at)], pa.binary())
+        columns = [pa.array(shard[starts], pa.int32()), cut(contexts, outer), cut(sizes, outer), cut(words, inner), cut(counts, inner)]
+        return pa.RecordBatch.from_arrays(columns, ["shard", "contexts", "successors", "words", "counts"])
 
-    def table(context: pa.Array, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([context, pa.array(words.view(np.int64)), pa.array(counts)], ["context", "word", "count"])
+    return texts.select("text").mapInArrow(count, "shard int, contexts binary, successors binary, words binary, counts binary")
 
-    return texts.select("text").mapInArrow(count, "context long, word long, count long").groupBy("context", "word").agg(F.sum("count").alias("count"))
+
+def added_up(before: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair once, in order of its first word, with the sum of its counts."""
+    _, first, which = np.unique(mix(before) * np.uint64(3) + words, return_index=True, return_inverse=True)
+    sums = np.bincount(which, counts, len(first)).astype(np.uint32)
+    order = np.argsort(before[first])
+    return before[first][order], words[first][order], sums[order]
 
 
 def learn_grams(texts: DataFrame) -> Model:
@@ -186,45 +209,29 @@ def learn_grams(texts: DataFrame) -> Model:
     pairs goes to the words alone.
     """
     spark = texts.sparkSession
-    grams = staged(count_grams(texts), "grams")
-    words = grams.filter("context IS NULL").select("word", "count")
-    pairs = grams.filter("context IS NOT NULL")
-    size = words.agg(F.count("*").alias("words"), F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")).first()
-    n_tokens, n_words = size["tokens"], size["words"]
-    rows = n_words + pairs.count()
-    bits = max(1, int(np.ceil(np.log2(max(2, rows / ROWS_A_SHARD)))))
-    model = Model(new_run_dir(spark, "ngram-model"), bits, n_tokens, n_words)
-    if ":" not in model.folder:
-        model = model._replace(folder="file://" + os.path.abspath(model.folder))
-
-    held = pairs.groupBy(F.col("context").alias("word")).agg(F.sum(F.col("count") - DISCOUNT).alias("held"))
-    words = words.join(held, "word", "left").withColumn("rest", 1 - F.coalesce("held", F.lit(0.0)) / F.col("count"))
-    theirs = words.select(F.col("word").alias("context"), F.col("count").alias("all"), "rest")
-    pairs = pairs.join(theirs, "context").select("word", "context", ((F.col("count") - DISCOUNT) / F.col("all")).alias("share"), "rest", F.lit(0).cast("long").alias("count"))
-    rows = words.select("word", F.lit(None).cast("long").alias("context"), F.lit(0.0).alias("share"), "rest", "count").union(pairs)
-    rows = rows.withColumn("shard", F.shiftrightunsigned("word", 64 - bits))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(1, int(np.ceil(np.log2(max(2, size / TEXT_A_SHARD)))))
+    folder = new_run_dir(spark, "ngram-model")
+    if ":" not in folder:
+        folder = "file://" + os.path.abspath(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, now = [], None
+        parts, shard = [], None
         for batch in batches:
-            shards = batch["shard"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if a < b and shards[a] != now:
-                    if parts:
-                        yield done(now, parts)
-                    parts, now = [], shards[a]
-                parts.append(batch.slice(a, b - a))
+            for row in batch.to_pylist():
+                shard = row.pop("shard")
+                kinds = {"contexts": np.uint64, "successors": np.uint32, "words": np.uint64, "counts": np.uint32}
+                x = {name: np.frombuffer(row[name], kind) for name, kind in kinds.items()}
+                parts.append((np.repeat(x["contexts"], x["successors"]), x["words"], x["counts"]))
         if parts:
-            yield done(now, parts)
-
-    def done(shard: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(parts)
-        save(f"{model.folder}-{shard}", build_shard(rows, model))
-        return pa.RecordBatch.from_arrays([pa.array([int(shard)], pa.int64())], ["shard"])
+            pairs = added_up(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+            save(f"{folder}-{shard}", build_shard(*pairs, bits))
+            sizes = [len(np.unique(pairs[0])), int(pairs[2].sum())]
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.int64()) for x in sizes], ["words", "tokens"])
 
-    rows.repartition("shard").sortWithinPartitions("shard").mapInArrow(write, "shard long").count()
-    return model
+    shards = count_pairs(texts, bits).repartitionById(1 << bits, "shard").mapInArrow(write, "words long, tokens long")
+    found = shards.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    return Model(folder, bits, found[1], found[0])
 
 
 def word_log(counts: np.ndarray, model: Model) -> np.ndarray:
@@ -232,64 +239,51 @@ def word_log(counts: np.ndarray, model: Model) -> np.ndarray:
     return np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
 
 
-def build_shard(rows: pa.Table, model: Model) -> dict[str, np.ndarray]:
-    """The levels of one shard: its words, the contexts before them, and the pairs."""
-    alone = rows["context"].is_null().to_numpy()
-    word = rows["word"].to_numpy().view(np.uint64)
-    share, rest, count = (rows[c].to_numpy() for c in ("share", "rest", "count"))
-    own = np.flatnonzero(alone)
-    own = own[np.argsort(word[own])]
-    keys, counts = word[own], count[own]
-    pair = np.flatnonzero(~alone)
-    context = rows["context"].combine_chunks().fill_null(0).to_numpy().view(np.uint64)[pair]
-    contexts, which = np.unique(context, return_inverse=True)
-    successor = np.searchsorted(keys, word[pair])
-    number = which.astype(np.uint64) * np.uint64(max(1, len(keys))) + successor.astype(np.uint64)
+def build_shard(before: np.ndarray, words: np.ndarray, counts: np.ndarray, bits: int) -> dict[str, np.ndarray]:
+    """The levels of one shard: its words with their counts, and their successors, numbered below each word."""
+    keys, first, own = np.unique(before, return_index=True, return_inverse=True)
+    total = np.add.reduceat(counts.astype(np.int64), first)
+    number = own.astype(np.uint64) << SUCCESSOR_BITS | words >> np.uint64(64) - SUCCESSOR_BITS
     order = np.argsort(number)
-    smooth = share[pair] + np.maximum(rest[pair], 0) * 10 ** word_log(counts[successor], model)
-    universe = max(1, len(contexts) * max(1, len(keys)))
     levels = {
-        "word": EliasFano.build(keys & ((np.uint64(1) << np.uint64(64 - model.shard_bits)) - np.uint64(1)), 64 - model.shard_bits),
-        "context": EliasFano.build(contexts, 64),
-        "pair": EliasFano.build(number[order], universe.bit_length()),
+        "word": EliasFano.build(keys & ((np.uint64(1) << np.uint64(64 - bits)) - np.uint64(1)), 64 - bits),
+        "pair": EliasFano.build(number[order], int(SUCCESSOR_BITS) + len(keys).bit_length()),
     }
     arrays = {f"{name}.{part}": np.asarray(x) for name, level in levels.items() for part, x in zip(level._fields, level, strict=True)}
-    logs = {"pair.log": squeeze(np.log10(smooth[order])), "word.rest": squeeze(np.log10(np.maximum(rest[own], 1e-12))), "word.count": counts}
-    return arrays | logs
+    share = (counts - DISCOUNT) / total[own]
+    rest = DISCOUNT * np.bincount(own) / total
+    return arrays | {"pair.log": squeeze(np.log10(share[order])), "word.rest": squeeze(np.log10(rest)), "word.count": total}
 
 
 def score_tokens(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Training count of each token and log10 probability after the one before it (the end, for the first)."""
     which, words = pd.factorize(np.append(tokens, END))
-    counts, rest = np.zeros(len(words), np.int64), np.zeros(len(words))
+    counts, rest = np.zeros(len(words), np.int64), np.ones(len(words))
     pair, distinct = pd.factorize(np.roll(which, 1)[:-1] * len(words) + which[:-1])
-    context, last = np.divmod(distinct, len(words))
-    logs = np.zeros(len(distinct))
-    seen = np.zeros(len(distinct), bool)
-    shard = words >> np.uint64(64 - model.shard_bits)
-    for s in np.unique(shard).tolist():
-        arrays = load(f"{model.folder}-{s}")
+    order = np.argsort(words[distinct // len(words)])
+    context, last = np.divmod(distinct[order], len(words))
+    share = np.zeros(len(distinct))
+    by_word = np.argsort(words)
+    edges = np.arange(1 << model.shard_bits, dtype=np.uint64) << np.uint64(64 - model.shard_bits)
+    of_words, of_pairs = (np.append(np.searchsorted(x, edges), len(x)) for x in (words[by_word], words[context]))
+    for shard in np.flatnonzero(np.diff(of_words)).tolist():
+        arrays = load(f"{model.folder}-{shard}")
         if not arrays:
             continue
-        word, ctx, pairs = (EliasFano(*(arrays[f"{n}.{part}"] for part in EliasFano._fields)) for n in ("word", "context", "pair"))
-        own = np.flatnonzero(shard == s)
-        at = word.find(words[own] & ((np.uint64(1) << np.uint64(64 - model.shard_bits)) - np.uint64(1)))
-        counts[own[at >= 0]] = arrays["word.count"][at[at >= 0]]
-        rest[own[at >= 0]] = -STEP * arrays["word.rest"][at[at >= 0]]
-        place = np.full(len(words), -1)
-        place[own] = at
-        mine = np.flatnonzero(place[last] >= 0)
-        before = np.zeros(len(words), bool)
-        before[context[mine]] = True
-        base = np.full(len(words), -1)
-        base[before] = ctx.find(words[before])
-        base = base[context[mine]]
-        mine, base = mine[base >= 0], base[base >= 0]
-        found = pairs.find(base.astype(np.uint64) * np.uint64(max(1, len(word.low))) + place[last[mine]].astype(np.uint64))
-        seen[mine[found >= 0]] = True
-        logs[mine[found >= 0]] = -STEP * arrays["pair.log"][found[found >= 0]]
-    backed = rest[context] + word_log(counts[last], model)
-    return counts[which[:-1]], np.where(seen, logs, backed)[pair]
+        word, pairs = (EliasFano(*(arrays[f"{n}.{part}"] for part in EliasFano._fields)) for n in ("word", "pair"))
+        own = by_word[of_words[shard] : of_words[shard + 1]]
+        at = np.full(len(words), -1)
+        at[own] = place = word.find(words[own] & ((np.uint64(1) << np.uint64(64 - model.shard_bits)) - np.uint64(1)))
+        own, place = own[place >= 0], place[place >= 0]
+        counts[own] = arrays["word.count"][place]
+        rest[own] = 10 ** (-STEP * arrays["word.rest"][place])
+        mine = np.arange(of_pairs[shard], of_pairs[shard + 1])
+        mine = mine[at[context[mine]] >= 0]
+        found = pairs.find(at[context[mine]].astype(np.uint64) << SUCCESSOR_BITS | words[last[mine]] >> np.uint64(64) - SUCCESSOR_BITS)
+        share[order[mine[found >= 0]]] = 10 ** (-STEP * arrays["pair.log"][found[found >= 0]])
+    context, last = np.divmod(distinct, len(words))
+    logs = np.log10(share + rest[context] * 10 ** word_log(counts[last], model))
+    return counts[which[:-1]], logs[pair]
 
 
 def score_texts(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
