@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from accesslens.llm.text import Slab, prefix_hash, slabs, span_hash
 
 SLAB_BYTES = 1 << 21
-#: A task forgets the words it has segmented when it knows more than these.
-MEMO_WORDS = 1_000_000
+#: A task forgets the words it has segmented when they take more memory than this.
+MEMO_BYTES = 64 << 20
+#: About what the further segmentations of a word take.
+OTHERS_BYTES = 2_000
 BLANK = "▁"
 
 
@@ -126,7 +128,8 @@ def build_lattice(pieces: Pieces, slab: Slab, starts: np.ndarray, ends: np.ndarr
 
     def best_scores(origin: np.ndarray, target: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Best sums from one side; ``steps`` says when each target's score is due."""
-        order = np.argsort(steps[target] * nodes[-1] + target)
+        # Stable, so that of equally good segmentations every lattice picks the same one.
+        order = np.argsort(steps[target] * nodes[-1] + target, kind="stable")
         due = np.concatenate(([0], np.cumsum(np.bincount(steps[target], minlength=sizes.max(initial=0) + 1))))[1:]
         best, via = np.zeros(nodes[-1]), np.full(nodes[-1], -1)
         for a, b in zip(due[:-1], due[1:], strict=True):
@@ -208,7 +211,8 @@ class Memo:
 
     def learn(self, slab: Slab, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Segment those words that are new."""
-        if len(self.keys) > MEMO_WORDS:
+        arrays = (self.keys, self.ids, self.begin, self.count, self.score, self.gap)
+        if sum(x.nbytes for x in arrays) + len(self.others) * OTHERS_BYTES > MEMO_BYTES:
             self.clear()
         new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
         lattice = build_lattice(self.pieces, slab, starts[new], ends[new])
