@@ -96,14 +96,15 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
     grows, and a node with very many links is folded before each shuffle.
     """
     links = staged(links.filter("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), label)
+    # Many small broadcasts, one after another, would pile up on the driver.
     before = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        links = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = both.filter("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = links.filter("a <> b").distinct()
         least = links.groupBy("a").agg(F.min("b").alias("m"))
-        below = links.join(least, "a")
+        below = links.join(least.hint("merge"), "a")
         links = below.select(F.col("b").alias("a"), F.col("m").alias("b")).union(below.select("a", F.col("m").alias("b")))
         links = staged(links.filter("a <> b").distinct(), label)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
