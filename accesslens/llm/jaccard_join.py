@@ -223,10 +223,11 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     stars = stars.union(alike).distinct()
     links = staged(verified(stars, classes, texts, width), "star-links")
 
-    bridges = across_parts(*open_postings(links, members, postings))
-    links = staged(links.union(verified(bridges, classes, texts, width)), "bridged-links")
-
+    # From here on, a class and its part say what all earlier links said, in fewer steps.
+    parts, placed = open_postings(links, members, postings)
+    links = parts.selectExpr("class AS a", "part AS b").union(verified(across_parts(parts, placed), classes, texts, width))
     parts, placed = open_postings(links, members, postings)
+    links = parts.selectExpr("class AS a", "part AS b")
     single = parts.join(classes.select("class", "odd"), "class").groupBy("group", "part").agg(F.when(F.count("*") == 1, F.first("odd")).alias("odd"))
     placed = placed.join(single, ["group", "part"])
     x, y = placed.alias("x"), placed.alias("y")
