@@ -40,8 +40,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that stand earlier in the corpus; documents of which nothing is left go."""
     found = without_repeats(docs)
-    # A cut can leave part of a character behind.
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    # A cut can leave part of a character behind. Its mark goes, unless the text had such marks before.
+    valid = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.contains(F.col("row.text"), F.lit("�")), valid).otherwise(F.translate(valid, "�", ""))
     text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
     found = found.withColumn("text", text).filter("n_removed = 0 OR trim(text) <> ''")
     columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
