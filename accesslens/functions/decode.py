@@ -43,10 +43,6 @@ ZONED_TIME = (
     r"([Zz]|[+-][0-9]{1,2}(:?[0-9]{2}){0,2}|[A-Za-z][A-Za-z0-9_/+:-]*)$"
 )
 
-# A JSON number given for the event time, as opposed to quoted text. The key
-# may be unquoted, and follows a brace or comma as keys do.
-NUMERIC_EVENT_TIME = r"""[{,]\s*(["']?)@timestamp\1\s*:\s*-?[0-9]"""
-
 # A time of day without a date, which a cast would place on the current day.
 TIME_ALONE = r"^\s*[Tt]?[0-9]{1,2}:"
 
@@ -106,7 +102,26 @@ def _key_is(key: str):
     return lambda k, v: normalized_key(k) == wanted
 
 
-def event_time(text: Column, message: Column) -> Column:
+def is_json_number(message: Column, key: str, loose_keys: bool = False) -> Column:
+    """Whether a field was written as a JSON number, which its text does not tell.
+
+    This reads the message a second time, so ask only for the rare texts where it matters.
+    """
+    fields = F.get(F.from_json(_as_array(message), "array<map<string, variant>>", JSON_OPTIONS), F.lit(0))
+    own = F.map_values(F.map_filter(fields, _key_is(key) if loose_keys else lambda k, v: k == key))
+    # Of equal keys the parser keeps the last value, the loose one the first.
+    kind = F.schema_of_variant(F.try_element_at(own, F.lit(1 if loose_keys else -1)))
+    return F.coalesce(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.lit(False))
+
+
+def plain_decimal(text: Column, message: Column, key: str, loose_keys: bool = False) -> Column:
+    """A field's text, with JSON numbers that the parser gave an exponent written as plain decimals."""
+    number = text.rlike(r"^-?[0-9.]+E-?[0-9]+$") & is_json_number(message, key, loose_keys)
+    plain = text.try_cast("double").try_cast("decimal(38,18)").cast("string")
+    return F.when(number, F.coalesce(plain, text)).otherwise(text)
+
+
+def event_time(text: Column, message: Column, loose_keys: bool = False) -> Column:
     """Typed event time, cut to the millisecond; null when absent or unreadable.
 
     Epoch milliseconds are accepted as a JSON number (also in decimal or
@@ -117,7 +132,7 @@ def event_time(text: Column, message: Column) -> Column:
     digits = text.rlike(r"^-?[0-9]+$")
     n_digits = F.length(F.regexp_replace(text, "-", ""))
     numeric = text.rlike(r"^-?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$")
-    number_token = message.rlike(NUMERIC_EVENT_TIME)
+    number_token = is_json_number(message, "@timestamp", loose_keys)
     as_number = F.when(digits, text.try_cast("bigint")).otherwise(F.floor(text.try_cast("double")))
     epoch_millis = F.when(
         (digits & n_digits.between(9, 13)) | (numeric & number_token),

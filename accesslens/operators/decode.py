@@ -9,6 +9,7 @@ from accesslens.functions.decode import (
     event_time,
     parse_message,
     parse_message_loose,
+    plain_decimal,
     status_code,
 )
 from accesslens.schema import (
@@ -50,7 +51,8 @@ def decode_messages(messages: DataFrame, keep_value: bool = False, loose_keys: b
         "seq", "value", F.explode(F.array(parser(F.col("value"), extra))).alias("found")
     )
     parsed = parsed.select("seq", "value", F.size("found").alias("objects"), F.get("found", F.lit(0)).alias("j"))
-    texts = [F.col("j").getField(key).alias(key) for key in [*(key for key, _ in WIRE_KEYS), *extra]]
+    texts = [F.col("j").getField(key).alias(key) for key, _ in WIRE_KEYS]
+    texts += [plain_decimal(F.col("j").getField(key), F.col("value"), key, loose_keys).alias(key) for key in extra]
     malformed = F.col("j").isNull() | (F.col("objects") != 1)
     # The typed fields are computed once, inside a second generator, so that
     # filters on the result see finished columns instead of re-deriving them.
@@ -62,7 +64,7 @@ def decode_messages(messages: DataFrame, keep_value: bool = False, loose_keys: b
                     F.col("value"),
                     malformed.alias("_malformed"),
                     *texts,
-                    event_time(F.col("j").getField("@timestamp"), F.col("value")).alias("_timestamp"),
+                    event_time(F.col("j").getField("@timestamp"), F.col("value"), loose_keys).alias("_timestamp"),
                     status_code(F.col("j").getField("status")).alias("_status"),
                 )
             )

@@ -82,9 +82,7 @@ def response_millis(seconds: Column) -> Column:
     """Whole milliseconds of a plain decimal number of seconds given as text, else null."""
     # Digits are cut as text, since a double could round 0.29 down to 289 ms.
     whole, part = (F.regexp_extract(seconds, r"^([0-9]+)(?:\.([0-9]+))?$", k) for k in (1, 2))
-    millis = F.concat(whole, F.rpad(F.substring(part, 1, 3), 3, "0")).try_cast("bigint")
-    # The JSON reader writes numbers below 0.001 with an exponent.
-    return F.when(seconds.rlike(r"^[0-9.]+E-[0-9]+$"), F.lit(0)).when(whole != "", millis)
+    return F.when(whole != "", F.concat(whole, F.rpad(F.substring(part, 1, 3), 3, "0")).try_cast("bigint"))
 
 
 def upstream_latency(decoded: DataFrame) -> DataFrame:

@@ -189,3 +189,25 @@ def test_loose_keys_are_opt_in(spark):
     broken = decode_messages(messages_df(spark, GOLDEN), loose_keys=True).filter("error IS NOT NULL")
     assert {r.seq: r.error for r in broken.collect()} == {
         11: "bad_status", 12: "bad_timestamp", 13: "malformed_json", 14: "malformed_json"}
+
+
+def test_type_of_the_event_time_comes_from_its_own_field(spark):
+    # Made-up messages whose bodies imitate the key.
+    rows = decode_messages(
+        messages_df(
+            spark,
+            [
+                """{"@timestamp":"2024","request_body":"{'@timestamp': 5}"}""",
+                """{"@timestamp":2024,"request_body":"{'@timestamp': 'x'}"}""",
+                """{"@timestamp":"2024","upstream_response_time":"500E-3"}""",
+                """{"@timestamp":1.5e3,"upstream_response_time":0.0005}""",
+            ],
+        ),
+        extra=("upstream_response_time",),
+    ).orderBy("seq")
+    found = rows.select(F.unix_millis("timestamp"), "upstream_response_time").collect()
+    year = 1704067200000
+    assert [r[0] for r in found] == [year, 2024, year, 1500]
+    assert [found[2][1], float(found[3][1]), "E" in found[3][1]] == ["500E-3", 0.0005, False]
+    late = decode_messages(messages_df(spark, ["""{"@Timestamp":2024}""", """{"@Timestamp":"2024"}"""]), loose_keys=True)
+    assert [r[0] for r in late.orderBy("seq").select(F.unix_millis("timestamp")).collect()] == [2024, year]

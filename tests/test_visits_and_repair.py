@@ -24,7 +24,7 @@ def test_a_pause_of_exactly_the_gap_continues_a_visit(spark):
 
 
 def test_response_times_are_cut_to_whole_milliseconds(spark):
-    want = {"0.123": 123, "0.29": 290, "2": 2000, "1.9999": 1999, "1.0E-4": 0, "-": None, "": None, "0.1, 0.2": None, ".5": None, None: None}
+    want = {"0.123": 123, "0.29": 290, "2": 2000, "1.9999": 1999, "1.0E-4": None, "-": None, "": None, "0.1, 0.2": None, ".5": None, None: None}
     df = spark.createDataFrame([(x,) for x in want], "s string")
     assert {r.s: r.ms for r in df.select("s", response_millis(F.col("s")).alias("ms")).collect()} == want
 
