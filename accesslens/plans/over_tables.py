@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from accesslens.operators import decode as dec
 from accesslens.operators import envelopes as env
 from accesslens.operators import receipts as rec
-from accesslens.operators import repair, traffic, visits
+from accesslens.operators import backlog, networks, repair, shifts, templates, traffic, visits
 from accesslens.operators import watermark as wm
 from accesslens.operators.traffic import DEFAULT_WINDOW
 from accesslens.plans.jobs import ArchiveJobSettings, CountJobSettings, archive, ip_counts
@@ -238,6 +238,26 @@ def upstream_latency(spark: SparkSession, tables: str) -> DataFrame:
     return visits.upstream_latency(decoded)
 
 
+def traffic_shifts(spark: SparkSession, tables: str, penalty: float = 10) -> DataFrame:
+    """Stretches of minutes between which a site's request rate changes, to date releases, campaigns and attacks."""
+    return shifts.traffic_shifts(dec.decode_messages(messages_to_decode(spark, tables)), penalty)
+
+
+def site_outages(spark: SparkSession, tables: str, min_requests: int = 5, percent: float = 35) -> DataFrame:
+    """Stretches of minutes with many server errors, per site, with the clients and pages they hit."""
+    return shifts.site_outages(dec.decode_messages(messages_to_decode(spark, tables)), min_requests, percent)
+
+
+def heavy_networks(spark: SparkSession, tables: str, percent: float = 2) -> DataFrame:
+    """Networks with much traffic beyond their heavy clients and subnetworks, per hour."""
+    return networks.heavy_networks(ip_count_job(spark, tables), percent)
+
+
+def page_templates(spark: SparkSession, tables: str, limit: int = 20) -> DataFrame:
+    """Request addresses of the archive, grouped where they differ only in ids or search words."""
+    return templates.page_templates(access_archive(spark, tables), limit)
+
+
 # Archive projections.
 
 
@@ -278,6 +298,11 @@ def group_lag(spark: SparkSession, tables: str) -> DataFrame:
     return offsets.group_lag(table(spark, tables, "group_offsets"), messages(spark, tables))
 
 
+def backlog_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Position and backlog of every group and partition, minute by minute."""
+    return backlog.backlog_over_time(table(spark, tables, "group_offsets"), messages(spark, tables))
+
+
 # Insert path.
 
 
@@ -339,4 +364,5 @@ REPORTS = (
     "encode_ip_counts", "encode_access_rows", "insert_envelopes",
     "insert_receipts", "insert_outcome_summary", "delivery_backlog", "archive_dedup",
     "count_corrections", "client_visits", "site_audience", "upstream_latency",
+    "backlog_over_time", "heavy_networks", "page_templates", "traffic_shifts", "site_outages",
 )

@@ -456,3 +456,38 @@ SELECT hour, domain, url, count(*) AS requests, quantile_disc(ms, 0.5) AS p50_ms
        quantile_disc(ms, 0.99) AS p99_ms, max(ms) AS max_ms
 FROM x GROUP BY 1, 2, 3
 """
+
+BACKLOG_OVER_TIME = """
+WITH c AS (SELECT group_id, kafka_partition, committed_offset, committed_at AT TIME ZONE 'UTC' AS done_at FROM group_offsets),
+m AS (SELECT kafka_partition, kafka_offset, kafka_ts AT TIME ZONE 'UTC' AS ts FROM log_messages),
+t AS (
+  SELECT group_id, kafka_partition, date_trunc('minute', done_at) AS minute FROM c
+  UNION
+  SELECT DISTINCT f.group_id, f.kafka_partition, date_trunc('minute', m.ts)
+  FROM (SELECT group_id, kafka_partition, min(done_at) AS first FROM c GROUP BY 1, 2) f JOIN m USING (kafka_partition)
+  WHERE date_trunc('minute', m.ts) >= date_trunc('minute', f.first)
+),
+p AS (
+  SELECT t.*, arg_max(committed_offset, (done_at, committed_offset)) AS position
+  FROM t JOIN c USING (group_id, kafka_partition) WHERE done_at < minute + INTERVAL 1 MINUTE GROUP BY ALL
+)
+SELECT p.group_id, p.kafka_partition, p.minute, p.position, count(m.ts) AS backlog, min(m.ts) AS oldest
+FROM p LEFT JOIN m ON m.kafka_partition = p.kafka_partition AND m.ts < p.minute + INTERVAL 1 MINUTE AND m.kafka_offset >= p.position
+GROUP BY 1, 2, 3, 4
+"""
+
+SITE_OUTAGES = f"""
+WITH {DECODED_MESSAGES},
+r AS (
+  SELECT lower(domain) AS site, date_trunc('minute', timestamp) AS minute, status BETWEEN 500 AND 599 AS failed, url,
+         CASE WHEN {USABLE_XFF} THEN split_part(xff, ',', 1) END AS client
+  FROM decoded WHERE error IS NULL AND timestamp IS NOT NULL AND status IS NOT NULL AND domain IS NOT NULL
+),
+b AS (
+  SELECT site, minute, minute - row_number() OVER (PARTITION BY site ORDER BY minute) * INTERVAL 1 MINUTE AS run
+  FROM r GROUP BY 1, 2 HAVING count(*) >= 5 AND count(*) FILTER (failed) * 100 >= count(*) * 35
+)
+SELECT site, min(minute) AS start, max(minute) AS "end", count(*) AS requests, count(*) FILTER (failed) AS failures,
+       count(DISTINCT client) FILTER (failed) AS clients, count(DISTINCT url) FILTER (failed) AS pages
+FROM b JOIN r USING (site, minute) GROUP BY site, run
+"""

@@ -54,6 +54,8 @@ PAIRS = {
     "client_visits": sql.CLIENT_VISITS,
     "site_audience": sql.SITE_AUDIENCE,
     "upstream_latency": sql.UPSTREAM_LATENCY,
+    "backlog_over_time": sql.BACKLOG_OVER_TIME,
+    "site_outages": sql.SITE_OUTAGES,
 }
 
 
