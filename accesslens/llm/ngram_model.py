@@ -243,16 +243,28 @@ def build_shard(before: np.ndarray, words: np.ndarray, counts: np.ndarray, bits:
     """The levels of one shard: its words with their counts, and their successors, numbered below each word."""
     keys, first, own = np.unique(before, return_index=True, return_inverse=True)
     total = np.add.reduceat(counts.astype(np.int64), first)
-    number = own.astype(np.uint64) << SUCCESSOR_BITS | words >> np.uint64(64) - SUCCESSOR_BITS
+    pointers = np.append(first, len(before)).astype(np.uint32)
+    number = successor_numbers(pointers, own, words)
     order = np.argsort(number)
     levels = {
         "word": EliasFano.build(keys & ((np.uint64(1) << np.uint64(64 - bits)) - np.uint64(1)), 64 - bits),
-        "pair": EliasFano.build(number[order], int(SUCCESSOR_BITS) + len(keys).bit_length()),
+        "pair": EliasFano.build(number[order], int(SUCCESSOR_BITS) + len(words).bit_length()),
     }
     arrays = {f"{name}.{part}": np.asarray(x) for name, level in levels.items() for part, x in zip(level._fields, level, strict=True)}
     share = (counts - DISCOUNT) / total[own]
-    rest = DISCOUNT * np.bincount(own) / total
-    return arrays | {"pair.log": squeeze(np.log10(share[order])), "word.rest": squeeze(np.log10(rest)), "word.count": total}
+    rest = DISCOUNT * np.diff(pointers) / total
+    return arrays | {"word.pointer": pointers, "pair.log": squeeze(np.log10(share[order])), "word.rest": squeeze(np.log10(rest)), "word.count": total}
+
+
+def successor_numbers(pointers: np.ndarray, place: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The number of each word below the context at ``place``.
+
+    ``pointers`` say where each context's successors begin. Their hashes are spread over
+    as many places as there are successors, so numbers are even throughout the level and
+    a search meets few neighbours, however many successors a context has.
+    """
+    begin, end = (pointers[place + k].astype(np.uint64) for k in (0, 1))
+    return (begin << SUCCESSOR_BITS) + (words >> np.uint64(64) - SUCCESSOR_BITS) * (end - begin)
 
 
 def score_tokens(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -279,7 +291,7 @@ def score_tokens(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarr
         rest[own] = 10 ** (-STEP * arrays["word.rest"][place])
         mine = np.arange(of_pairs[shard], of_pairs[shard + 1])
         mine = mine[at[context[mine]] >= 0]
-        found = pairs.find(at[context[mine]].astype(np.uint64) << SUCCESSOR_BITS | words[last[mine]] >> np.uint64(64) - SUCCESSOR_BITS)
+        found = pairs.find(successor_numbers(arrays["word.pointer"], at[context[mine]], words[last[mine]]))
         share[order[mine[found >= 0]]] = 10 ** (-STEP * arrays["pair.log"][found[found >= 0]])
     context, last = np.divmod(distinct, len(words))
     logs = np.log10(share + rest[context] * 10 ** word_log(counts[last], model))
