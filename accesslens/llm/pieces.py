@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.text import Slab, prefix_hash, slabs, span_hash
 
-SLAB_BYTES = 1 << 21
+SLAB_BYTES = 1 << 20
 #: A task forgets the words it has segmented when they take more memory than this.
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 32 << 20
 #: About what the further segmentations of a word take.
 OTHERS_BYTES = 2_000
 BLANK = "▁"

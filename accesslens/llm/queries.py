@@ -18,6 +18,7 @@ from accesslens.llm.ngram_model import learn_grams, score_texts
 from accesslens.llm.pieces import decode, encode, load_pieces
 from accesslens.llm.quality import learn_quality, quality_scores
 from accesslens.llm.repeats import without_repeats
+from accesslens.llm.staging import staged
 from accesslens.llm.token_counts import token_count
 from accesslens.llm.url_rules import url_verdicts
 from accesslens.session import new_run_dir
@@ -89,7 +90,8 @@ def document_pieces(spark: SparkSession, tables: str, model: str | None = None)
     pieces = load_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = table(spark, tables, "documents")
     checksum = F.xxhash64(F.coalesce("text", F.lit("")))
-    encoded = encode(docs.select("doc_id", "text", checksum.alias("checksum")), pieces)
+    # Written in between, so that a task never needs two Python workers at once.
+    encoded = staged(encode(docs.select("doc_id", "text", checksum.alias("checksum")), pieces), "pieces")
     intact = (checksum == F.col("row.checksum")).alias("intact")
     return decode(encoded, pieces).select("row.doc_id", F.size("pieces").alias("n_pieces"), "pieces", "score", "others", intact)
 
