@@ -26,6 +26,8 @@ SLAB_BYTES = 1 << 20
 MEMO_BYTES = 32 << 20
 #: About what the further segmentations of a word take.
 OTHERS_BYTES = 2_000
+#: Pieces that are spelled in one go.
+PIECES_AT_ONCE = 500_000
 BLANK = "▁"
 
 
@@ -320,12 +322,21 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch["pieces"]
-            ids, counts = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
-            ends = np.concatenate(([0], np.cumsum(size[ids])))
-            data = letters[np.repeat(begin[ids] - ends[:-1], size[ids]) + np.arange(ends[-1])]
-            bounds = ends[np.concatenate(([0], np.cumsum(counts)))]
-            texts = [None if not ok else data[a + 1 : b].tobytes().decode("utf-8", "replace") for ok, a, b in zip(column.is_valid().to_pylist(), bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            total = np.cumsum(batch["pieces"].value_lengths().fill_null(0).to_numpy())
+            first = 0
+            while first < len(batch):
+                # Some rows at a time, since every byte takes several numbers on the way.
+                before = total[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(total, before + PIECES_AT_ONCE, "right")))
+                some = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(spelled(some["pieces"]), pa.string())], [*batch.schema.names, "text"])
+                first = last
+
+    def spelled(column: pa.Array) -> list[str | None]:
+        ids, counts = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
+        ends = np.concatenate(([0], np.cumsum(size[ids])))
+        data = letters[np.repeat(begin[ids] - ends[:-1], size[ids]) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate(([0], np.cumsum(counts)))]
+        return [None if not ok else data[a + 1 : b].tobytes().decode("utf-8", "replace") for ok, a, b in zip(column.is_valid().to_pylist(), bounds[:-1], bounds[1:], strict=True)]
 
     return encoded.mapInArrow(spell, encoded.withColumn("text", F.lit(None).cast("string")).schema)
