@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from accesslens.operators.visits import utc_hour
+from accesslens.session import new_run_dir
 
 #: Prefix lengths from single addresses to large networks.
 PREFIXES = {4: (32, 24, 16, 8), 6: (128, 64, 48, 32)}
@@ -45,7 +46,10 @@ def heavy_networks(counts: DataFrame, percent: float = 2) -> DataFrame:
     clients = counts.groupBy(utc_hour("start").alias("hour"), "remote_ip").agg(F.sum("count").alias("requests"))
     clients = clients.withColumn("networks", networks("remote_ip")).filter("networks IS NOT NULL")
     left = clients.groupBy("hour", "networks").agg(F.sum("requests").alias("requests"))
-    left = left.withColumn("own", F.col("requests"))
+    # Written once, since every level starts from it.
+    path = new_run_dir(counts.sparkSession, "client-networks")
+    left.withColumn("own", F.col("requests")).write.parquet(path)
+    left = counts.sparkSession.read.parquet(path)
     totals = left.groupBy("hour").agg(F.sum("requests").alias("total"))
     found = None
     for level in range(4):
