@@ -1,14 +1,15 @@
-"""Licence of every file in a tree: by its own notice, or from the nearest directory above that has one.
+"""Licence of every file in a tree: by its own text, or from the nearest directory above that has one.
 
-Each line of a file is compared with licence templates by the cosine of their
-TF-IDF vectors. A line's product with a template is a sum over its words, and so
-is a lower bound of its length, so one pass over all words rules out nearly
-every line; the few others are scored exactly.
+Templates are whole licence texts, standard file headers and one-line notices.
+In each file the run of lines that looks most like a template is found first: a
+word of the template speaks for its line and any other word against it, so the run
+with the largest sum is the header or licence, without a title, a copyright line
+or code around it. The cosine of its TF-IDF vector with the template's decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,103 +17,125 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.decontaminate import GAPS
-from accesslens.llm.staging import add_up
+from accesslens.llm.license_texts import TEMPLATES
+from accesslens.llm.staging import add_up, staged
 from accesslens.llm.text import LOWER, Slab, prefix_hash, slabs, span_hash, split_words
 
-#: Notices as they stand in file headers and licence files, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "BSD-3-Clause": "Use of this source code is governed by the BSD 3-Clause License.",
-    "ISC": "Released under the ISC License.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "Released into the public domain under CC0 1.0.",
-}
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-.][-.a-z0-9]+)?$"
 PLACES = 1 << 12
 
 
 def line_words(slab: Slab) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprints of all words, the line each is on, and the first line of each text."""
+    """Fingerprints of all words, the line each is on, and the first line of each text. An unused line parts two texts."""
     words = split_words(slab, GAPS)
     breaks = np.zeros(len(slab.data) + 1, np.int64)
     breaks[1:] = slab.data == 10
-    breaks[slab.offsets] += 1
+    breaks[slab.offsets] += 2
     lines = np.cumsum(breaks)
     return span_hash(prefix_hash(LOWER[slab.data]), words.starts, words.ends), lines[words.starts], lines[slab.offsets]
 
 
-def notices(files: DataFrame, templates: Mapping[str, str], least: float) -> DataFrame:
-    """``path``, ``license`` and ``similarity`` of the best line of each file, null below ``least``."""
-    names = sorted(templates)
-    own = next(slabs(pa.array([templates[x] for x in names])))
-    hashes, _, _ = line_words(own)
-    bounds = split_words(own, GAPS).bounds
-    vocabulary = np.unique(hashes)
-    if len(vocabulary) > PLACES:
-        raise ValueError("the templates have too many different words")
-    counts = np.zeros((len(names), len(vocabulary)))
-    np.add.at(counts, (np.repeat(np.arange(len(names)), np.diff(bounds)), np.searchsorted(vocabulary, hashes)), 1)
-
-    def known(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-        return at, vocabulary[at] == words
+def best_runs(gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each line the largest sum of a run of lines that ends with it, and the run's first line."""
+    sums = np.concatenate(([0.0], np.cumsum(gains)))
+    low = np.minimum.accumulate(sums[:-1])
+    first = np.maximum.accumulate(np.where(sums[:-1] == low, np.arange(len(gains)), 0))
+    return sums[1:] - low, first
+
+
+class Matcher:
+    """Templates as TF-IDF vectors over their own words; ``sums`` says on how many lines of all files each word stands."""
+
+    def __init__(self, templates: Mapping[str, Sequence[str]]):
+        self.names = [name for name in sorted(templates) for _ in templates[name]]
+        own = next(slabs(pa.array([text for name in sorted(templates) for text in templates[name]]), 1 << 30))
+        words = split_words(own, GAPS)
+        hashes = line_words(own)[0]
+        self.vocabulary, at = np.unique(hashes, return_inverse=True)
+        if len(self.vocabulary) >= PLACES:
+            raise ValueError("the templates have too many different words")
+        self.counts = np.zeros((len(self.names), len(self.vocabulary)))
+        np.add.at(self.counts, (np.repeat(np.arange(len(self.names)), np.diff(words.bounds)), at), 1)
+        head = own.data[words.starts]
+        self.numbers = np.unique(at[(head >= 48) & (head <= 57)])
+
+    def known(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        return at, self.vocabulary[at] == words
+
+    def weigh(self, sums: np.ndarray) -> None:
+        """Set the weights from line counts; the last of ``sums`` counts all lines."""
+        self.strange = 1 + float(np.log(sums[-1] + 2))
+        self.rarity = 1 + np.log((sums[-1] + 2) / (sums[: len(self.vocabulary)] + 1))
+        # A common number still tells two versions of a licence apart.
+        self.rarity[self.numbers] = self.strange
+        self.gains = np.where(self.counts > 0, self.rarity, -self.rarity / 2)
+        self.enough = (self.counts * self.rarity).sum(axis=1) / 2
+        weights = self.counts * self.rarity
+        self.weights = weights / np.sqrt((weights**2).sum(axis=1, keepdims=True))
+
+    def candidates(self, at: np.ndarray, hit: np.ndarray, lines: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Texts of a slab with a run of lines that could be enough for some template."""
+        gains = np.bincount(lines, weights=np.where(hit, self.gains.max(axis=0)[at], -self.strange / 2), minlength=first[-1] + 1)
+        gains[first - 1] = -np.abs(gains).sum() - 1
+        ends = np.flatnonzero(best_runs(gains)[0] >= self.enough.min())
+        return np.unique(np.searchsorted(first, ends, "right") - 1)
+
+    def best(self, words: np.ndarray, lines: np.ndarray) -> tuple[float, int]:
+        """The highest cosine of a run of lines with its template, and the template, for the words of one text."""
+        at, hit = self.known(words)
+        lines = lines - lines[0]
+        found = (0.0, 0)
+        for k, gains in enumerate(self.gains):
+            rise, first = best_runs(np.bincount(lines, weights=np.where(hit, gains[at], -self.strange / 2)))
+            end = int(rise.argmax())
+            if rise[end] < self.enough[k]:
+                continue
+            a, b = np.searchsorted(lines, (first[end], end + 1))
+            ours = np.bincount(at[a:b][hit[a:b]], minlength=len(self.vocabulary)) * self.rarity
+            others = np.unique(words[a:b][~hit[a:b]], return_counts=True)[1] * self.strange
+            found = max(found, (float(self.weights[k] @ ours / np.sqrt((ours**2).sum() + (others**2).sum())), k))
+        return found
+
+
+def notices(files: DataFrame, templates: Mapping[str, Sequence[str]], least: float) -> DataFrame:
+    """``path``, ``license`` and ``similarity`` of the best run of lines of each file, null below ``least``."""
+    matcher = Matcher(templates)
+    size = len(matcher.vocabulary)
 
     def count(batch: pa.RecordBatch, sums: np.ndarray) -> None:
         for slab in slabs(batch["text"]):
             words, lines, _ = line_words(slab)
-            at, hit = known(words)
+            at, hit = matcher.known(words)
             here = np.unique(lines[hit] * PLACES + at[hit]) % PLACES
-            sums[: len(vocabulary)] += np.bincount(here, minlength=len(vocabulary))
+            sums[:size] += np.bincount(here, minlength=size)
             sums[-1] += len(np.unique(lines))
 
-    sums = add_up(files.select("text"), 2 * PLACES, count)
-    rarity = np.log((sums[-1] + 2) / (sums[: len(vocabulary)] + 1))
-    strange = float(np.log(sums[-1] + 2))
-    weights = counts * rarity
-    weights /= np.sqrt((weights**2).sum(axis=1, keepdims=True))
+    matcher.weigh(add_up(files.select("text"), PLACES, count))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, which = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
+            found: list[tuple[float, int]] = [(0.0, 0)] * len(batch)
             for slab in slabs(batch["text"]):
                 words, lines, first = line_words(slab)
-                at, hit = known(words)
-                weight = np.where(hit, rarity[at], strange)
-                length = np.sqrt(np.bincount(lines, weights=weight**2))
-                # A line worth scoring has a good part of its length in words of the templates.
-                inside = np.sqrt(np.bincount(lines[hit], weights=weight[hit] ** 2, minlength=len(length)))
-                maybe = np.zeros(len(length), bool)
-                shared = np.bincount(lines[hit], weights=(weight * (weights.max(axis=0)[at]))[hit], minlength=len(length))
-                np.greater_equal(shared, least * length, out=maybe, where=inside > 0)
-                for line in np.flatnonzero(maybe):
-                    a, b = np.searchsorted(lines, (line, line + 1))
-                    distinct, place, times = np.unique(words[a:b], return_index=True, return_counts=True)
-                    vector = times * weight[a:b][place]
-                    ours, held = known(distinct)
-                    score = weights[:, ours[held]] @ vector[held] / np.sqrt((vector**2).sum())
-                    text = slab.first + int(np.searchsorted(first, line, "right")) - 1
-                    if score.max() > best[text]:
-                        best[text], which[text] = score.max(), score.argmax()
-            good = best >= least
-            columns = [pa.array([names[k] if ok else None for k, ok in zip(which, good, strict=True)], pa.string()), pa.array(best, mask=~good)]
-            yield pa.RecordBatch.from_arrays([batch["path"], *columns], ["path", "license", "similarity"])
+                bounds = np.searchsorted(lines, first)
+                for text in matcher.candidates(*matcher.known(words), lines, first):
+                    a, b = bounds[text], bounds[text + 1]
+                    found[slab.first + text] = matcher.best(words[a:b], lines[a:b])
+            good = [score >= least for score, _ in found]
+            names = pa.array([matcher.names[k] if ok else None for (_, k), ok in zip(found, good, strict=True)], pa.string())
+            scores = pa.array([score if ok else None for (score, _), ok in zip(found, good, strict=True)], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["path"], names, scores], ["path", "license", "similarity"])
 
     return files.select("path", "text").mapInArrow(match, "path string, license string, similarity double")
 
 
-def file_licenses(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
+def file_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Licence of every file: ``path``, ``license``, ``similarity``, ``inherited_from``.
 
-    ``files`` has ``path`` (steps parted by ``/``) and ``text``. A file whose
-    best line reaches the similarity ``least`` has that licence. Others inherit
+    ``files`` has ``path`` (steps parted by ``/``) and ``text``; ``templates``
+    lists texts by licence. A file with a run of lines that reaches the similarity
+    ``least`` has the licence of the most similar template. Others inherit
     from the licence file (such as LICENSE or COPYING.txt) in the nearest
     directory from their own upwards; ``inherited_from`` names it, "" being the
     top. If licence files of one directory disagree, the most similar counts,
@@ -120,6 +143,8 @@ def file_licenses(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, le
     empty, a null path inherits nothing, and repeated rows come back as they came.
     """
     found = notices(files.select(F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text")), templates, least)
+    # Short rows, written so that the texts are read once for the three uses below.
+    found = staged(found, "notices")
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     found = found.withColumn("folder", folder)
     name = F.regexp_extract("path", r"[^/]*$", 0)
@@ -131,6 +156,7 @@ def file_licenses(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, le
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda k: F.concat_ws("/", F.slice(steps, F.lit(1), k)))
     folders = found.select("folder").filter("folder IS NOT NULL").distinct().select("folder", F.explode(F.array_distinct(above)).alias("above"))
     nearest = folders.join(sources, "above").groupBy("folder").agg(F.max(F.struct(F.length("above").alias("depth"), "above", "theirs")).alias("near"))
-    found = found.join(nearest, "folder", "left")
+    # Written as well: a join with a plain table lets Spark split a folder of very many files.
+    found = found.join(staged(nearest, "inherited"), "folder", "left")
     own = F.col("license").isNotNull()
     return found.select("path", F.coalesce("license", "near.theirs").alias("license"), "similarity", F.when(~own, F.col("near.above")).alias("inherited_from"))

@@ -7,10 +7,12 @@ import math
 import os
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
 
+from accesslens.llm import license_texts as lt
 from accesslens.llm.decontaminate import contaminated
 from accesslens.llm.impact_search import top_matches, whole_vectors
 from accesslens.llm.jaccard_join import jaccard_components
@@ -208,7 +210,49 @@ def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
     }
 
 
+HEADER = """#!/bin/sh
+# frob: turns foos into bars
+# Copyright (C) 2019 Jo Doe
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+#
+# You should have received a copy of the GNU General Public License
+# along with this program.  If not, see <http://www.gnu.org/licenses/>.
+
+frob --all | sort > out.txt
+"""
+
+
+def test_whole_licences_and_wrapped_headers(spark):
+    """Files made up for the test, around real licence texts without their titles."""
+    wrap = lambda text, mark="": "\n".join(mark + line for line in textwrap.wrap(text, 60))
+    jo = "Copyright (c) 2020 Jo Doe\n\n"
+    code = "\n".join(f"int value_{k} = compute({k}, the_use_of_{k});" for k in range(300))
+    texts = {
+        "mit/LICENSE": jo + wrap(lt.MIT_GRANT + lt.MIT_REST), "mit/src/a.c": code, "grant/LICENSE": wrap(lt.MIT_GRANT),
+        "bsd2/COPYING": jo + wrap(lt.BSD_GRANT + lt.BSD_REST), "bsd3/LICENSE.txt": jo + wrap(lt.BSD_GRANT + lt.BSD_NAMES.replace("the copyright holder", "Frob Inc.") + lt.BSD_REST),
+        "x/a.c": "/*\n" + wrap(lt.APACHE_HEADER, " * ") + "\n */\n" + code, "x/frob.sh": HEADER, "x/two.sh": HEADER.replace("version 3", "version 2"), "x/less.sh": HEADER.replace("GNU General", "GNU Lesser General"),
+        "x/tag.py": "# SPDX-License-Identifier: MIT\nimport os\n" + code, "x/later.py": "# SPDX-License-Identifier: GPL-2.0-or-later\n", "x/other.py": "# SPDX-License-Identifier: Zlib\n",
+        "x/old.py": "# Licensed under the Apache License, Version 1.1.\n", "x/prose": "The software is free to use, and we hope that it is of use to all of you.\n" * 50, "x/none": "",
+    }
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame(list(texts.items()), "path string, text string")).collect()}
+    assert got == {
+        "mit/LICENSE": "MIT", "mit/src/a.c": "MIT", "grant/LICENSE": "MIT", "bsd2/COPYING": "BSD-2-Clause", "bsd3/LICENSE.txt": "BSD-3-Clause",
+        "x/a.c": "Apache-2.0", "x/frob.sh": "GPL-3.0", "x/two.sh": "GPL-2.0", "x/less.sh": "LGPL-3.0", "x/tag.py": "MIT", "x/later.py": "GPL-2.0", "x/other.py": None,
+        "x/old.py": None, "x/prose": None, "x/none": None,
+    }
+
+
 def test_empty_tables(spark, docs):
+    assert file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
     none = docs.filter("false")
     assert jaccard_components(none).count() == without_repeats(none).count() == contaminated(none, none.withColumn("item_id", F.lit(1))).count() == 0
     assert identify(none, learn_languages(none.withColumn("lang", F.lit("x")))).count() == 0
