@@ -5,6 +5,9 @@ is encoded, a gated attention layer learns how much each passage says about the
 label, and the document's score comes from the weighted mean of its encodings.
 One page of junk in a long text can thus decide, where a mean over the text
 would drown it.
+
+The encoder sees a passage's form (case, lengths, marks, repeats) and its wording:
+how much more often each word stands in good than in bad documents.
 """
 
 from __future__ import annotations
@@ -13,15 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.llm.staging import add_up, id_places, staged
 from accesslens.llm.text import Slab, slabs, word_hashes
 
 PASSAGE_WORDS = 48
 MARKS = b".,;:!?|#%&*$\"'()/-=_<>{}[]@+"
-FEATURES = 12 + len(MARKS)
+FEATURES = 15 + len(MARKS)
 HIDDEN, GATES = 16, 8
+#: Words share this many places; place 0 counts documents.
+PLACES = 1 << 15
+FOLDS = 4
 
 _KINDS = np.zeros((256, 5), np.float32)
 _KINDS[65:91, 0] = 1
@@ -31,8 +38,21 @@ _KINDS[128:, 3] = 1
 _KINDS[10, 4] = 1
 
 
-def passage_features(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
-    """One row of features for each passage, and the bounds of each text's passages. A text without words has one empty passage."""
+def word_places(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum(id_places(hashes.view(np.int64), PLACES), 1)
+
+
+def word_odds(counts: np.ndarray) -> np.ndarray:
+    """Log odds of a good document for each word place, from numbers of bad and good documents (``counts[..., 0 or 1, place]``)."""
+    shares = (counts + 1) / (counts[..., :1] + 2)
+    return np.log(shares[..., 1, :] / shares[..., 0, :]).astype(np.float32)
+
+
+def passage_features(slab: Slab, odds: np.ndarray, fold: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """One row of features for each passage, and the bounds of each text's passages. A text without words has one empty passage.
+
+    ``odds[fold]`` are the word odds to use, where ``fold`` may differ by text.
+    """
     words, hashes = word_hashes(slab)
     counts = np.diff(words.bounds)
     passages = np.maximum(-(-counts // PASSAGE_WORDS), 1)
@@ -63,10 +83,11 @@ def passage_features(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
     twin = np.zeros(len(hashes), bool)
     twin[order[1:]] = (hashes[order][1:] == hashes[order][:-1]) & (passage[order][1:] == passage[order][:-1])
     length = (words.ends - words.starts).astype(np.float32)
+    leaning = odds[np.broadcast_to(fold, len(counts))[text[passage]], word_places(hashes)]
     columns = [
         upper / np.maximum(upper + lower, 1), digits / n_bytes, other / n_bytes, lines / size, (upper + lower + other) / n_bytes,
         per_word(again), per_word(twin), per_word(length) / 10, per_word(length <= 3), per_word(length >= 12),
-        np.log1p(size) / 4, np.ones(len(first)),
+        np.log1p(size) / 4, np.ones(len(first)), per_word(leaning), per_word(leaning > 1), per_word(leaning < -1),
     ]
     marks = np.zeros((len(first), len(MARKS)), np.float32)
     if len(slab.data):
@@ -86,11 +107,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 class AttentionModel:
     """Encoder, gated attention and output layer, fitted with Adam."""
 
-    def __init__(self, mean: np.ndarray, scale: np.ndarray, prior: float, seed: int = 7):
+    def __init__(self, mean: np.ndarray, scale: np.ndarray, prior: float, odds: np.ndarray, seed: int = 7):
         rng = np.random.default_rng(seed)
         shapes = {"W": (FEATURES, HIDDEN), "b": (HIDDEN,), "V": (HIDDEN, GATES), "U": (HIDDEN, GATES), "w": (GATES,), "c": (HIDDEN,)}
         self.p = {k: rng.normal(0, 0.3 if len(s) > 1 else 0.1, s) for k, s in shapes.items()} | {"d": np.array([prior])}
-        self.mean, self.scale = mean, scale
+        self.mean, self.scale, self.odds = mean, scale, odds
 
     def forward(self, x: np.ndarray, bounds: np.ndarray) -> tuple:
         p, bag = self.p, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -128,39 +149,57 @@ class AttentionModel:
         return self
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, passages: int = 200) -> AttentionModel:
-    """Fit the model on at most ``sample`` labelled documents and ``passages`` evenly spaced passages of each.
+def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, passages: int = 200_000) -> AttentionModel:
+    """Fit the model on at most ``sample`` labelled documents, each with all its passages.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``quality`` (0 or 1; null rows are ignored, and of contradicting rows the
     majority counts). The sample takes the documents with the smallest hash of
-    their id. Without any labelled document every score is 1/2.
+    their id, and ends with the one that brings it to ``passages`` passages.
+    Without any labelled document every score is 1/2.
     """
     labels = labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = labels.withColumn("place", F.xxhash64("doc_id")).orderBy("place", "doc_id").limit(sample)
+    # At most ``sample`` short rows.
+    labelled = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+    labelled = staged(labelled.select("doc_id", "place", F.pmod("place", F.lit(FOLDS)).cast("int").alias("fold"), "good", "text"), "labelled")
+
+    def count(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+        kind = batch["fold"].to_numpy() * 2 + batch["good"].to_numpy(zero_copy_only=False)
+        for slab in slabs(batch["text"]):
+            words, hashes = word_hashes(slab)
+            kinds = kind[slab.first : slab.first + len(slab.offsets) - 1]
+            text = np.repeat(np.arange(len(kinds)), np.diff(words.bounds))
+            text, place = np.divmod(np.unique(np.concatenate((text * PLACES + word_places(hashes), np.arange(len(kinds)) * PLACES))), PLACES)
+            sums += np.bincount(kinds[text] * PLACES + place, minlength=len(sums))
+
+    counts = add_up(labelled.select("fold", "good", "text"), FOLDS * 2 * PLACES, count).reshape(FOLDS, 2, PLACES)
+    # A document's own words must not tell its label, so it gets the odds of the other folds.
+    others = word_odds(counts.sum(axis=0) - counts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = []
+            fold, bags = batch["fold"].to_numpy(), []
             for slab in slabs(batch["text"]):
-                found, bounds = passage_features(slab)
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    at = np.unique(np.linspace(a, b - 1, min(b - a, passages)).astype(np.int64))
-                    bags.append(found[at].tobytes())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["good"], pa.array(bags, pa.binary())], ["doc_id", "good", "bag"])
-
-    # At most ``sample`` short rows.
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "text")
-    rows = labelled.mapInArrow(features, "doc_id long, good boolean, bag binary").toArrow().sort_by("doc_id")
+                found, bounds = passage_features(slab, others, fold[slab.first : slab.first + len(slab.offsets) - 1])
+                bags += [found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["place"], batch["good"], pa.array(bags, pa.large_binary()).cast(pa.binary())], ["doc_id", "place", "good", "bag"])
+
+    bags = staged(labelled.mapInArrow(features, "doc_id long, place long, good boolean, bag binary"), "passages")
+    before = Window.orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = bags.groupBy("place", "doc_id").agg(F.sum(F.length("bag") / (4 * FEATURES)).alias("size"))
+    within = sizes.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).filter(F.col("before") < passages)
+    rows = bags.join(F.broadcast(within.select("doc_id")), "doc_id").select("doc_id", "good", "bag").toArrow().sort_by("doc_id")
     bags = [np.frombuffer(x.as_buffer(), np.float32).reshape(-1, FEATURES) for x in rows["bag"]]
+    odds = word_odds(counts.sum(axis=0))[None]
     if not bags:
-        model = AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), 0.0)
+        model = AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), 0.0, odds)
         model.p["c"][:] = 0
         return model
     y = rows["good"].to_numpy().astype(np.float64)
     every = np.concatenate(bags)
     share = np.clip(y.mean(), 0.01, 0.99)
-    return AttentionModel(every.mean(0), every.std(0) + 1e-3, float(np.log(share / (1 - share)))).fit(bags, y)
+    return AttentionModel(every.mean(0), every.std(0) + 1e-3, float(np.log(share / (1 - share))), odds).fit(bags, y)
 
 
 def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
@@ -172,7 +211,7 @@ def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.forward(*passage_features(slab))[-1] for slab in slabs(batch["text"])]
+            found = [model.forward(*passage_features(slab, model.odds))[-1] for slab in slabs(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(np.concatenate([*found, np.zeros(0)]))], ["row", "score"])
 
     return rows.mapInArrow(score, rows.select("row", F.lit(0.0).alias("score")).schema)

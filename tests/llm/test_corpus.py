@@ -181,6 +181,25 @@ def test_languages_and_quality_on_held_out_texts(spark):
     assert all((scores[k] >= 0.5) == (k % 5 != 0) for k in range(120, 200)) and 0 <= scores[900] <= 1
 
 
+def test_quality_by_wording_in_one_passage(spark):
+    """Made-up texts of like form: bad ones have some words of another kind, somewhere in a long text."""
+    rng = random.Random(2)
+    word = lambda letters: "".join(rng.choices(letters, k=5))
+    common, good, bad = ([word(x) for _ in range(n)] for x, n in (("abcdefgh", 400), ("ijklmnop", 60), ("qrstuvwx", 60)))
+    rows = []
+    for k in range(600):
+        text = rng.choices(common, k=rng.choice([60, 300]))
+        at = rng.randrange(len(text) - 40)
+        text[at : at + 40 : 3] = rng.choices(good if k % 2 else bad, k=14)
+        rows.append((k, " ".join(text), k % 2))
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = learn_quality(df, df.filter("doc_id < 400"))
+    right = quality_scores(df.filter("doc_id >= 400"), model).filter("(score >= 0.5) = (row.quality = 1)").count()
+    assert right >= 190
+    few = learn_quality(df, df.filter("doc_id < 400"), passages=1)
+    assert quality_scores(df, few).count() == 600
+
+
 def test_a_language_with_little_text_keeps_its_words(spark):
     rows = [(k, "tok mik ral " * 1500, "xa") for k in range(100)] + [(100, "gub wez", "xb")]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
