@@ -2,10 +2,13 @@
 
 Texts become templates: a number, name or unit turns into a placeholder of its
 type. Windows of template tokens are joined by hash with those of the
-benchmark, and along each alignment the names must map one to one. "Ann buys 3
-pens; Ann pays 6 euros" thus matches "Bob buys 5 pens; Bob pays 10 euros", but not
-a text where Ann becomes two people. Numbers and units are free, as equal ones
-need not mean the same thing.
+benchmark, and along each alignment the names must map one to one, and a unit must
+keep its counterpart. "Ann buys 3 pens; Ann pays 6 euros" thus matches "Bob buys
+five pens; Bob pays 10 dollars", but not a text where Ann becomes two people.
+Numbers are free, as equal ones need not mean the same thing.
+
+German writes all nouns with a capital. There a capitalised word behind an article,
+an adjective, a preposition or a number is a word like any other.
 
 A capitalised word that opens a sentence may be a name or not, so every text is
 read either way. A window with hardly any words besides its slots says nothing as
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.staging import may_hold, membership
-from accesslens.llm.text import LOWER, Slab, mix, prefix_hash, shingle_hashes, slabs, span_hash, split_words
+from accesslens.llm.text import LOWER, Slab, Words, mix, prefix_hash, shingle_hashes, slabs, span_hash, split_words
 
 #: Words that count as a unit when they follow a number.
 UNITS = """
@@ -35,10 +39,28 @@ second seconds minute minutes hour hours day days week weeks month months year y
 cent cents dollar dollars euro euros percent degree degrees mph kmh
 """.split()
 
+#: Numbers written as words, in English, German, French and Spanish.
+NUMBER_WORDS = """
+one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+zwei drei vier fünf sechs sieben acht neun zehn elf zwölf zwanzig hundert tausend
+deux trois quatre cinq sept huit neuf dix onze douze vingt cent mille
+dos tres cuatro cinco seis siete ocho nueve diez once doce veinte cien mil
+""".split()
+
+#: Frequent words of German. A text in which they are a tenth of all words is read as German.
+GERMAN = """
+der die das den dem des ein eine einen einem einer eines und ist sind war hat haben wird nicht mit von vom für auf
+im am zum zur bei nach aus wie viel viele welche welcher welches sich auch wenn dann sie er es
+""".split()
+#: Last letters of the German words that stand before a noun, such as articles and adjectives.
+BEFORE_NOUNS = (b"e", b"en", b"em", b"er", b"es", b"as", b"in", b"im", b"am", b"um", b"om", b"ur", b"el", b"it", b"on", b"or", b"uf", b"us")
+
 #: Words that are no names where they open a sentence.
 OPENERS = """
 a an the this that these those there here it he she they we you i his her their our your my its
 what which who whom whose when where why how if then so and but or as at by for from in into of on to with
+welche welcher welches wie wer wann warum der die das ein eine wenn dann und
 is are was were do does did has have had can could would should after before during while each every all some no not
 """.split()
 #: A window with fewer words outside its slots is matched with the values in them.
@@ -46,20 +68,52 @@ LEAST_WORDS = 3
 
 _BYTES = np.arange(256)
 GAPS = ~((_BYTES >= 128) | np.isin(_BYTES, np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)))
+UPPER = np.array([chr(k).isupper() for k in range(0x800)])
 STOPS = np.isin(_BYTES, np.frombuffer(b".!?:\n", np.uint8))
 NUMBER, NAME, UNIT = (mix(np.array([k], np.uint64))[0] for k in (1, 2, 3))
 
 
-def _fingerprints(words: list[str]) -> np.ndarray:
-    slab = Slab(0, np.frombuffer(" ".join(words).encode(), np.uint8), np.array([0, len(" ".join(words))]))
+@cache
+def _fingerprints(*words: str) -> np.ndarray:
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    slab = Slab(0, data, np.array([0, len(data)]))
     found = split_words(slab)
     return np.sort(span_hash(prefix_hash(slab.data), found.starts, found.ends))
 
 
+def capitals(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words of Latin, Greek or Cyrillic letters with a capital first letter and no capital behind it."""
+    data = np.concatenate((data, np.zeros(4, np.uint8))).astype(np.int64)
+
+    def upper(at: np.ndarray) -> np.ndarray:
+        wide = (data[at] >= 0xC2) & (data[at] < 0xE0)
+        code = np.where(wide, (data[at] & 31) << 6 | data[at + 1] & 63, data[at])
+        return UPPER[code] & (wide | (data[at] < 128))
+
+    second = starts + np.where(data[starts] < 128, 1, 2)
+    return upper(starts) & ~((second < ends) & upper(second))
+
+
+def german_nouns(data: np.ndarray, words: Words, values: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Words that would be nouns with a capital: those of German texts behind an article, an adjective, a preposition or a number."""
+    common = np.concatenate(([0], np.cumsum(np.isin(values, _fingerprints(*GERMAN)))))
+    counts = np.diff(words.bounds)
+    ours = common[words.bounds[1:]] - common[words.bounds[:-1]]
+    german = np.repeat((ours >= 2) & (10 * ours >= counts), counts)
+    leads = number.copy()
+    for ending in BEFORE_NOUNS:
+        fits = words.ends - words.starts >= len(ending)
+        for k, letter in enumerate(reversed(ending)):
+            fits &= data[words.ends - 1 - np.minimum(k, words.ends - words.starts - 1)] == letter
+        leads |= fits
+    leads &= ~capitals(data, words.starts, words.ends) | np.isin(values, _fingerprints(*GERMAN))
+    return german & np.concatenate(([False], leads[:-1]))
+
+
 class Template(NamedTuple):
     """One reading of a slab; ``bounds[i]:bounds[i + 1]`` are the tokens of text ``i``.
 
-    ``slots`` is 0 for words, odd for names and even for numbers and units.
+    ``slots`` is 0 for words, even for numbers and odd for others: 1 modulo 4 for names, 3 for units.
     ``places`` numbers the tokens alike in all readings.
     """
 
@@ -83,32 +137,34 @@ def templates(slab: Slab) -> Iterator[Template]:
     before = np.concatenate(([0], ends[:-1]))
     stops = np.concatenate(([0], np.cumsum(STOPS[data])))
     fresh = opens | (stops[starts] > stops[before])
-    head, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
-    long = ends - starts > 1
-    number = (head >= 48) & (head <= 57)
-    capital = (head >= 65) & (head <= 90) & ~(long & (second >= 65) & (second <= 90))
-    capital |= (head == 0xC3) & (second >= 0x80) & (second <= 0x9E)
     sums = prefix_hash(LOWER[data])
+    plain = span_hash(sums, starts, ends)
+    digits = (data[starts] >= 48) & (data[starts] <= 57)
+    spelled = np.isin(plain, _fingerprints(*NUMBER_WORDS))
+    number = digits | spelled
+    capital = capitals(data, starts, ends) & ~number & ~german_nouns(data, words, plain, number)
     doubtful = np.flatnonzero(capital & fresh)
-    capital[doubtful] = ~np.isin(span_hash(sums, starts[doubtful], ends[doubtful]), _fingerprints(OPENERS))
+    capital[doubtful] = ~np.isin(plain[doubtful], _fingerprints(*OPENERS))
     gap = data[np.maximum(starts - 1, 0)]
     near = ~opens & (starts - before == 1)
     places = None
     for name, alone in ((capital, opens & False), (capital, fresh), (capital & ~fresh, fresh)):
-        # "1,250.5" is one number and "New York" one name.
+        # "1,250.5" and "twenty-five" are one number and "New York" one name.
         joined = np.zeros(n, bool)
-        joined[1:] = near[1:] & ((number[1:] & number[:-1] & ((gap[1:] == 44) | (gap[1:] == 46))) | (name[1:] & name[:-1] & ~alone[:-1] & (gap[1:] == 32)))
+        joined[1:] = near[1:] & ((digits[1:] & digits[:-1] & ((gap[1:] == 44) | (gap[1:] == 46))) | (name[1:] & name[:-1] & ~alone[:-1] & (gap[1:] == 32)))
+        joined[1:] |= near[1:] & spelled[1:] & spelled[:-1] & ((gap[1:] == 32) | (gap[1:] == 45))
         if places is None:
             places = np.cumsum(~joined) - 1
         first = np.flatnonzero(~joined)
         last = np.append(first[1:], n) - 1
         values = span_hash(sums, starts[first], ends[last])
         numbers, names = number[first], name[first]
-        unit = np.isin(values, _fingerprints(UNITS))
+        unit = np.isin(values, _fingerprints(*UNITS))
         unit[1:] &= numbers[:-1] & ~opens[first][1:]
         unit[:1] = False
         tokens = np.select([numbers, names, unit], [NUMBER, NAME, UNIT], values)
-        slots = np.select([names, numbers | unit], [values | np.uint64(1), values & ~np.uint64(1)], np.uint64(0))
+        kept = values & ~np.uint64(3)
+        slots = np.select([numbers, names, unit], [kept | np.uint64(2), kept | np.uint64(1), kept | np.uint64(3)], np.uint64(0))
         yield Template(tokens, values, slots, places[first], np.searchsorted(first, words.bounds))
 
 
@@ -156,21 +212,25 @@ def template_windows(texts: DataFrame, widths: Sequence[int], flags: np.ndarray
     return texts.mapInArrow(windows, "id long, at long, window long, slots array<long>, free boolean")
 
 
-def one_to_one(names: list[tuple[int, int, int]]) -> bool:
-    """Whether at least 3/4 of the name slots ``(place, item's name, text's name)`` fit one mapping of names.
+def consistent(slots: list[tuple[int, int, int]]) -> bool:
+    """Whether at least 3/4 of the name and unit slots ``(place, item's value, text's value)`` fit one mapping.
 
-    Where the readings of a text differ, the item's own name counts.
+    Names map one to one, while two units may become the same. Where the
+    readings of a text differ, the item's own value counts.
     """
-    kept = {place for place, ours, theirs in names if ours == theirs}
-    names = [x for x in names if x[1] == x[2] or x[0] not in kept]
-    pairs = Counter((ours, theirs) for _, ours, theirs in names)
-    fitting = []
-    for side in (0, 1):
-        most: dict[int, int] = {}
-        for pair, n in pairs.items():
-            most[pair[side]] = max(n, most.get(pair[side], 0))
-        fitting.append(sum(most.values()))
-    return 4 * min(fitting) >= 3 * len(names)
+    kept = {place for place, ours, theirs in slots if ours == theirs}
+    slots = [x for x in slots if x[1] == x[2] or x[0] not in kept]
+    fitting = 0
+    for kind, sides in ((1, (0, 1)), (3, (0,))):
+        pairs = Counter((ours, theirs) for _, ours, theirs in slots if ours % 4 == kind)
+        sums = []
+        for side in sides:
+            most: dict[int, int] = {}
+            for pair, n in pairs.items():
+                most[pair[side]] = max(n, most.get(pair[side], 0))
+            sums.append(sum(most.values()))
+        fitting += min(sums)
+    return 4 * fitting >= 3 * len(slots)
 
 
 def contaminated(
@@ -203,12 +263,12 @@ def contaminated(
     found = template_windows(texts, widths, membership(asked.select("window"))).drop("free").join(asked, "window")
 
     slots = F.transform(F.arrays_zip("item_slots", "slots"), lambda x, k: F.struct((F.col("item_at") + k).alias("place"), x["item_slots"].alias("ours"), x["slots"].alias("theirs")))
-    names = F.filter(slots, lambda x: x["ours"] % 2 != 0)
+    checked = F.filter(slots, lambda x: x["ours"] % 2 != 0)
     own = F.when(F.col("item_slots") == F.col("slots"), F.col("item_at"))
     found = found.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-    found = found.agg(F.collect_set("item_at").alias("held"), F.collect_set(own).alias("own"), F.array_distinct(F.flatten(F.collect_set(names))).alias("names"))
+    found = found.agg(F.collect_set("item_at").alias("held"), F.collect_set(own).alias("own"), F.array_distinct(F.flatten(F.collect_set(checked))).alias("checked"))
     # Windows with the item's own values need no mapping.
-    held = F.when(F.udf(lambda names: one_to_one(names), "boolean")("names"), F.col("held")).otherwise(F.col("own"))
+    held = F.when(F.udf(lambda slots: consistent(slots), "boolean")("checked"), F.col("held")).otherwise(F.col("own"))
     found = found.withColumn("held", held).groupBy("id", "item_id")
     found = found.agg(*[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("held", "own")]).join(sizes, "item_id")
     share = F.greatest(F.size("held") / F.col("windows"), F.try_divide(F.size(F.array_intersect("held", "free")), F.size("free")))

@@ -155,6 +155,13 @@ def test_benchmark_items_with_other_parameters(spark):
         ("What is the capital of France?", "They asked him what is the capital of Spain and left.", False),
         ("Ann 3 4 5 Bob 6 7 8 Tim 9 10 11", "The table says Ann 3 4 5 Bob 6 7 8 Tim 9 10 11 and ends.", True),
         ("What is the capital of France?", "They say that Paris is the capital of France.", None),
+        ("Welche Farbe hat der Himmel an einem klaren Morgen im Mai?", "Welche Form hat der Mond an einem klaren Abend im Herbst?", None),
+        ("Welche Farbe hat der Himmel an einem klaren Morgen im Mai?", "Er fragt: Welche Farbe hat der Himmel an einem klaren Morgen im Mai? Ja.", True),
+        ("Am Montag kauft Anna 3 neue Stifte und dann gibt Anna 2 davon zurück.", "Am Montag kauft Peter 5 neue Stifte und dann gibt Peter 4 davon zurück.", False),
+        ("В понедельник мальчик Иван купил 3 яблока и потом Иван съел 2 яблока дома.", "В понедельник мальчик Пётр купил 7 яблока и потом Пётр съел 5 яблока дома.", False),
+        ("Ann has 3 red pens and buys 12 more pens in town.", "Then Bob has three red pens and buys twenty-five more pens in town.", False),
+        ("The way takes 5 minutes by car and 9 minutes by bus or 20 minutes on foot.", "The way takes 6 hours by car and 8 days by bus or 30 weeks on foot.", None),
+        ("The way takes 5 minutes by car and 9 minutes by bus or 20 minutes on foot.", "The way takes 6 hours by car and 8 hours by bus or 30 hours on foot.", False),
         ("Ann 3 4 5 Bob 6 7 8 Tim 9 10 11", "The table says Ann 4 4 6 Bob 7 7 9 Tim 1 20 12 and ends.", None),
     ],
 )
