@@ -5,7 +5,7 @@ type. Windows of template tokens are joined by hash with those of the
 benchmark, and along each alignment the names must map one to one, and a unit must
 keep its counterpart. "Ann buys 3 pens; Ann pays 6 euros" thus matches "Bob buys
 five pens; Bob pays 10 dollars", but not a text where Ann becomes two people.
-Numbers are free, as equal ones need not mean the same thing.
+Equal numbers need not mean the same thing, so only half of them must keep theirs.
 
 German writes all nouns with a capital. There a capitalised word behind an article,
 an adjective, a preposition or a number is a word like any other.
@@ -213,24 +213,23 @@ def template_windows(texts: DataFrame, widths: Sequence[int], flags: np.ndarray
 
 
 def consistent(slots: list[tuple[int, int, int]]) -> bool:
-    """Whether at least 3/4 of the name and unit slots ``(place, item's value, text's value)`` fit one mapping.
+    """Whether the slots ``(place, item's value, text's value)`` of an alignment fit one mapping.
 
-    Names map one to one, while two units may become the same. Where the
-    readings of a text differ, the item's own value counts.
+    At least 3/4 of the names and as many of the units must fit, and half of the
+    numbers. Names map one to one, while two units or two numbers may become the
+    same. Where the readings of a text differ, the item's own value counts.
     """
     kept = {place for place, ours, theirs in slots if ours == theirs}
     slots = [x for x in slots if x[1] == x[2] or x[0] not in kept]
-    fitting = 0
-    for kind, sides in ((1, (0, 1)), (3, (0,))):
+    for kind, sides, least in ((1, (0, 1), 0.75), (3, (0,), 0.75), (2, (0,), 0.5)):
         pairs = Counter((ours, theirs) for _, ours, theirs in slots if ours % 4 == kind)
-        sums = []
         for side in sides:
             most: dict[int, int] = {}
             for pair, n in pairs.items():
                 most[pair[side]] = max(n, most.get(pair[side], 0))
-            sums.append(sum(most.values()))
-        fitting += min(sums)
-    return 4 * fitting >= 3 * len(slots)
+            if sum(most.values()) < least * pairs.total():
+                return False
+    return True
 
 
 def contaminated(
@@ -263,7 +262,7 @@ def contaminated(
     found = template_windows(texts, widths, membership(asked.select("window"))).drop("free").join(asked, "window")
 
     slots = F.transform(F.arrays_zip("item_slots", "slots"), lambda x, k: F.struct((F.col("item_at") + k).alias("place"), x["item_slots"].alias("ours"), x["slots"].alias("theirs")))
-    checked = F.filter(slots, lambda x: x["ours"] % 2 != 0)
+    checked = F.filter(slots, lambda x: x["ours"] != 0)
     own = F.when(F.col("item_slots") == F.col("slots"), F.col("item_at"))
     found = found.groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
     found = found.agg(F.collect_set("item_at").alias("held"), F.collect_set(own).alias("own"), F.array_distinct(F.flatten(F.collect_set(checked))).alias("checked"))
