@@ -2,8 +2,12 @@
 
 All of it is DataFrame work. FP-growth finds the token combinations that are
 frequent among URLs with a verdict; combinations with enough support and
-confidence become rules. An inverted index from token to rule matches them: a
-rule applies when a URL has as many of its tokens as the rule has.
+confidence become rules. An inverted index from item to rule matches them: a
+rule applies when a URL has as many of its items as the rule has.
+
+Tokens that only occur together, such as the steps of one deep path, are one item.
+Every combination of them has the same support, so mining them one by one would
+double the work with each step and find nothing new.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.llm.staging import staged
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 VERDICT = "verdict="
 
@@ -43,14 +49,25 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, steps), lambda x: F.length(x) > 5)))
 
 
-def mined_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Rules ``rule``, ``tokens``, ``verdict``, ``confidence``, ``support`` from rows of ``tokens`` and ``verdict``."""
-    baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
+def token_items(labelled: DataFrame) -> DataFrame:
+    """The ``item`` of each ``token``: the smallest of the tokens that occur in exactly the same URLs."""
+    kinds = labelled.select("tokens").distinct().withColumn("kind", F.xxhash64("tokens"))
+    where = kinds.select(F.explode("tokens").alias("token"), "kind").groupBy("token")
+    where = where.agg(F.count("*").alias("n"), F.sum(F.col("kind").cast("decimal(38,0)")).alias("sum"), F.bit_xor("kind").alias("xor"))
+    # Tokens of one item stand together in a URL, so a group is no longer than that.
+    alike = where.groupBy("n", "sum", "xor").agg(F.collect_set("token").alias("alike"))
+    return alike.select(F.explode("alike").alias("token"), F.array_min("alike").alias("item"))
+
+
+def mined_rules(labelled: DataFrame, items: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Rules ``items``, ``verdict``, ``confidence``, ``support`` from rows of ``tokens`` and ``verdict``."""
+    kinds = labelled.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
+    kinds = staged(kinds.join(items, "token").groupBy("tokens").agg(F.collect_set("item").alias("items")), "url-items")
+    baskets = labelled.join(kinds, "tokens").select(F.concat("items", F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
     found = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
     found = found.filter(F.col("consequent")[0].startswith(VERDICT))
     verdict = F.substring(F.col("consequent")[0], len(VERDICT) + 1, 1000)
-    tokens = F.array_sort("antecedent")
-    return found.select(F.concat_ws(" ", tokens).alias("mined"), tokens.alias("tokens"), verdict.alias("verdict"), "confidence", "support")
+    return found.select(F.array_sort("antecedent").alias("items"), verdict.alias("verdict"), "confidence", "support")
 
 
 def url_verdicts(
@@ -75,14 +92,19 @@ def url_verdicts(
     rule, verdict = given_rule(F.col("host"), F.col("path"), rules)
     judged = judged.withColumns({"rule": rule, "given": verdict, "tokens": url_tokens(F.col("host"), F.col("path"))})
 
-    mined = mined_rules(judged.filter("given IS NOT NULL").select("tokens", F.col("given").alias("verdict")), min_support, min_confidence)
-    index = mined.select(F.explode("tokens").alias("token"), F.size("tokens").alias("size"), "mined", "verdict", "confidence", "support")
-    # URLs with the same tokens share one lookup.
+    labelled = judged.filter("given IS NOT NULL").select("tokens", F.col("given").alias("verdict"))
+    items = staged(token_items(labelled), "token-items")
+    mined = staged(mined_rules(labelled, items, min_support, min_confidence), "url-rules")
+    index = mined.select(F.explode("items").alias("item"), F.col("items").alias("rule_items"), "verdict", "confidence", "support")
+    # URLs with the same tokens share one lookup. One token of an item says as much as all of them.
     kinds = judged.filter("given IS NULL").select("tokens").distinct()
-    hits = kinds.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
-    hits = hits.groupBy("tokens", "mined", "verdict", "confidence", "support", "size").agg(F.count("*").alias("held")).filter("held = size")
+    kinds = kinds.select("tokens", F.explode("tokens").alias("token")).join(items, "token")
+    hits = kinds.groupBy("tokens", "item").agg(F.collect_list("token").alias("held")).join(index, "item")
+    hits = hits.groupBy("tokens", "rule_items", "verdict", "confidence", "support").agg(F.count("*").alias("items"), F.flatten(F.collect_list("held")).alias("held"))
+    hits = hits.filter(F.col("items") == F.size("rule_items")).withColumns({"size": F.size("held"), "mined": F.concat_ws(" ", F.array_sort("held"))})
     best = hits.groupBy("tokens").agg(F.max(F.struct("confidence", "support", "size", "mined", "verdict")).alias("best"))
-    judged = judged.join(best, "tokens", "left")
+    # Read from files, both sides of the join are dealt out alike, so that Spark can split a frequent kind of URL.
+    judged = judged.join(staged(best, "url-kinds"), "tokens", "left")
     open_ = F.col("given").isNull()
     return judged.select(
         "id", "host", "path", "rule",

@@ -224,6 +224,38 @@ def test_url_verdicts(spark):
     assert [(rows[k].host, rows[k].path) for k in (62, 63, 64)] == [("", ""), ("", ""), ("net", "")]
 
 
+def best_rule(tokens, labelled, min_support=0.01, min_confidence=0.7):
+    """The mined rule for a URL's tokens, from all their combinations."""
+    best = None
+    for size in range(1, len(tokens) + 1):
+        for some in itertools.combinations(sorted(tokens), size):
+            verdicts = collections.Counter(verdict for held, verdict in labelled if held.issuperset(some))
+            for verdict, n in verdicts.items():
+                if n >= min_support * len(labelled) and n >= min_confidence * verdicts.total():
+                    best = max(best or (), (n / verdicts.total(), n / len(labelled), size, " ".join(some), verdict))
+    return best
+
+
+def test_mined_url_rules_equal_all_combinations(spark):
+    rng = random.Random(8)
+    urls = ["https://" + rng.choice(["a.net", "b.a.net", "c.org", "d.org"]) + "".join(f"/{rng.choice('pqrst')}" for _ in range(rng.randint(0, 4))) for _ in range(150)]
+    urls += ["https://a.net/deep/er/still"] * 9 + ["https://d.org/er/p", "https://d.org/deep/still"]
+    found = url_verdicts(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [("block", "a.net/"), ("allow", "c.org/"), ("allow", "a.net/p")]).collect()
+    tokens = [{f"host:{x}" for x in r.host.split(".")} | {f"path:{x}" for x in r.path.split("/") if x} for r in found]
+    labelled = [(held, r.verdict) for held, r in zip(tokens, found, strict=True) if r.rule]
+    for held, r in zip(tokens, found, strict=True):
+        if not r.rule:
+            best = best_rule(held, labelled)
+            assert (r.mined, r.verdict) == ((best[3], best[4]) if best else (None, "allow"))
+
+
+def test_deep_urls_are_mined_in_time(spark):
+    deep = "https://a.net/" + "/".join(f"step{chr(97 + k)}" for k in range(26)) + "/x/y/z/w"
+    urls = [deep] * 20 + [f"https://c{chr(97 + k % 26)}.org/p" for k in range(100)] + [deep.replace("a.net", "b.com")]
+    found = url_verdicts(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [("block", "a.net/"), ("allow", "org/")])
+    assert [r.verdict for r in found.filter("id = 120").collect()] == ["block"]
+
+
 def test_licenses_come_from_the_file_or_the_nearest_folder(spark):
     rows = [
         ("LICENSE", "Released under the MIT License."), ("a/b/COPYING.txt", "x y\nLicensed under the Apache License, Version 2.0.\n"),
