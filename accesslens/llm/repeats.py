@@ -220,8 +220,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Earlier means a smaller id, or the same text and an earlier byte. Strings
     are judged on the input, not on what is left of it, and never cross texts.
-    Returns the columns of ``docs`` as struct ``row`` (so that no name can
-    clash), and for each row ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
+    Returns the columns of ``docs`` but the text as struct ``row`` (so that no
+    name can clash), and for each row ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``kept`` (the remaining bytes) and ``kept_sha256``.
 
     Null counts as the empty text, and a null id as smaller than all others.

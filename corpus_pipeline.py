@@ -22,14 +22,17 @@ from accesslens.llm.staging import staged
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier scores 1/2 or more."""
+    """Keep the documents that the quality classifier scores 1/2 or more. Null texts are scored as empty ones, repeated rows alike."""
     labels = table(spark, sf_dir, "labels")
     model = learn_quality(docs, labels.filter(fold("doc_id", 3) != 1))
     return quality_scores(docs, model).filter("score >= 0.5").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every group of near duplicates, and every document without words."""
+    """Keep the smallest id of every group of near duplicates, and every document without words.
+
+    Of rows that repeat both id and text, one stays. A row with a null id stays.
+    """
     found = jaccard_components(docs)
     kept = found.filter("id IS NULL OR id = component_id").select(F.col("id").alias("kept_id")).distinct()
     kept = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
@@ -38,11 +41,15 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stand earlier in the corpus; documents of which nothing is left go."""
-    found = without_repeats(docs)
+    """Cut passages that stand earlier in the corpus; documents of which nothing is left go.
+
+    Null texts become empty. Repeated rows count as one text and stay.
+    """
+    marked = "_marked_text"
+    found = without_repeats(docs.withColumn(marked, F.coalesce(F.contains(F.col("text"), F.lit("�")), F.lit(False))))
     # A cut can leave part of a character behind. Its mark goes, unless the text had such marks before.
     valid = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.contains(F.col("row.text"), F.lit("�")), valid).otherwise(F.translate(valid, "�", ""))
+    text = F.when(F.col(f"row.{marked}"), valid).otherwise(F.translate(valid, "�", ""))
     text = F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string"))
     found = found.withColumn("text", text).filter("n_removed = 0 OR trim(text) <> ''")
     columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
@@ -50,7 +57,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item. Null texts contain none; repeated rows share their fate."""
     leaks = contaminated(docs, table(spark, sf_dir, "benchmark")).select(F.col("id").alias("leak_id")).distinct()
     return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_id")), "left_anti")
 
