@@ -26,18 +26,19 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def add_up(df: DataFrame, size: int, fill: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
+def add_up(df: DataFrame, size: int, fill: Callable[[pa.RecordBatch, np.ndarray], None], kind: type = np.int64, add: np.ufunc = np.add) -> np.ndarray:
     """Sum a fixed-size table of counts over all rows of a DataFrame.
 
     ``fill`` adds a batch to the task's counts. Tasks hand on their counts in
     slices that are summed in parallel, so only ``size`` numbers in all reach
-    the caller, however many rows there are.
+    the caller, however many rows there are. ``kind`` is the type of a number,
+    and ``add`` may join two tables in another way than by their sum.
     """
     width = size // SLICES
     schema = "slice int, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+        counts = np.zeros(size, kind)
         for batch in batches:
             fill(batch, counts)
         if counts.any():
@@ -47,8 +48,8 @@ def add_up(df: DataFrame, size: int, fill: Callable[[pa.RecordBatch, np.ndarray]
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, counts in zip(batch["slice"].to_pylist(), batch["counts"], strict=True):
-                counts = np.frombuffer(counts.as_buffer(), np.int64)
-                sums[k] = sums[k] + counts if k in sums else counts
+                counts = np.frombuffer(counts.as_buffer(), kind)
+                sums[k] = add(sums[k], counts) if k in sums else counts
         if sums:
             yield sliced(sums)
 
@@ -58,9 +59,11 @@ def add_up(df: DataFrame, size: int, fill: Callable[[pa.RecordBatch, np.ndarray]
             ["slice", "counts"],
         )
 
-    out = np.zeros(size, np.int64)
-    for row in df.mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(total, schema).collect():
-        out[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["counts"], np.int64)
+    out = np.zeros(size, kind)
+    # Collected rows would be copied about ten times on the way, Arrow batches only a few times.
+    found = df.mapInArrow(count, schema).repartition(SLICES, "slice").mapInArrow(total, schema).toArrow()
+    for k, counts in zip(found["slice"].to_pylist(), found["counts"], strict=True):
+        out[k * width : (k + 1) * width] = np.frombuffer(counts.as_buffer(), kind)
     return out
 
 
@@ -73,12 +76,14 @@ def membership(ids: DataFrame, size: int = 1 << 22) -> np.ndarray:
     """A table of ``size`` flags that is true at the place of every id in the first column.
 
     It can only say that an id is surely absent; the joins behind it decide.
+    Eight flags share a byte from the start, so the table stays small wherever it travels.
     """
 
-    def mark(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        counts[id_places(batch.column(0).fill_null(0).to_numpy(), size)] = 1
+    def mark(batch: pa.RecordBatch, flags: np.ndarray) -> None:
+        at = id_places(batch.column(0).fill_null(0).to_numpy(), size)
+        np.bitwise_or.at(flags, at >> 3, (128 >> (at & 7)).astype(np.uint8))
 
-    return np.packbits(add_up(ids.coalesce(SLICES), size, mark) > 0)
+    return add_up(ids.coalesce(SLICES), size // 8, mark, np.uint8, np.bitwise_or)
 
 
 def may_hold(flags: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -99,14 +104,13 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
     # Many small broadcasts, one after another, would pile up on the driver.
     before = None
     while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        links = both.filter("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = links.filter("a <> b").distinct()
+        # In a link, ``a`` is always the larger node. Both of its directions come from one row, as each union would double the plan.
+        least = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").groupBy("a").agg(F.min("b").alias("m"))
+        least = least.select("a", F.least("a", "m").alias("m"))
+        links = links.toDF("b", "a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("m"))
-        below = links.join(least.hint("merge"), "a")
-        links = below.select(F.col("b").alias("a"), F.col("m").alias("b")).union(below.select("a", F.col("m").alias("b")))
-        links = staged(links.filter("a <> b").distinct(), label)
+        below = links.join(least.hint("merge"), "a").selectExpr("inline(array(struct(b AS a, m AS b), struct(a, m AS b)))")
+        links = staged(below.filter("a <> b").distinct(), label)
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
