@@ -127,7 +127,7 @@ def verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int)
     Only texts that may belong to a pair are read into sets again, so few more
     than those travel.
     """
-    pairs = staged(promising(pairs, classes), "pairs")
+    pairs = staged(promising(staged(pairs, "candidates"), classes), "pairs")
     flags = membership(pairs.select(F.explode(F.array("a_id", "b_id"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +157,11 @@ def open_postings(links: DataFrame, members: DataFrame, postings: DataFrame) ->
     found = components(links).withColumnRenamed("node", "class")
     parts = members.select("class", "group", "n").join(found, "class", "left").withColumn("part", F.coalesce("component", "class"))
     parts = staged(parts.select("class", "group", "part", "n"), "parts")
-    sides = parts.select("group", "n", "part").distinct()
+    sides = staged(parts.select("group", "n", "part").distinct(), "sides")
     placed = postings.select("shingle", "group", "at").join(sides, "group")
     # A group whose members are not all connected is a pair with itself, under a shingle of its own.
     alone = sides.groupBy("group").agg(F.count("*").alias("parts")).filter("parts > 1").join(sides, "group")
-    alone = alone.select(F.col("group").alias("shingle"), "group", "n", F.lit(0).alias("at"), "part")
+    alone = staged(alone.select(F.col("group").alias("shingle"), "group", "n", F.lit(0).alias("at"), "part"), "alone")
     placed = placed.select("shingle", "group", "n", "at", "part").union(alone)
     mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low <> high")
     return parts, staged(placed.join(mixed.select("shingle"), "shingle"), "open-postings")
@@ -179,6 +179,7 @@ def across_parts(parts: DataFrame, placed: DataFrame) -> DataFrame:
     across = placed.join(ends, "shingle").filter("part <> end_part")
     enough = ENOUGH.format(shared="least(n - at, end.n - end.at)", m="n", n="end.n")
     across = across.filter(enough).selectExpr("group AS g", "part AS p", "end.group AS h", "end_part AS q").distinct()
+    across = staged(across, "across")
     first = parts.groupBy("group", "part").agg(F.min("class").alias("class")).select("class", "group", "part")
     bridges = across.join(first.toDF("a", "g", "p"), ["g", "p"]).join(first.toDF("b", "h", "q"), ["h", "q"])
     return bridges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -234,12 +235,14 @@ def jaccard_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     enough = ENOUGH.format(shared="least(x.n - x.at, y.n - y.at)", m="x.n", n="y.n")
     open_pairs = x.join(y, F.expr(f"x.shingle = y.shingle AND x.part < y.part AND {enough} AND coalesce({CLOSE}, true)"))
     open_pairs = open_pairs.selectExpr("x.group AS g", "x.part AS p", "y.group AS h", "y.part AS q").distinct()
+    open_pairs = staged(open_pairs, "open-pairs")
     parts = parts.select("class", "group", "part")
     pairs = open_pairs.join(parts.toDF("a", "g", "p"), ["g", "p"]).join(parts.toDF("b", "h", "q"), ["h", "q"]).select("a", "b")
     links = links.union(verified(pairs, classes, texts, width))
 
     found = components(links).withColumnRenamed("node", "class")
     found = classes.select("class", "digest", "id").join(found, "class", "left").withColumn("part", F.coalesce("component", "class"))
+    found = staged(found.select("digest", "id", "part"), "found")
     names = found.groupBy("part").agg(F.min("id").alias("component_id"))
     found = found.join(names, "part").select("digest", "component_id")
     result = signed.select("id", "n", "digest").join(found, "digest", "left")

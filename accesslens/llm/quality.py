@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -189,15 +190,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 8000, passag
     before = Window.orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     sizes = bags.groupBy("place", "doc_id").agg(F.sum(F.length("bag") / (4 * FEATURES)).alias("size"))
     within = sizes.withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))).filter(F.col("before") < passages)
-    rows = bags.join(F.broadcast(within.select("doc_id")), "doc_id").select("doc_id", "good", "bag").toArrow().sort_by("doc_id")
-    bags = [np.frombuffer(x.as_buffer(), np.float32).reshape(-1, FEATURES) for x in rows["bag"]]
+    rows = bags.join(F.broadcast(within.select("doc_id")), "doc_id").select("doc_id", "good", "bag").toArrow()
+    order = pc.sort_indices(rows["doc_id"])
+    bags = [np.frombuffer(rows["bag"][int(i)].as_buffer(), np.float32).reshape(-1, FEATURES) for i in order.to_numpy()]
     odds = word_odds(counts.sum(axis=0))[None]
     if not bags:
         model = AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), 0.0, odds)
         model.p["c"][:] = 0
         return model
-    y = rows["good"].to_numpy().astype(np.float64)
-    every = np.concatenate(bags)
+    y = rows["good"].take(order).to_numpy().astype(np.float64)
+    every, ends = np.concatenate(bags), np.cumsum([len(x) for x in bags])
+    # The bags become parts of that one array, so the collected rows need no memory while the model is fitted.
+    bags = np.split(every, ends[:-1])
+    del rows
     share = np.clip(y.mean(), 0.01, 0.99)
     return AttentionModel(every.mean(0), every.std(0) + 1e-3, float(np.log(share / (1 - share))), odds).fit(bags, y)
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from accesslens.llm.text import mix
@@ -100,20 +100,23 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
     grows with the logarithm of the longest chain, the number of rows never
     grows, and a node with very many links is folded before each shuffle.
     """
+
+    def state(links: DataFrame) -> Row:
+        return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    # Each half of a step starts from files, as a plan that holds its own input twice costs the driver much memory.
     links = staged(links.filter("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), label)
-    # Many small broadcasts, one after another, would pile up on the driver.
-    before = None
-    while True:
+    before, after = None, state(links)
+    while before != after:
+        # Many small broadcasts, one after another, would pile up on the driver: hence the merge joins.
         # In a link, ``a`` is always the larger node. Both of its directions come from one row, as each union would double the plan.
         least = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").groupBy("a").agg(F.min("b").alias("m"))
         least = least.select("a", F.least("a", "m").alias("m"))
-        links = links.toDF("b", "a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        links = links.toDF("b", "a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = staged(links.distinct(), label)
         least = links.groupBy("a").agg(F.min("b").alias("m"))
         below = links.join(least.hint("merge"), "a").selectExpr("inline(array(struct(b AS a, m AS b), struct(a, m AS b)))")
         links = staged(below.filter("a <> b").distinct(), label)
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+        before, after = after, state(links)
     roots = links.select(F.col("b").alias("a"), "b").distinct()
     return links.union(roots).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))

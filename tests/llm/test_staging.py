@@ -1,5 +1,7 @@
 """Fixed-size summaries and connected components, on small rows made up for the tests."""
 
+import contextlib
+import io
 import random
 import tracemalloc
 
@@ -7,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from accesslens.llm import jaccard_join, staging
 from accesslens.llm.staging import add_up, components, may_hold, membership
 
 
@@ -48,3 +51,22 @@ def test_components(spark, seed):
     del part[names[95]]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert len(found) == len(part) and {r["node"]: r.component for r in found} == part
+
+
+def test_plans_of_near_duplicates_stay_short(spark, monkeypatch):
+    """Every stage of a long plan takes memory of the driver, so no written table may need more than a few shuffles."""
+    shuffles, write = {}, staging.staged
+
+    def counted(df, label):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        shuffles[label] = max(plan.getvalue().count("Exchange"), shuffles.get(label, 0))
+        return write(df, label)
+
+    monkeypatch.setattr(staging, "staged", counted)
+    monkeypatch.setattr(jaccard_join, "staged", counted)
+    words = [f"word{k}" for k in range(60)]
+    docs = spark.createDataFrame([(k, " ".join(words[: 60 - k % 3])) for k in range(9)], "doc_id long, text string")
+    found = jaccard_join.jaccard_components(docs).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 9
+    assert max(shuffles.values()) <= 10, shuffles
